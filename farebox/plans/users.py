@@ -12,8 +12,12 @@ USER_ATTRIBUTES = ["status", "tier"]
 
 def user_change_feed(events: DataFrame) -> DataFrame:
     """Events as changes keyed by ``user_id`` in (``ts``, ``event_id``) order:
-    ``status`` is the event type (NULL for 'error'), ``tier`` is ``floor(value / 100)``."""
-    return events.select(
+    ``status`` is the event type (NULL for 'error'), ``tier`` is ``floor(value / 100)``.
+
+    An event without a user or a time names no change that could be placed, and is left
+    out.
+    """
+    return events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id",
         F.col("ts").cast("timestamp").alias("ts"),
         "event_id",
