@@ -31,6 +31,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{TABLE_NAMES.get(name, name)}.parquet"
 
 
+def landing_glob(folder: str, name: str) -> str:
+    """Glob of a feed's files in a landing folder: the table name, then any suffix
+    (``yellow_tripdata.parquet``, ``yellow_tripdata_2025-01.parquet``, ...)."""
+    return f"{folder.rstrip('/')}/{TABLE_NAMES.get(name, name)}*.parquet"
+
+
 class Replay:
     """Bronze, silver and gold tables of one load of ``folder``.
 
@@ -111,4 +117,4 @@ class Replay:
         return {f.tag: self.bronze(f) for f in FEEDS}
 
 
-__all__ = ["FHV", "GREEN", "YELLOW", "Replay", "table_path"]
+__all__ = ["FHV", "GREEN", "YELLOW", "Replay", "landing_glob", "table_path"]

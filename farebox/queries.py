@@ -295,3 +295,96 @@ def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_forecast_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return models.demand_forecast_by_zone(_replay(spark, folder).unified)
+
+
+# ---------------------------------------------------------------- incremental jobs
+
+
+def _landing(folder: str):
+    from farebox.plans.refresh import Landing
+    from farebox.plans.replay import landing_glob, table_path
+
+    return Landing(
+        yellow=landing_glob(folder, "yellow"),
+        green=landing_glob(folder, "green"),
+        fhv=landing_glob(folder, "fhv"),
+        zone_snapshots=table_path(folder, "zones"),
+    )
+
+
+def _land_one(spark: SparkSession, folder: str, feed) -> DataFrame:
+    from farebox.plans.refresh import Warehouse
+    from farebox.plans.replay import landing_glob
+    from farebox.session import new_run_dir
+    from farebox.sources.landing import land_trip_files
+
+    use_wall_clock(spark)
+    wh = Warehouse(new_run_dir(spark, f"land-{feed.tag}"))
+    land_trip_files(spark, landing_glob(folder, feed.tag), feed.raw, wh.bronze(feed), wh.checkpoint(f"bronze_{feed.tag}"))
+    return spark.read.parquet(wh.bronze(feed))
+
+
+def land_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return _land_one(spark, folder, YELLOW)
+
+
+def land_green_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return _land_one(spark, folder, GREEN)
+
+
+def land_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return _land_one(spark, folder, FHV)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse from the folder's files, then refresh again with nothing
+    new (which adds nothing); the fact table."""
+    from farebox.plans.refresh import refresh
+    from farebox.session import new_run_dir
+
+    root = new_run_dir(spark, "warehouse")
+    refresh(spark, _landing(folder), root)
+    wh = refresh(spark, _landing(folder), root)
+    return spark.read.parquet(wh.fact)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every table from all landed files into a new warehouse; the fact table."""
+    from farebox.plans.refresh import refresh
+    from farebox.session import new_run_dir
+
+    wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
+    return spark.read.parquet(wh.fact)
+
+
+def streaming_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    from farebox.plans.refresh import refresh
+    from farebox.session import new_run_dir
+    from farebox.streaming.jobs import run_hourly_pickups
+
+    wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
+    out = wh.gold("hourly_pickups")
+    run_hourly_pickups(spark, wh.unified, out, wh.checkpoint("hourly_pickups"))
+    return spark.read.parquet(out)
+
+
+def streaming_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from farebox.plans.refresh import refresh
+    from farebox.session import new_run_dir
+    from farebox.streaming.jobs import run_running_totals
+
+    wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
+    out = wh.gold("running_totals")
+    run_running_totals(spark, [wh.clean(f) for f in (YELLOW, GREEN, FHV)], out, wh.checkpoint("running_totals"))
+    return spark.read.parquet(out)
+
+
+def streaming_trip_zone_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from farebox.plans.refresh import refresh
+    from farebox.session import new_run_dir
+    from farebox.streaming.jobs import run_trip_zone_labels
+
+    wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
+    out = wh.gold("trip_zone_labels")
+    run_trip_zone_labels(spark, wh.unified, wh.gold("dim_location_scd1"), out, wh.checkpoint("trip_zone_labels"))
+    return spark.read.parquet(out)
