@@ -1,6 +1,6 @@
 """Generic DataFrame operators; each takes column names as arguments."""
 
-from farebox.operators.conform import all_rules_pass, conform, first_failed_rule, pad_missing_columns
+from farebox.operators.conform import all_rules_pass, conform, first_failed_rule, pad_missing_columns, some_rule_fails
 from farebox.operators.dedup import discarded_by_key, expand_counts, keep_first_by_key
 from farebox.operators.regression import linear_fit_by_group
 from farebox.operators.scd import current_versions, scd_type1, scd_type2, versions_as_of
@@ -26,5 +26,6 @@ __all__ = [
     "quantiles_by_group",
     "scd_type1",
     "scd_type2",
+    "some_rule_fails",
     "versions_as_of",
 ]

@@ -57,8 +57,15 @@ def pad_missing_columns(df: DataFrame, target: StructType) -> DataFrame:
 
 
 def all_rules_pass(rules: Sequence[tuple[str, Column]]) -> Column:
-    """True when every rule holds; a rule that evaluates to NULL fails."""
-    return reduce(lambda a, b: a & b, [F.coalesce(ok, F.lit(False)) for _, ok in rules])
+    """Filter condition: every rule holds. A rule that evaluates to NULL fails, as
+    ``where`` drops rows whose condition is NULL; the plain conjunction lets Catalyst
+    push comparisons with literals into the Parquet reader."""
+    return reduce(lambda a, b: a & b, [ok for _, ok in rules])
+
+
+def some_rule_fails(rules: Sequence[tuple[str, Column]]) -> Column:
+    """Filter condition: at least one rule fails or evaluates to NULL (never NULL itself)."""
+    return reduce(lambda a, b: a | b, [~F.coalesce(ok, F.lit(False)) for _, ok in rules])
 
 
 def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:

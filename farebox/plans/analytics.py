@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import cents, fixed_point_sum, is_weekend, money_sum, trim_space
-from farebox.operators import checked_broadcast, lookup_join
+from farebox.operators import checked_broadcast
+from farebox.operators import lookup_join as _lookup_join
 from farebox.plans.taxi import AIRPORT_RATECODES
 
 WEEKEND_DAYS = ("Sat", "Sun")
 
 
+def lookup_join(rows: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None, columns=None) -> DataFrame:
+    """Label aggregated rows from a dimension. Both sides are small aggregates here, so
+    no size check runs; adaptive execution broadcasts by their measured sizes."""
+    return _lookup_join(rows, dim, fact_key, dim_key, columns, broadcast_max_rows=None)
+
+
 def _dollars(cents_total: str) -> F.Column:
     return (F.col(cents_total) / F.lit(100.0)).cast("double")
 

@@ -13,7 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators import all_rules_pass, conform, discarded_by_key, first_failed_rule, keep_first_by_key
+from farebox.operators import (
+    all_rules_pass,
+    conform,
+    discarded_by_key,
+    first_failed_rule,
+    keep_first_by_key,
+    some_rule_fails,
+)
 from farebox.plans.taxi import FEEDS, INGESTION, SURVIVOR_ORDER, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
 
 
@@ -44,7 +51,7 @@ def rejected_trips(bronze: DataFrame, feed: Feed) -> DataFrame:
     rules = feed.rules()
     return (
         conform_feed(bronze, feed)
-        .where(~all_rules_pass(rules))
+        .where(some_rule_fails(rules))
         .select(*TRIP_COLUMNS, first_failed_rule(rules).alias("reason"))
     )
 

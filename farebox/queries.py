@@ -15,9 +15,9 @@ from farebox.plans.replay import FHV, GREEN, YELLOW, Replay
 from farebox.session import use_wall_clock
 
 
-def _replay(spark: SparkSession, folder: str) -> Replay:
+def _replay(spark: SparkSession, folder: str, materialize: bool = False) -> Replay:
     use_wall_clock(spark)
-    return Replay(spark, folder)
+    return Replay(spark, folder, materialize=materialize)
 
 
 # ---------------------------------------------------------------- silver
@@ -119,7 +119,7 @@ def trips_with_zone_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    r = _replay(spark, folder)
+    r = _replay(spark, folder, materialize=True)
     return gold.trips_enriched(r.fact, r.dim_vendor, r.dim_ratecode, r.dim_datetime, r.zones)
 
 
