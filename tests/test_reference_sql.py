@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from farebox import queries
@@ -15,3 +17,14 @@ def test_matches_reference(spark, sf001, name):
     expected = duckdb_result(sf001, reference_sql(name))
     assert list(expected.columns) == actual.columns
     assert_same_rows(spark_rows(actual), rows(expected))
+
+
+@pytest.mark.parametrize("name", names())
+def test_matches_reference_on_odd_rows(spark, data_dir, name):
+    """The same on the small tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables")
+    actual = getattr(queries, name)(spark, folder)
+    expected = duckdb_result(folder, reference_sql(name))
+    assert_same_rows(spark_rows(actual), rows(expected))
