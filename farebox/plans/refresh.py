@@ -7,13 +7,13 @@ One call runs every stage in order, each resuming from its own checkpoint:
 2. silver: each feed conformed and validated, rejects quarantined (streams from bronze);
    the three clean feeds unioned and deduplicated on the trip key against everything
    seen before (a stream with the key set kept in the RocksDB state store);
-3. gold: the vendor, rate and date dimensions and both zone dimensions rebuilt (batch,
-   from one pruned column of the unified trips, or from the zone log); the new unified
-   trips appended to the fact (a stream).
+3. gold: new vendor codes, rate codes and dates added to their dimensions (a stream
+   over the newly unified trips); both zone dimensions rebuilt from the zone log
+   (batch); the new unified trips appended to the fact (a stream).
 
 A stop at any point followed by a rerun gives the same tables as one uninterrupted run:
-stream outputs commit together with their checkpoints, the zone log only takes snapshots
-it lacks, and rebuilt tables are recomputed whole. A full refresh is a refresh into a new
+stream outputs commit together with their checkpoints, the zone log and the trip
+dimensions only take rows they lack, and the zone dimensions are recomputed whole. A full refresh is a refresh into a new
 warehouse folder, which starts with no checkpoints and no deduplication state.
 
 The number of state partitions of the deduplication is fixed by its checkpoint at the
@@ -32,7 +32,15 @@ from farebox.plans import gold, silver
 from farebox.plans.taxi import FEEDS, INGESTION, TRIP, TRIP_KEY, Feed
 from farebox.session import ROCKSDB_PROVIDER, use_wall_clock
 from farebox.sources.landing import ZONE_LOG_SCHEMA, append_new_snapshots, land_trip_files, read_zone_files
-from farebox.sources.tables import append_stream, read_table, read_table_stream, rebuild_table
+from farebox.sources.tables import (
+    append_stream,
+    append_table,
+    read_table,
+    read_table_stream,
+    rebuild_table,
+    run_until_caught_up,
+    table_exists,
+)
 
 
 @dataclass(frozen=True)
@@ -131,12 +139,47 @@ def unify(spark: SparkSession, wh: Warehouse) -> None:
     append_stream(merged, wh.unified, wh.checkpoint("unified"))
 
 
-def build_dimensions(spark: SparkSession, wh: Warehouse) -> None:
-    """Gold: rebuild the code, date and zone dimensions from their sources."""
-    unified = read_table(spark, wh.unified, TRIP)
-    rebuild_table(gold.dim_vendor(unified), wh.gold("dim_vendor"))
-    rebuild_table(gold.dim_ratecode(unified), wh.gold("dim_ratecode"))
-    rebuild_table(gold.dim_datetime(unified), wh.gold("dim_datetime"))
+# Dimensions built from the unified trips: name, builder and key.
+TRIP_DIMENSIONS = (
+    ("dim_vendor", gold.dim_vendor, "vendor_id"),
+    ("dim_ratecode", gold.dim_ratecode, "ratecode_id"),
+    ("dim_datetime", gold.dim_datetime, "date_key"),
+)
+
+
+def update_trip_dimensions(spark: SparkSession, wh: Warehouse) -> None:
+    """Gold: add to the vendor, rate and date dimensions the keys of newly unified trips.
+
+    Unified trips are only ever appended, so these dimensions only gain rows: each
+    micro-batch of new trips is reduced to its distinct codes and dates, and those not
+    yet in a dimension are appended. The anti-join makes a replayed batch add nothing,
+    and no refresh rescans the trip history.
+    """
+
+    def add_new_keys(batch: DataFrame, _batch_id: int) -> None:
+        for name, build, key in TRIP_DIMENSIONS:
+            path = wh.gold(name)
+            new_rows = build(batch)
+            held = read_table(spark, path, new_rows.schema).select(key)
+            append_table(new_rows.join(held, key, "left_anti").coalesce(1), path)
+
+    query = (
+        read_table_stream(spark, wh.unified, TRIP)
+        .writeStream.foreachBatch(add_new_keys)
+        .option("checkpointLocation", wh.checkpoint("trip_dimensions"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    for name, build, _ in TRIP_DIMENSIONS:
+        # Before the first trip arrives, each dimension exists and is empty.
+        if not table_exists(spark, wh.gold(name)):
+            append_table(build(spark.createDataFrame([], TRIP)), wh.gold(name))
+
+
+def build_zone_dimensions(spark: SparkSession, wh: Warehouse) -> None:
+    """Gold: rebuild both zone dimensions from the whole zone change log (small: one
+    line per zone per snapshot), so a late snapshot re-ranks."""
     feed = gold.zone_change_feed(read_table(spark, wh.zone_log, ZONE_LOG_SCHEMA))
     rebuild_table(gold.dim_location_scd1(feed), wh.gold("dim_location_scd1"))
     rebuild_table(gold.dim_location_scd2(feed), wh.gold("dim_location_scd2"))
@@ -154,6 +197,7 @@ def refresh(spark: SparkSession, landing: Landing, warehouse_root: str) -> Wareh
     land(spark, landing, wh)
     clean(spark, wh)
     unify(spark, wh)
-    build_dimensions(spark, wh)
+    update_trip_dimensions(spark, wh)
+    build_zone_dimensions(spark, wh)
     append_fact(spark, wh)
     return wh

@@ -52,6 +52,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         return spark.createDataFrame([], schema)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table exists at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def rebuild_table(df: DataFrame, path: str) -> None:
     """Replace a table with ``df``, rebalanced into evenly sized files.
 

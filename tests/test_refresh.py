@@ -75,6 +75,11 @@ def test_runs_add_only_new_files(spark, scratch_dir, landed):
 
     refresh(spark, landing, wh_root)
     assert _counts(spark, wh) == second
+    vendors = sorted(r.vendor_id for r in spark.read.parquet(wh.gold("dim_vendor")).collect())
+    assert vendors == [1, 2, 6, 7, 9]
+    dates = sorted(r.date_key for r in spark.read.parquet(wh.gold("dim_datetime")).collect())
+    assert dates == [20241231, 20250115, 20250117, 20250131, 20250203]
+    assert sorted(r.ratecode_id for r in spark.read.parquet(wh.gold("dim_ratecode")).collect()) == [1, 2, 99]
 
 
 def test_stop_between_stages_then_rerun(spark, scratch_dir, landed):
