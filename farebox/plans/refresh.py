@@ -5,19 +5,20 @@ One call runs every stage in order, each resuming from its own checkpoint:
 1. bronze: the new files of each trip feed, stamped with the load time (file streams);
    new zone snapshots appended to the zone change log (batch);
 2. silver: each feed conformed and validated, rejects quarantined (streams from bronze);
-   the three clean feeds unioned and deduplicated on the trip key against everything
-   seen before (a stream with the key set kept in the RocksDB state store);
-3. gold: new vendor codes, rate codes and dates added to their dimensions (a stream
-   over the newly unified trips); both zone dimensions rebuilt from the zone log
-   (batch); the new unified trips appended to the fact (a stream).
+3. merge: the clean feeds' new rows, micro-batch by micro-batch, deduplicated on the
+   trip key against everything merged before and appended to the unified trips and the
+   fact, with their new codes and dates added to the vendor, rate and date dimensions;
+4. gold: both zone dimensions rebuilt from the zone change log (batch).
 
 A stop at any point followed by a rerun gives the same tables as one uninterrupted run:
-stream outputs commit together with their checkpoints, the zone log and the trip
-dimensions only take rows they lack, and the zone dimensions are recomputed whole. A full refresh is a refresh into a new
-warehouse folder, which starts with no checkpoints and no deduplication state.
-
-The number of state partitions of the deduplication is fixed by its checkpoint at the
-first run (``spark.sql.shuffle.partitions`` then); size it for the expected history.
+stream outputs commit together with their checkpoints, each merged micro-batch replaces
+only the partitions of its own batch id, the zone log and the trip dimensions only take
+rows they lack, and the zone dimensions are recomputed whole. A full refresh is a
+refresh into a new warehouse folder, which starts with no checkpoints and no history.
+
+Deduplication keeps no per-key state between runs: the unified table, partitioned by
+pickup month, is the memory of what has been seen, and a micro-batch reads only the key
+columns of the months it touches.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from farebox.plans import gold, silver
-from farebox.plans.taxi import FEEDS, INGESTION, TRIP, TRIP_KEY, Feed
-from farebox.session import ROCKSDB_PROVIDER, use_wall_clock
+from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
+from farebox.session import use_wall_clock
 from farebox.sources.landing import ZONE_LOG_SCHEMA, append_new_snapshots, land_trip_files, read_zone_files
 from farebox.sources.tables import (
     append_stream,
@@ -42,10 +44,22 @@ from farebox.sources.tables import (
     table_exists,
 )
 
+# Dimensions built from the unified trips: name, builder and key.
+TRIP_DIMENSIONS = (
+    ("dim_vendor", gold.dim_vendor, "vendor_id"),
+    ("dim_ratecode", gold.dim_ratecode, "ratecode_id"),
+    ("dim_datetime", gold.dim_datetime, "date_key"),
+)
+
+# The unified table as stored: the trip columns and its two partition columns.
+UNIFIED_SCHEMA = StructType(
+    TRIP.fields + [StructField("batch_id", LongType(), True), StructField("pickup_month", IntegerType(), True)]
+)
+
 
 @dataclass(frozen=True)
 class Landing:
-    """Where raw files land: one Parquet folder (or file) per trip feed, and the zone
+    """Where raw files land: one Parquet folder (or glob) per trip feed, and the zone
     snapshots either as a folder of CSV files or as a table of replayed snapshot lines
     (``LocationID, Borough, Zone, service_zone, file_name, file_time``)."""
 
@@ -95,9 +109,6 @@ class Warehouse:
     def gold(self, name: str) -> str:
         return self.path("gold", name)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.parquet(path)
-
 
 def land(spark: SparkSession, landing: Landing, wh: Warehouse) -> None:
     """Bronze: new trip files and new zone snapshots."""
@@ -110,6 +121,11 @@ def land(spark: SparkSession, landing: Landing, wh: Warehouse) -> None:
         append_new_snapshots(spark, lines, wh.zone_log)
 
 
+def _bronze_schema(feed: Feed) -> StructType:
+    """A bronze table's schema: the raw columns and the load stamp."""
+    return StructType(feed.raw.fields + [StructField(INGESTION, TimestampType(), True)])
+
+
 def clean(spark: SparkSession, wh: Warehouse) -> None:
     """Silver: conform and validate each feed; quarantine its rejects."""
     for feed in FEEDS:
@@ -120,53 +136,60 @@ def clean(spark: SparkSession, wh: Warehouse) -> None:
         append_stream(silver.rejected_trips(rows, feed), wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}"))
 
 
-def _bronze_schema(feed: Feed) -> StructType:
-    """A bronze table's schema: the raw columns and the load stamp."""
-    return StructType(feed.raw.fields + [StructField(INGESTION, TimestampType(), True)])
+def pickup_month(ts: str = "pickup_datetime"):
+    """The unified table's partition: the pickup month as the integer yyyymm."""
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
-def unify(spark: SparkSession, wh: Warehouse) -> None:
-    """Silver: union the clean feeds and keep the first row of each trip key ever seen.
-
-    No watermark: a trip of any age is checked against the whole history, and never
-    dropped as late. Within one micro-batch the surviving copy is arbitrary; across
-    batches the earlier one wins.
-    """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    feeds = [read_table_stream(spark, wh.clean(feed), TRIP) for feed in FEEDS]
-    merged = reduce(DataFrame.unionByName, feeds).dropDuplicates(TRIP_KEY)
-    append_stream(merged, wh.unified, wh.checkpoint("unified"))
-
-
-# Dimensions built from the unified trips: name, builder and key.
-TRIP_DIMENSIONS = (
-    ("dim_vendor", gold.dim_vendor, "vendor_id"),
-    ("dim_ratecode", gold.dim_ratecode, "ratecode_id"),
-    ("dim_datetime", gold.dim_datetime, "date_key"),
-)
+def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Write one micro-batch's rows, replacing only the partitions this batch produces
+    (all carry its batch id), so a replayed batch rewrites instead of doubling."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
-def update_trip_dimensions(spark: SparkSession, wh: Warehouse) -> None:
-    """Gold: add to the vendor, rate and date dimensions the keys of newly unified trips.
+def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Deduplicate one micro-batch of clean trips against everything merged before.
 
-    Unified trips are only ever appended, so these dimensions only gain rows: each
-    micro-batch of new trips is reduced to its distinct codes and dates, and those not
-    yet in a dimension are appended. The anti-join makes a replayed batch add nothing,
-    and no refresh rescans the trip history.
+    The batch is first reduced to one row per trip key (the survivor order decides
+    within the batch). Keys already present in earlier batches are then removed with a
+    NULL-safe anti-join that reads only the key columns of the pickup months this batch
+    touches: the pickup time is part of the key, so no other month can hold a match.
+    The survivors are appended to the unified trips and to the fact, and their new
+    vendor codes, rate codes and dates to the dimensions.
     """
-
-    def add_new_keys(batch: DataFrame, _batch_id: int) -> None:
-        for name, build, key in TRIP_DIMENSIONS:
-            path = wh.gold(name)
-            new_rows = build(batch)
-            held = read_table(spark, path, new_rows.schema).select(key)
-            append_table(new_rows.join(held, key, "left_anti").coalesce(1), path)
-
+    new = silver.unify_trips([batch]).withColumn("pickup_month", pickup_month())
+    # Bounded: at most one value per calendar month present in the batch.
+    months = [r.pickup_month for r in new.select("pickup_month").distinct().collect()]
+    if not months:
+        return
+    history = read_table(spark, wh.unified, UNIFIED_SCHEMA).where(
+        F.col("pickup_month").isin(months) & (F.col("batch_id") < batch_id)
+    )
+    seen = history.select(*[F.col(k).alias(f"_seen_{k}") for k in TRIP_KEY])
+    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in TRIP_KEY])
+    kept = new.join(seen, match, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    _write_batch(kept, wh.unified, ["batch_id", "pickup_month"])
+    merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
+    _write_batch(gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.fact, ["batch_id"])
+    for name, build, key in TRIP_DIMENSIONS:
+        path = wh.gold(name)
+        rows = build(merged)
+        held = read_table(spark, path, rows.schema).select(key)
+        append_table(rows.join(held, key, "left_anti").coalesce(1), path)
+
+
+def merge(spark: SparkSession, wh: Warehouse) -> None:
+    """Union the clean feeds' new rows and merge them micro-batch by micro-batch into
+    the unified trips, the fact and the trip dimensions.
+
+    No watermark: a trip of any age is checked against the history of its own pickup
+    month and is never dropped as late. No per-key state is kept between batches.
+    """
+    feeds = [read_table_stream(spark, wh.clean(feed), TRIP) for feed in FEEDS]
     query = (
-        read_table_stream(spark, wh.unified, TRIP)
-        .writeStream.foreachBatch(add_new_keys)
-        .option("checkpointLocation", wh.checkpoint("trip_dimensions"))
+        reduce(DataFrame.unionByName, feeds)
+        .writeStream.foreachBatch(lambda batch, batch_id: merge_batch(spark, wh, batch, batch_id))
+        .option("checkpointLocation", wh.checkpoint("merge"))
         .trigger(availableNow=True)
         .start()
     )
@@ -185,9 +208,14 @@ def build_zone_dimensions(spark: SparkSession, wh: Warehouse) -> None:
     rebuild_table(gold.dim_location_scd2(feed), wh.gold("dim_location_scd2"))
 
 
-def append_fact(spark: SparkSession, wh: Warehouse) -> None:
-    """Gold: append the newly unified trips to the fact."""
-    append_stream(gold.fact_trips(read_table_stream(spark, wh.unified, TRIP)), wh.fact, wh.checkpoint("fact"))
+def read_unified(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The unified trips in the common trip schema."""
+    return read_table(spark, wh.unified, UNIFIED_SCHEMA).select(*TRIP_COLUMNS)
+
+
+def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The trip fact (keys and measures)."""
+    return spark.read.parquet(wh.fact).select(*FACT_COLUMNS)
 
 
 def refresh(spark: SparkSession, landing: Landing, warehouse_root: str) -> Warehouse:
@@ -196,8 +224,6 @@ def refresh(spark: SparkSession, landing: Landing, warehouse_root: str) -> Wareh
     wh = Warehouse(warehouse_root)
     land(spark, landing, wh)
     clean(spark, wh)
-    unify(spark, wh)
-    update_trip_dimensions(spark, wh)
+    merge(spark, wh)
     build_zone_dimensions(spark, wh)
-    append_fact(spark, wh)
     return wh

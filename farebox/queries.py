@@ -342,10 +342,12 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from farebox.plans.refresh import refresh
     from farebox.session import new_run_dir
 
+    from farebox.plans.refresh import read_fact
+
     root = new_run_dir(spark, "warehouse")
     refresh(spark, _landing(folder), root)
     wh = refresh(spark, _landing(folder), root)
-    return spark.read.parquet(wh.fact)
+    return read_fact(spark, wh)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,8 +355,10 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from farebox.plans.refresh import refresh
     from farebox.session import new_run_dir
 
+    from farebox.plans.refresh import read_fact
+
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
-    return spark.read.parquet(wh.fact)
+    return read_fact(spark, wh)
 
 
 def streaming_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,3 +160,18 @@ def test_wall_clock_times_survive_daylight_saving(spark, scratch_dir, landed):
     wh = refresh(spark, Landing(yellow=f"{root}/yellow/dst", green=f"{root}/green", fhv=f"{root}/fhv"), f"{scratch_dir}/warehouse")
     kept = spark.read.parquet(wh.clean(FEEDS[0])).collect()
     assert len(kept) == 1 and kept[0].pickup_datetime == datetime(2025, 3, 9, 2, 30)
+
+
+def test_replayed_merge_batch_does_not_double(spark, scratch_dir):
+    from farebox.plans import silver
+    from farebox.plans.refresh import merge_batch, read_fact, read_unified
+    from tests.golden import bronze_trips
+
+    wh = Warehouse(f"{scratch_dir}/warehouse")
+    batch = silver.union_feeds([silver.clean_trips(bronze_trips(spark, f.tag), f) for f in FEEDS])
+    merge_batch(spark, wh, batch, 0)
+    merge_batch(spark, wh, batch, 0)  # the same micro-batch run again after a stop
+    assert read_unified(spark, wh).count() == read_fact(spark, wh).count() == 7
+    merge_batch(spark, wh, batch, 1)  # every key was merged before: nothing is added
+    assert read_unified(spark, wh).count() == 7
+    assert spark.read.parquet(wh.gold("dim_vendor")).count() == 5
