@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farebox.functions import cents, fixed_point_sum, is_weekend, money_sum, trim_space
 from farebox.operators import checked_broadcast
 from farebox.operators import lookup_join as _lookup_join
+from farebox.plans.silver import union_feeds
 from farebox.plans.taxi import AIRPORT_RATECODES
 
 WEEKEND_DAYS = ("Sat", "Sun")
@@ -393,8 +394,6 @@ def passenger_count_distribution(fact: DataFrame) -> DataFrame:
 
 def trip_duration_by_feed(cleans: Sequence[DataFrame]) -> DataFrame:
     """Trips and mean, shortest and longest duration in minutes per feed."""
-    from farebox.plans.silver import union_feeds
-
     micros = F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")
     return (
         union_feeds(cleans)
@@ -436,3 +435,66 @@ def fhv_base_activity(fhv_raw: DataFrame) -> DataFrame:
         .agg(_count().alias("trips"), F.count_if(F.col("SR_Flag") == 1).alias("shared"))
         .select("base", "year", "month", "trips", "shared", (F.col("shared") / F.col("trips")).cast("double").alias("share"))
     )
+
+
+# ---------------------------------------------------------------- from bronze columns
+
+
+def tip_rate_by_payment_type(bronzes: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Per pickup month, metered feed and payment type: trips with a positive fare,
+    their tips and fares (exact sums) and tips as a share of fares.
+
+    Tips and payment types stay in the bronze tables (the common trip schema drops
+    them), so this reads the landed metered feeds directly; each pickup time column is
+    taken by its feed's name.
+    """
+    per_feed = []
+    for tag, frame in bronzes:
+        pickup = "tpep_pickup_datetime" if tag == "yellow" else "lpep_pickup_datetime"
+        per_feed.append(
+            frame.where(F.col("fare_amount") > 0).select(
+                F.lit(tag).alias("feed"),
+                F.year(pickup).cast("int").alias("year"),
+                F.month(pickup).cast("int").alias("month"),
+                F.col("payment_type").cast("int").alias("payment_type"),
+                "fare_amount",
+                "tip_amount",
+            )
+        )
+    trips = union_feeds(per_feed)
+    return (
+        trips.groupBy("year", "month", "feed", "payment_type")
+        .agg(_count().alias("trips"), F.sum(cents("tip_amount")).alias("_tips"), F.sum(cents("fare_amount")).alias("_fares"))
+        .select(
+            "year",
+            "month",
+            "feed",
+            "payment_type",
+            "trips",
+            _dollars("_tips").alias("tips"),
+            _dollars("_fares").alias("fares"),
+            (F.col("_tips") / F.col("_fares")).cast("double").alias("tip_rate"),
+        )
+    )
+
+
+def average_speed_by_hour(unified: DataFrame, max_distance: float = 100.0) -> DataFrame:
+    """Per wall-clock pickup hour and feed: metered trips with a positive duration and a
+    distance in ``(0, max_distance]``, their total miles and hours, and the average speed
+    in miles per hour (total miles over total hours, so long trips weigh more)."""
+    seconds = F.unix_seconds("dropoff_datetime") - F.unix_seconds("pickup_datetime")
+    trips = unified.where(
+        (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_distance) & (seconds > 0)
+    ).select(F.hour("pickup_datetime").cast("int").alias("hour"), "trip_type", "trip_distance", seconds.alias("_s"))
+    return (
+        trips.groupBy("hour", "trip_type")
+        .agg(_count().alias("trips"), F.sum(cents("trip_distance")).alias("_dh"), F.sum("_s").alias("_seconds"))
+        .select(
+            "hour",
+            "trip_type",
+            "trips",
+            _dollars("_dh").alias("miles"),
+            (F.col("_seconds") / F.lit(3600.0)).alias("hours"),
+            (F.col("_dh") / F.lit(100.0) / (F.col("_seconds") / F.lit(3600.0))).cast("double").alias("mph"),
+        )
+    )

@@ -392,3 +392,15 @@ def streaming_trip_zone_labels(spark: SparkSession, folder: str) -> DataFrame:
     out = wh.gold("trip_zone_labels")
     run_trip_zone_labels(spark, wh.unified, wh.gold("dim_location_scd1"), out, wh.checkpoint("trip_zone_labels"))
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- more analytics
+
+
+def tip_rate_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    r = _replay(spark, folder)
+    return analytics.tip_rate_by_payment_type([("yellow", r.bronze(YELLOW)), ("green", r.bronze(GREEN))])
+
+
+def average_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.average_speed_by_hour(_replay(spark, folder).unified)
