@@ -38,5 +38,6 @@ def is_weekend(ts: Column | str) -> Column:
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
     """Minutes from ``start`` to ``end`` as a double; seconds count as fractions."""
-    start, end = F.col(start) if isinstance(start, str) else start, F.col(end) if isinstance(end, str) else end
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(60_000_000.0)
