@@ -143,8 +143,19 @@ def pickup_month(ts: str = "pickup_datetime"):
 
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     """Write one micro-batch's rows, replacing only the partitions this batch produces
-    (all carry its batch id), so a replayed batch rewrites instead of doubling."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    (all carry its batch id), so a replayed batch rewrites instead of doubling.
+
+    Rows are rebalanced by partition before the write: each pickup month's rows meet in
+    few tasks (adaptive execution splits a large month into evenly sized pieces and
+    packs small ones), instead of every task writing a small file into every month.
+    """
+    (
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
 
 
 def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -170,7 +181,8 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     kept = new.join(seen, match, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_batch(kept, wh.unified, ["batch_id", "pickup_month"])
     merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
-    _write_batch(gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.fact, ["batch_id"])
+    fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    _write_batch(fact.withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"])
     for name, build, key in TRIP_DIMENSIONS:
         path = wh.gold(name)
         rows = build(merged)
