@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import date_key, parse_int_id, trim_space
+from farebox.functions import date_key, parse_int_id
 from farebox.operators import (
     code_dimension,
     current_versions,

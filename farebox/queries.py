@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import analytics, estimates, gold, models, users
-from farebox.plans.replay import FHV, GREEN, YELLOW, Replay
-from farebox.session import use_wall_clock
+from farebox.plans.refresh import Landing, Warehouse, read_fact, refresh
+from farebox.plans.replay import FHV, GREEN, YELLOW, Replay, landing_glob, table_path
+from farebox.plans.silver import feed_quality, union_feeds
+from farebox.plans.taxi import Feed
+from farebox.session import new_run_dir, use_wall_clock
+from farebox.sources.landing import land_trip_files
+from farebox.streaming.jobs import run_hourly_pickups, run_running_totals, run_trip_zone_labels
 
 
 def _replay(spark: SparkSession, folder: str, materialize: bool = False) -> Replay:
@@ -37,8 +42,6 @@ def clean_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     r = _replay(spark, folder)
-    from farebox.plans.silver import union_feeds
-
     return union_feeds([r.rejected(f) for f in (YELLOW, GREEN, FHV)])
 
 
@@ -51,8 +54,6 @@ def duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from farebox.plans.silver import feed_quality
-
     r = _replay(spark, folder)
     return feed_quality(r.bronzes, r.unified)
 
@@ -300,10 +301,7 @@ def demand_forecast_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental jobs
 
 
-def _landing(folder: str):
-    from farebox.plans.refresh import Landing
-    from farebox.plans.replay import landing_glob, table_path
-
+def _landing(folder: str) -> Landing:
     return Landing(
         yellow=landing_glob(folder, "yellow"),
         green=landing_glob(folder, "green"),
@@ -312,12 +310,7 @@ def _landing(folder: str):
     )
 
 
-def _land_one(spark: SparkSession, folder: str, feed) -> DataFrame:
-    from farebox.plans.refresh import Warehouse
-    from farebox.plans.replay import landing_glob
-    from farebox.session import new_run_dir
-    from farebox.sources.landing import land_trip_files
-
+def _land_one(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     use_wall_clock(spark)
     wh = Warehouse(new_run_dir(spark, f"land-{feed.tag}"))
     land_trip_files(spark, landing_glob(folder, feed.tag), feed.raw, wh.bronze(feed), wh.checkpoint(f"bronze_{feed.tag}"))
@@ -339,11 +332,6 @@ def land_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse from the folder's files, then refresh again with nothing
     new (which adds nothing); the fact table."""
-    from farebox.plans.refresh import refresh
-    from farebox.session import new_run_dir
-
-    from farebox.plans.refresh import read_fact
-
     root = new_run_dir(spark, "warehouse")
     refresh(spark, _landing(folder), root)
     wh = refresh(spark, _landing(folder), root)
@@ -352,20 +340,11 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every table from all landed files into a new warehouse; the fact table."""
-    from farebox.plans.refresh import refresh
-    from farebox.session import new_run_dir
-
-    from farebox.plans.refresh import read_fact
-
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
     return read_fact(spark, wh)
 
 
 def streaming_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
-    from farebox.plans.refresh import refresh
-    from farebox.session import new_run_dir
-    from farebox.streaming.jobs import run_hourly_pickups
-
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
     out = wh.gold("hourly_pickups")
     run_hourly_pickups(spark, wh.unified, out, wh.checkpoint("hourly_pickups"))
@@ -373,10 +352,6 @@ def streaming_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_running_totals(spark: SparkSession, folder: str) -> DataFrame:
-    from farebox.plans.refresh import refresh
-    from farebox.session import new_run_dir
-    from farebox.streaming.jobs import run_running_totals
-
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
     out = wh.gold("running_totals")
     run_running_totals(spark, [wh.clean(f) for f in (YELLOW, GREEN, FHV)], out, wh.checkpoint("running_totals"))
@@ -384,10 +359,6 @@ def streaming_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_trip_zone_labels(spark: SparkSession, folder: str) -> DataFrame:
-    from farebox.plans.refresh import refresh
-    from farebox.session import new_run_dir
-    from farebox.streaming.jobs import run_trip_zone_labels
-
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
     out = wh.gold("trip_zone_labels")
     run_trip_zone_labels(spark, wh.unified, wh.gold("dim_location_scd1"), out, wh.checkpoint("trip_zone_labels"))
