@@ -26,6 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
@@ -33,9 +34,9 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 from farebox.plans import gold, silver
 from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
 from farebox.session import use_wall_clock
-from farebox.sources.landing import ZONE_LOG_SCHEMA, append_new_snapshots, land_trip_files, read_zone_files
+from farebox.sources.landing import ZONE_LOG_SCHEMA, append_new_snapshots, read_zone_files, stamped_trip_files
 from farebox.sources.tables import (
-    append_stream,
+    append_streams,
     append_table,
     read_table,
     read_table_stream,
@@ -111,9 +112,13 @@ class Warehouse:
 
 
 def land(spark: SparkSession, landing: Landing, wh: Warehouse) -> None:
-    """Bronze: new trip files and new zone snapshots."""
-    for feed in FEEDS:
-        land_trip_files(spark, landing.feed(feed), feed.raw, wh.bronze(feed), wh.checkpoint(f"bronze_{feed.tag}"))
+    """Bronze: new trip files of the three feeds (side by side) and new zone snapshots."""
+    append_streams(
+        [
+            (stamped_trip_files(spark, landing.feed(feed), feed.raw), wh.bronze(feed), wh.checkpoint(f"bronze_{feed.tag}"))
+            for feed in FEEDS
+        ]
+    )
     if landing.zone_csv:
         append_new_snapshots(spark, read_zone_files(spark, landing.zone_csv), wh.zone_log)
     if landing.zone_snapshots:
@@ -127,13 +132,15 @@ def _bronze_schema(feed: Feed) -> StructType:
 
 
 def clean(spark: SparkSession, wh: Warehouse) -> None:
-    """Silver: conform and validate each feed; quarantine its rejects."""
+    """Silver: conform and validate each feed and quarantine its rejects, all six
+    streams side by side."""
+    streams = []
     for feed in FEEDS:
-        stamped = _bronze_schema(feed)
-        rows = read_table_stream(spark, wh.bronze(feed), stamped)
-        append_stream(silver.clean_trips(rows, feed), wh.clean(feed), wh.checkpoint(f"clean_{feed.tag}"))
-        rows = read_table_stream(spark, wh.bronze(feed), stamped)
-        append_stream(silver.rejected_trips(rows, feed), wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}"))
+        rows = read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
+        streams.append((silver.clean_trips(rows, feed), wh.clean(feed), wh.checkpoint(f"clean_{feed.tag}")))
+        rows = read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
+        streams.append((silver.rejected_trips(rows, feed), wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}")))
+    append_streams(streams)
 
 
 def pickup_month(ts: str = "pickup_datetime"):
@@ -168,10 +175,13 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     The survivors are appended to the unified trips and to the fact, and their new
     vendor codes, rate codes and dates to the dimensions.
     """
-    new = silver.unify_trips([batch]).withColumn("pickup_month", pickup_month())
+    # Kept for the two passes below (the month list, then the write); a lost block is
+    # recomputed from the batch's source files.
+    new = silver.unify_trips([batch]).withColumn("pickup_month", pickup_month()).persist(StorageLevel.MEMORY_AND_DISK)
     # Bounded: at most one value per calendar month present in the batch.
     months = [r.pickup_month for r in new.select("pickup_month").distinct().collect()]
     if not months:
+        new.unpersist()
         return
     history = read_table(spark, wh.unified, UNIFIED_SCHEMA).where(
         F.col("pickup_month").isin(months) & (F.col("batch_id") < batch_id)
@@ -180,6 +190,7 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in TRIP_KEY])
     kept = new.join(seen, match, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_batch(kept, wh.unified, ["batch_id", "pickup_month"])
+    new.unpersist()
     merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
     fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_batch(fact.withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"])

@@ -37,6 +37,12 @@ def trip_file_stream(spark: SparkSession, source: str, schema: StructType) -> Da
     return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(source)
 
 
+def stamped_trip_files(spark: SparkSession, source: str, schema: StructType, load_time: datetime | str | None = None) -> DataFrame:
+    """New files of a trip feed with every source column and the load stamp (one value
+    per micro-batch)."""
+    return stamp_ingestion(trip_file_stream(spark, source, schema), load_time)
+
+
 def land_trip_files(
     spark: SparkSession,
     source: str,
@@ -47,7 +53,7 @@ def land_trip_files(
 ) -> None:
     """Append the new files of a trip feed to its bronze table, stamped with the load time
     (one value per micro-batch)."""
-    append_stream(stamp_ingestion(trip_file_stream(spark, source, schema), load_time), bronze, checkpoint)
+    append_stream(stamped_trip_files(spark, source, schema, load_time), bronze, checkpoint)
 
 
 def read_zone_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,18 +23,36 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
 
 
-def append_stream(df: DataFrame, path: str, checkpoint: str, name: str | None = None) -> None:
-    """Append a streaming DataFrame to the Parquet table at ``path`` until it has caught
-    up with its sources, resuming from ``checkpoint``."""
-    writer = (
+def start_append(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Start appending a streaming DataFrame to the Parquet table at ``path`` until it
+    has caught up with its sources, resuming from ``checkpoint``."""
+    return (
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start(path)
     )
-    if name:
-        writer = writer.queryName(name)
-    run_until_caught_up(writer.start(path))
+
+
+def append_stream(df: DataFrame, path: str, checkpoint: str) -> None:
+    """Append a streaming DataFrame to a table until it has caught up, then return."""
+    run_until_caught_up(start_append(df, path, checkpoint))
+
+
+def append_streams(streams: list[tuple[DataFrame, str, str]]) -> None:
+    """Run independent appends (DataFrame, path, checkpoint) side by side: all start
+    at once, share the cluster, and the call returns when every one has caught up.
+    The first failure is raised after all have stopped."""
+    queries = [start_append(df, path, checkpoint) for df, path, checkpoint in streams]
+    errors = []
+    for query in queries:
+        try:
+            run_until_caught_up(query)
+        except RuntimeError as error:
+            errors.append(error)
+    if errors:
+        raise errors[0]
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
