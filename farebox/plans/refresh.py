@@ -7,8 +7,10 @@ One call runs every stage in order, each resuming from its own checkpoint:
 2. silver: each feed conformed and validated, rejects quarantined (streams from bronze);
 3. merge: the clean feeds' new rows, micro-batch by micro-batch, deduplicated on the
    trip key against everything merged before and appended to the unified trips and the
-   fact, with their new codes and dates added to the vendor, rate and date dimensions;
-4. gold: both zone dimensions rebuilt from the zone change log (batch).
+   fact, the discarded copies to a side table, and new codes and dates to the vendor,
+   rate and date dimensions;
+4. gold: both zone dimensions, and the quarantine of zone lines without a valid id or
+   in conflict, rebuilt from the zone change log (batch).
 
 A stop at any point followed by a rerun gives the same tables as one uninterrupted run:
 stream outputs commit together with their checkpoints, each merged micro-batch replaces
@@ -103,6 +105,14 @@ class Warehouse:
     def unified(self) -> str:
         return self.path("silver", "unified_trips")
 
+    @property
+    def duplicates(self) -> str:
+        return self.path("silver", "duplicate_trips")
+
+    @property
+    def zone_rejects(self) -> str:
+        return self.path("silver", "zone_lookup_rejects")
+
     @property
     def fact(self) -> str:
         return self.path("gold", "fact_trips")
@@ -172,8 +182,9 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     within the batch). Keys already present in earlier batches are then removed with a
     NULL-safe anti-join that reads only the key columns of the pickup months this batch
     touches: the pickup time is part of the key, so no other month can hold a match.
-    The survivors are appended to the unified trips and to the fact, and their new
-    vendor codes, rate codes and dates to the dimensions.
+    The survivors are appended to the unified trips and to the fact, the discarded
+    copies to the duplicates side table, and new vendor codes, rate codes and dates to
+    the dimensions.
     """
     # Kept for the two passes below (the month list, then the write); a lost block is
     # recomputed from the batch's source files.
@@ -188,8 +199,14 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     )
     seen = history.select(*[F.col(k).alias(f"_seen_{k}") for k in TRIP_KEY])
     match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in TRIP_KEY])
-    kept = new.join(seen, match, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    batch_tag = F.lit(batch_id).cast("long")
+    kept = new.join(seen, match, "left_anti").withColumn("batch_id", batch_tag)
     _write_batch(kept, wh.unified, ["batch_id", "pickup_month"])
+    # Discarded copies: those that lost within the batch, and survivors of the batch
+    # whose key an earlier batch already holds.
+    within = silver.duplicate_trips([batch], new.select(*TRIP_COLUMNS))
+    across = new.join(seen, match, "left_semi").select(*TRIP_COLUMNS)
+    _write_batch(within.unionByName(across).withColumn("batch_id", batch_tag), wh.duplicates, ["batch_id"])
     new.unpersist()
     merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
     fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -226,7 +243,9 @@ def merge(spark: SparkSession, wh: Warehouse) -> None:
 def build_zone_dimensions(spark: SparkSession, wh: Warehouse) -> None:
     """Gold: rebuild both zone dimensions from the whole zone change log (small: one
     line per zone per snapshot), so a late snapshot re-ranks."""
-    feed = gold.zone_change_feed(read_table(spark, wh.zone_log, ZONE_LOG_SCHEMA))
+    lines = read_table(spark, wh.zone_log, ZONE_LOG_SCHEMA)
+    rebuild_table(gold.zone_lookup_rejects(lines), wh.zone_rejects)
+    feed = gold.zone_change_feed(lines)
     rebuild_table(gold.dim_location_scd1(feed), wh.gold("dim_location_scd1"))
     rebuild_table(gold.dim_location_scd2(feed), wh.gold("dim_location_scd2"))
 

@@ -80,6 +80,10 @@ def test_runs_add_only_new_files(spark, scratch_dir, landed):
     dates = sorted(r.date_key for r in spark.read.parquet(wh.gold("dim_datetime")).collect())
     assert dates == [20241231, 20250115, 20250117, 20250131, 20250203]
     assert sorted(r.ratecode_id for r in spark.read.parquet(wh.gold("dim_ratecode")).collect()) == [1, 2, 99]
+    # The later green copy of the first yellow trip, and one of two for-hire trips that
+    # differ only in destination.
+    dups = sorted(r.trip_type for r in spark.read.parquet(wh.duplicates).collect())
+    assert dups == ["fhv", "green"]
 
 
 def test_stop_between_stages_then_rerun(spark, scratch_dir, landed):
