@@ -17,7 +17,7 @@ from farebox.plans.silver import feed_quality, union_feeds
 from farebox.plans.taxi import Feed
 from farebox.session import new_run_dir, use_wall_clock
 from farebox.sources.landing import land_trip_files
-from farebox.streaming.jobs import run_hourly_pickups, run_running_totals, run_trip_zone_labels
+from farebox.streaming.jobs import read_hourly_pickups, run_hourly_pickups, run_running_totals, run_trip_zone_labels
 
 
 def _replay(spark: SparkSession, folder: str, materialize: bool = False) -> Replay:
@@ -348,7 +348,7 @@ def streaming_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
     out = wh.gold("hourly_pickups")
     run_hourly_pickups(spark, wh.unified, out, wh.checkpoint("hourly_pickups"))
-    return spark.read.parquet(out)
+    return read_hourly_pickups(spark, out)
 
 
 def streaming_running_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,11 +42,42 @@ def hourly_pickups(trips: DataFrame) -> DataFrame:
     )
 
 
+def _write_batch_rows(df: DataFrame, batch_id: int, output: str) -> None:
+    """Append one micro-batch's rows under its batch id; a replayed batch overwrites
+    only its own partition."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(output)
+    )
+
+
 def run_hourly_pickups(spark: SparkSession, unified: str, output: str, checkpoint: str) -> None:
-    """Keep ``output`` equal to the hourly pickup counts over every unified trip read so
-    far. Each micro-batch rewrites the complete result, which makes a replayed batch
-    harmless."""
-    _run(hourly_pickups(read_table_stream(spark, unified, TRIP)), checkpoint, "complete", lambda df, _: rebuild_table(df, output))
+    """Keep the hourly pickup counts over every unified trip read so far.
+
+    The aggregation state (one count per window and zone) lives in the checkpoint. Each
+    micro-batch emits only the windows it changed, with their new totals, and appends
+    them to ``output`` under its batch id; ``read_hourly_pickups`` takes the latest
+    total per window and zone. A month of new trips thus writes about a month of
+    windows, not the whole history.
+    """
+    _run(
+        hourly_pickups(read_table_stream(spark, unified, TRIP)),
+        checkpoint,
+        "update",
+        lambda df, batch_id: _write_batch_rows(df, batch_id, output),
+    )
+
+
+def read_hourly_pickups(spark: SparkSession, output: str) -> DataFrame:
+    """Current hourly pickup counts: per window and zone, the total of the latest batch
+    that changed it."""
+    updates = spark.read.parquet(output)
+    return updates.groupBy("window_start", "window_end", "pickup_location_id").agg(
+        F.max_by("trips", "batch_id").alias("trips")
+    )
 
 
 def running_totals(cleans: list[DataFrame]) -> DataFrame:
