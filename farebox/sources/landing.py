@@ -32,8 +32,9 @@ ZONE_LOG_SCHEMA = StructType(
 
 
 def trip_file_stream(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """Parquet files under ``source`` (a folder, a glob or one file) not yet read by the
-    stream that uses this DataFrame, with every source column."""
+    """Parquet files under ``source`` (a folder or a glob; the file stream source does not
+    take a single file) not yet read by the stream using this DataFrame, with every
+    source column."""
     return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(source)
 
 
@@ -84,4 +85,4 @@ def append_new_snapshots(spark: SparkSession, lines: DataFrame, log: str) -> Non
     """
     held = read_table(spark, log, ZONE_LOG_SCHEMA).select("file_name", INGESTION).distinct()
     new = lines.join(held, ["file_name", INGESTION], "left_anti").select(*ZONE_LOG_SCHEMA.fieldNames())
-    append_table(new, log)
+    append_table(new.hint("rebalance"), log)
