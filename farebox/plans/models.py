@@ -52,18 +52,16 @@ def trip_duration_model(unified: DataFrame, holdout_share: float = 0.2, min_supp
     test = trips.where(micros >= F.lit(cutoff))
     scored = test
     for level, keys in enumerate(DURATION_LEVELS):
-        table = (
-            train.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("minutes", 0.5, 1000).alias(f"_p{level}"))
-            .where(F.col("_n") >= min_support)
-            .drop("_n")
+        stats = train.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"), F.percentile_approx("minutes", 0.5, 1000).alias(f"_p{level}")
         )
-        if not keys:
-            # The global level has no key: attach its single value to every trip.
-            table = F.broadcast(table.withColumn("_level_key", F.lit(0)))
-            scored = scored.withColumn("_level_key", F.lit(0)).join(table, "_level_key", "left").drop("_level_key")
+        if keys:
+            scored = scored.join(stats.where(F.col("_n") >= min_support).drop("_n"), list(keys), "left")
         else:
-            scored = scored.join(table, list(keys), "left")
+            # The global level is one value: collected and attached as a literal.
+            overall = stats.first()
+            value = overall[f"_p{level}"] if overall is not None and overall["_n"] >= min_support else None
+            scored = scored.withColumn(f"_p{level}", F.lit(value).cast("double"))
     predictions = [F.col(f"_p{i}") for i in range(len(DURATION_LEVELS))]
     level = F.coalesce(*[F.when(p.isNotNull(), F.lit(i)) for i, p in enumerate(predictions)])
     return scored.select(
