@@ -218,14 +218,19 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
         append_table(rows.join(held, key, "left_anti").coalesce(1), path)
 
 
-def merge(spark: SparkSession, wh: Warehouse) -> None:
+# Files of each clean feed per merge micro-batch: bounds the rows a batch deduplicates
+# and keeps in memory or on local disk, so a backfill runs as a sequence of batches.
+MERGE_MAX_FILES = 1000
+
+
+def merge(spark: SparkSession, wh: Warehouse, max_files_per_batch: int = MERGE_MAX_FILES) -> None:
     """Union the clean feeds' new rows and merge them micro-batch by micro-batch into
     the unified trips, the fact and the trip dimensions.
 
     No watermark: a trip of any age is checked against the history of its own pickup
     month and is never dropped as late. No per-key state is kept between batches.
     """
-    feeds = [read_table_stream(spark, wh.clean(feed), TRIP) for feed in FEEDS]
+    feeds = [read_table_stream(spark, wh.clean(feed), TRIP, max_files_per_batch) for feed in FEEDS]
     query = (
         reduce(DataFrame.unionByName, feeds)
         .writeStream.foreachBatch(lambda batch, batch_id: merge_batch(spark, wh, batch, batch_id))
@@ -260,12 +265,14 @@ def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(wh.fact).select(*FACT_COLUMNS)
 
 
-def refresh(spark: SparkSession, landing: Landing, warehouse_root: str) -> Warehouse:
+def refresh(
+    spark: SparkSession, landing: Landing, warehouse_root: str, max_files_per_batch: int = MERGE_MAX_FILES
+) -> Warehouse:
     """Carry newly landed files through every layer; safe to rerun at any point."""
     use_wall_clock(spark)
     wh = Warehouse(warehouse_root)
     land(spark, landing, wh)
     clean(spark, wh)
-    merge(spark, wh)
+    merge(spark, wh, max_files_per_batch)
     build_zone_dimensions(spark, wh)
     return wh

@@ -55,9 +55,16 @@ def append_streams(streams: list[tuple[DataFrame, str, str]]) -> None:
         raise errors[0]
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows appended to a table since this stream's last run (a streaming DataFrame)."""
-    return spark.readStream.schema(schema).parquet(path)
+def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
+    """Rows appended to a table since this stream's last run (a streaming DataFrame).
+
+    ``max_files_per_batch`` bounds each micro-batch; a run that has more to read takes
+    several micro-batches.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    return reader.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

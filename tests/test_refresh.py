@@ -179,3 +179,17 @@ def test_replayed_merge_batch_does_not_double(spark, scratch_dir):
     merge_batch(spark, wh, batch, 1)  # every key was merged before: nothing is added
     assert read_unified(spark, wh).count() == 7
     assert spark.read.parquet(wh.gold("dim_vendor")).count() == 5
+
+
+def test_small_merge_batches_give_the_same_tables(spark, scratch_dir, landed):
+    root, landing = landed
+    for load in (1, 2):
+        _land_trips(spark, root, load)
+    _write_zone_file(root, "zones_a.csv", ["1,North,Harbor,A"], datetime(2025, 1, 1))
+    one_by_one = refresh(spark, landing, f"{scratch_dir}/small", max_files_per_batch=1)
+    together = refresh(spark, landing, f"{scratch_dir}/large")
+    assert _counts(spark, one_by_one) == _counts(spark, together)
+    keys = "vendor_id, date_key, pickup_location_id"
+    assert sorted(spark.read.parquet(one_by_one.fact).selectExpr(keys.split(", ")).collect(), key=repr) == sorted(
+        spark.read.parquet(together.fact).selectExpr(keys.split(", ")).collect(), key=repr
+    )
