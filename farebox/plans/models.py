@@ -106,10 +106,3 @@ def demand_forecast_by_zone(
         (origin + F.make_interval(hours=F.col("slot"))).alias("forecast_hour"),
         (F.coalesce(F.col("_n"), F.lit(0)) / F.lit(float(weeks))).alias("forecast_trips"),
     )
-
-
-def forecast_window_totals(forecast: DataFrame) -> DataFrame:
-    """Forecast trips per zone over the whole week (for checks and reports)."""
-    return forecast.groupBy("pickup_location_id").agg(F.sum("forecast_trips").alias("week_trips")).orderBy(
-        F.col("week_trips").desc()
-    )
