@@ -17,6 +17,7 @@ from farebox.plans.silver import feed_quality, union_feeds
 from farebox.plans.taxi import Feed
 from farebox.session import new_run_dir, use_wall_clock
 from farebox.sources.landing import land_trip_files
+from farebox.sources.tables import read_rebuilt
 from farebox.streaming.jobs import read_hourly_pickups, run_hourly_pickups, run_running_totals, run_trip_zone_labels
 
 
@@ -355,7 +356,7 @@ def streaming_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
     out = wh.gold("running_totals")
     run_running_totals(spark, [wh.clean(f) for f in (YELLOW, GREEN, FHV)], out, wh.checkpoint("running_totals"))
-    return spark.read.parquet(out)
+    return read_rebuilt(spark, out)
 
 
 def streaming_trip_zone_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ see only committed files. Rebuilt tables are rewritten whole by a batch job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -86,12 +87,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+# Rebuilt tables keep their rows in one partition of this name and value.
+SNAPSHOT_COLUMN = "snapshot"
+SNAPSHOT_VALUE = "current"
+
+
 def rebuild_table(df: DataFrame, path: str) -> None:
     """Replace a table with ``df``, rebalanced into evenly sized files.
 
-    ``df`` must not read ``path`` itself: an overwrite deletes the old files first.
+    The rows go to a single partition written with dynamic partition overwrite: the old
+    files stay readable while the job runs and are swapped for the new ones only when it
+    commits, so a failed rebuild leaves the previous table in place (a plain overwrite
+    would delete it first). Read the table with ``read_rebuilt``. ``df`` must not read
+    ``path`` itself.
     """
-    df.hint("rebalance").write.mode("overwrite").parquet(path)
+    (
+        df.withColumn(SNAPSHOT_COLUMN, F.lit(SNAPSHOT_VALUE))
+        .hint("rebalance")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SNAPSHOT_COLUMN)
+        .parquet(path)
+    )
+
+
+def read_rebuilt(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of a table written by ``rebuild_table``."""
+    return spark.read.parquet(path).where(F.col(SNAPSHOT_COLUMN) == SNAPSHOT_VALUE).drop(SNAPSHOT_COLUMN)
 
 
 def append_table(df: DataFrame, path: str) -> None:

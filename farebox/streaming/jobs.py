@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions import cents
 from farebox.operators import checked_broadcast
 from farebox.plans.taxi import FACT_COLUMNS, TRIP
-from farebox.sources.tables import read_table_stream, rebuild_table, run_until_caught_up
+from farebox.sources.tables import read_rebuilt, read_table_stream, rebuild_table, run_until_caught_up
 
 
 def _run(stream: DataFrame, checkpoint: str, mode: str, handle) -> None:
@@ -115,7 +115,7 @@ def run_trip_zone_labels(spark: SparkSession, unified: str, zones: str, output:
     ``batch_id``; a replayed batch overwrites only its own partition."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = label_with_zones(batch, spark.read.parquet(zones)).withColumn("batch_id", F.lit(batch_id))
+        labelled = label_with_zones(batch, read_rebuilt(spark, zones)).withColumn("batch_id", F.lit(batch_id))
         (
             labelled.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

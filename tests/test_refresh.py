@@ -11,6 +11,7 @@ import pytest
 
 from farebox.plans.refresh import Landing, Warehouse, clean, land, refresh
 from farebox.plans.taxi import FEEDS, YELLOW_RAW
+from farebox.sources.tables import read_rebuilt
 from tests.golden import raw_trips
 
 ZONE_HEADER = "LocationID,Borough,Zone,service_zone\n"
@@ -42,7 +43,7 @@ def _counts(spark, wh: Warehouse) -> dict[str, int]:
         "clean": sum(spark.read.parquet(wh.clean(f)).count() for f in FEEDS),
         "unified": spark.read.parquet(wh.unified).count(),
         "fact": spark.read.parquet(wh.fact).count(),
-        "versions": spark.read.parquet(wh.gold("dim_location_scd2")).count(),
+        "versions": read_rebuilt(spark, wh.gold("dim_location_scd2")).count(),
         "zone_lines": spark.read.parquet(wh.zone_log).count(),
     }
 
@@ -126,13 +127,13 @@ def test_rewritten_zone_file_applies_its_changes(spark, scratch_dir, landed):
     wh = refresh(spark, landing, wh_root)
     _write_zone_file(root, "zones.csv", ["1,North,Harbor Point,A", "7,South,Docks,B"], datetime(2025, 2, 1))
     refresh(spark, landing, wh_root)
-    current = {r.location_id: r.zone for r in spark.read.parquet(wh.gold("dim_location_scd1")).collect()}
+    current = {r.location_id: r.zone for r in read_rebuilt(spark, wh.gold("dim_location_scd1")).collect()}
     assert current == {1: "Harbor Point", 7: "Docks"}
-    assert spark.read.parquet(wh.gold("dim_location_scd2")).count() == 3
+    assert read_rebuilt(spark, wh.gold("dim_location_scd2")).count() == 3
     # A zone missing from a later file stays current.
     _write_zone_file(root, "zones_later.csv", ["1,North,Harbor Point,A"], datetime(2025, 3, 1))
     refresh(spark, landing, wh_root)
-    assert spark.read.parquet(wh.gold("dim_location_scd1")).count() == 2
+    assert read_rebuilt(spark, wh.gold("dim_location_scd1")).count() == 2
 
 
 def test_two_zone_files_at_one_time_leave_no_zero_length_version(spark, scratch_dir, landed):
@@ -141,7 +142,7 @@ def test_two_zone_files_at_one_time_leave_no_zero_length_version(spark, scratch_
     _write_zone_file(root, "zones_a.csv", ["1,North,Harbor,A"], when)
     _write_zone_file(root, "zones_b.csv", ["1,North,Harbor East,A"], when)
     wh = refresh(spark, landing, f"{scratch_dir}/warehouse")
-    history = spark.read.parquet(wh.gold("dim_location_scd2")).collect()
+    history = read_rebuilt(spark, wh.gold("dim_location_scd2")).collect()
     assert [(r.zone, r["__END_AT"]) for r in history] == [("Harbor East", None)]
 
 

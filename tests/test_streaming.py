@@ -16,6 +16,7 @@ from farebox.streaming.jobs import (
     run_trip_zone_labels,
     running_totals,
 )
+from farebox.sources.tables import read_rebuilt
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -37,7 +38,7 @@ def test_running_totals_equal_batch(spark, warehouse):
     cleans = [warehouse.clean(f) for f in FEEDS]
     run_running_totals(spark, cleans, out, warehouse.checkpoint("totals"))
     expected = running_totals([spark.read.parquet(c) for c in cleans])
-    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(expected))
+    assert_same_rows(spark_rows(read_rebuilt(spark, out)), spark_rows(expected))
 
 
 def test_zone_labels_cover_every_trip_once(spark, warehouse):
