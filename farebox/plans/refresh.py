@@ -141,15 +141,18 @@ def _bronze_schema(feed: Feed) -> StructType:
     return StructType(feed.raw.fields + [StructField(INGESTION, TimestampType(), True)])
 
 
-def clean(spark: SparkSession, wh: Warehouse) -> None:
+def clean(spark: SparkSession, wh: Warehouse, lenient: bool = False) -> None:
     """Silver: conform and validate each feed and quarantine its rejects, all six
-    streams side by side."""
+    streams side by side. ``lenient`` casts values that do not fit to NULL instead of
+    failing (see ``silver.conform_feed``)."""
     streams = []
     for feed in FEEDS:
         rows = read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
-        streams.append((silver.clean_trips(rows, feed), wh.clean(feed), wh.checkpoint(f"clean_{feed.tag}")))
+        streams.append((silver.clean_trips(rows, feed, lenient), wh.clean(feed), wh.checkpoint(f"clean_{feed.tag}")))
         rows = read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
-        streams.append((silver.rejected_trips(rows, feed), wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}")))
+        streams.append(
+            (silver.rejected_trips(rows, feed, lenient), wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}"))
+        )
     append_streams(streams)
 
 
@@ -266,13 +269,17 @@ def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def refresh(
-    spark: SparkSession, landing: Landing, warehouse_root: str, max_files_per_batch: int = MERGE_MAX_FILES
+    spark: SparkSession,
+    landing: Landing,
+    warehouse_root: str,
+    max_files_per_batch: int = MERGE_MAX_FILES,
+    lenient: bool = False,
 ) -> Warehouse:
     """Carry newly landed files through every layer; safe to rerun at any point."""
     use_wall_clock(spark)
     wh = Warehouse(warehouse_root)
     land(spark, landing, wh)
-    clean(spark, wh)
+    clean(spark, wh, lenient)
     merge(spark, wh, max_files_per_batch)
     build_zone_dimensions(spark, wh)
     return wh

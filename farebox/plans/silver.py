@@ -36,21 +36,26 @@ def stamp_ingestion(raw: DataFrame, load_time: datetime | str | None = None) ->
     return raw.select("*", load_time_literal(load_time).alias(INGESTION))
 
 
-def conform_feed(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Landed rows of ``feed`` in the common trip schema, before validation."""
-    return conform(bronze, TRIP, feed.renames, {"trip_type": feed.tag})
+def conform_feed(bronze: DataFrame, feed: Feed, lenient: bool = False) -> DataFrame:
+    """Landed rows of ``feed`` in the common trip schema, before validation.
+
+    Casts are strict: a value that does not fit its type (a NaN passenger count, a zone
+    id beyond the int range) fails the job. ``lenient=True`` turns such values into
+    NULLs instead.
+    """
+    return conform(bronze, TRIP, feed.renames, {"trip_type": feed.tag}, lenient=lenient)
 
 
-def clean_trips(bronze: DataFrame, feed: Feed) -> DataFrame:
+def clean_trips(bronze: DataFrame, feed: Feed, lenient: bool = False) -> DataFrame:
     """Conformed rows of ``feed`` that pass all its rules (repeats kept)."""
-    return conform_feed(bronze, feed).where(all_rules_pass(feed.rules()))
+    return conform_feed(bronze, feed, lenient).where(all_rules_pass(feed.rules()))
 
 
-def rejected_trips(bronze: DataFrame, feed: Feed) -> DataFrame:
+def rejected_trips(bronze: DataFrame, feed: Feed, lenient: bool = False) -> DataFrame:
     """Conformed rows of ``feed`` that fail a rule, with ``reason``: the first rule failed."""
     rules = feed.rules()
     return (
-        conform_feed(bronze, feed)
+        conform_feed(bronze, feed, lenient)
         .where(some_rule_fails(rules))
         .select(*TRIP_COLUMNS, first_failed_rule(rules).alias("reason"))
     )

@@ -211,3 +211,23 @@ def test_fact_equals_unified_rows(star):
         "vendor_id", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("d"), "pickup_location_id"
     )
     assert sorted(map(tuple, keyed.collect()), key=repr) == sorted(map(tuple, fact_keyed.collect()), key=repr)
+
+
+def test_lenient_casts_turn_misfits_into_nulls(spark):
+    from farebox.plans.taxi import YELLOW, YELLOW_RAW
+
+    # A made-up row whose pickup zone id does not fit an int.
+    values = {
+        "VendorID": 1,
+        "tpep_pickup_datetime": datetime(2025, 1, 1, 8),
+        "tpep_dropoff_datetime": datetime(2025, 1, 1, 9),
+        "PULocationID": 2**40,
+        "trip_distance": 1.0,
+        "fare_amount": 5.0,
+        "total_amount": 6.0,
+    }
+    raw = spark.createDataFrame([tuple(values.get(n) for n in YELLOW_RAW.fieldNames())], YELLOW_RAW)
+    bronze = silver.stamp_ingestion(raw, datetime(2025, 2, 1))
+    with pytest.raises(Exception):
+        silver.clean_trips(bronze, YELLOW).collect()
+    assert silver.clean_trips(bronze, YELLOW, lenient=True).first().pickup_location_id is None
