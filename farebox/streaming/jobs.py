@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import cents
-from farebox.operators import checked_broadcast
+from farebox.operators import lookup_join
 from farebox.plans.taxi import FACT_COLUMNS, TRIP
 from farebox.sources.tables import read_rebuilt, read_table_stream, rebuild_table, run_until_caught_up
 
@@ -94,19 +94,10 @@ def run_running_totals(spark: SparkSession, clean_tables: list[str], output: str
 
 
 def label_with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips with the borough and zone of their pickup and dropoff zone ids."""
-    side = checked_broadcast(zones.select("location_id", "borough", "zone"))
-    pickup = side.select(
-        F.col("location_id").alias("_pu"), F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone")
-    )
-    dropoff = side.select(
-        F.col("location_id").alias("_do"), F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone")
-    )
-    return (
-        trips.join(pickup, trips["pickup_location_id"] == pickup["_pu"], "left")
-        .join(dropoff, trips["dropoff_location_id"] == dropoff["_do"], "left")
-        .drop("_pu", "_do")
-    )
+    """Trips with the borough and zone of their pickup and dropoff zone ids (the zone
+    table is broadcast after its size check)."""
+    out = lookup_join(trips, zones, "pickup_location_id", "location_id", {"borough": "pickup_borough", "zone": "pickup_zone"})
+    return lookup_join(out, zones, "dropoff_location_id", "location_id", {"borough": "dropoff_borough", "zone": "dropoff_zone"})
 
 
 def run_trip_zone_labels(spark: SparkSession, unified: str, zones: str, output: str, checkpoint: str) -> None:
@@ -115,13 +106,7 @@ def run_trip_zone_labels(spark: SparkSession, unified: str, zones: str, output:
     ``batch_id``; a replayed batch overwrites only its own partition."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = label_with_zones(batch, read_rebuilt(spark, zones)).withColumn("batch_id", F.lit(batch_id))
-        (
-            labelled.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output)
-        )
+        _write_batch_rows(label_with_zones(batch, read_rebuilt(spark, zones)), batch_id, output)
 
     _run(read_table_stream(spark, unified, TRIP).select(*TRIP_LABEL_COLUMNS), checkpoint, "append", handle)
 
