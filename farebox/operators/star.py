@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from farebox.functions import date_key, date_parts, decode_labels, weekday_name
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimensions up to this many rows are broadcast to every task. Lookups select only the
+# key and a few short labels, so this stays well under the broadcast size limits.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
