@@ -1,4 +1,4 @@
-"""Reference results in DuckDB SQL, one file per query, used as tests of the Spark plans.
+"""Expected results in DuckDB SQL, one file per query, used as tests of the Spark plans.
 
 Each file is a final SELECT over the common table expressions of ``trip_views.sql``
 (the pipeline over one load, written independently in SQL). The tables are views under

@@ -1,4 +1,4 @@
--- average_speed_by_hour: reference result in DuckDB SQL over the trip views.
+-- average_speed_by_hour: expected result in DuckDB SQL over the trip views.
 SELECT hour, trip_type, count(*) AS trips,
        CAST(sum(CAST(round(trip_distance * 100) AS BIGINT)) / 100.0 AS DOUBLE) AS miles,
        sum(s) / 3600.0 AS hours,

@@ -1,4 +1,4 @@
--- cross_borough_share: reference result in DuckDB SQL over the trip views.
+-- cross_borough_share: expected result in DuckDB SQL over the trip views.
 SELECT pickup_borough, count(*) AS trips,
        count(*) FILTER (WHERE dropoff_borough <> pickup_borough) AS cross_trips,
        CAST(count(*) FILTER (WHERE dropoff_borough <> pickup_borough) AS DOUBLE) / count(*) AS share

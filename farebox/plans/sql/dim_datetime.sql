@@ -1,2 +1,2 @@
--- dim_datetime: reference result in DuckDB SQL over the trip views.
+-- dim_datetime: expected result in DuckDB SQL over the trip views.
 SELECT * FROM dim_datetime

@@ -1,4 +1,4 @@
--- dim_location_scd1: reference result in DuckDB SQL over the trip views.
+-- dim_location_scd1: expected result in DuckDB SQL over the trip views.
 SELECT location_id,
        last_value(borough IGNORE NULLS) OVER w AS borough,
        last_value(zone IGNORE NULLS) OVER w AS zone,

@@ -1,4 +1,4 @@
--- feed_quality_summary: reference result in DuckDB SQL over the trip views.
+-- feed_quality_summary: expected result in DuckDB SQL over the trip views.
 WITH landed AS (
   SELECT 'yellow' AS feed, count(*) AS landed,
          count(*) FILTER (WHERE fare_amount IS NULL OR fare_amount < 0) AS rejected_fare,

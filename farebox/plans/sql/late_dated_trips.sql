@@ -1,4 +1,4 @@
--- late_dated_trips: reference result in DuckDB SQL over the trip views.
+-- late_dated_trips: expected result in DuckDB SQL over the trip views.
 SELECT CAST(year(pickup_datetime) AS INT) AS year, count(*) AS trips,
        min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup
 FROM unified

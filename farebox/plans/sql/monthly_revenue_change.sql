@@ -1,4 +1,4 @@
--- monthly_revenue_change: reference result in DuckDB SQL over the trip views.
+-- monthly_revenue_change: expected result in DuckDB SQL over the trip views.
 SELECT year, month, revenue, prev_revenue, revenue - prev_revenue AS change,
        CASE WHEN prev_revenue <> 0 THEN (revenue - prev_revenue) / prev_revenue END AS pct_change
 FROM (SELECT year, month, revenue, lag(revenue) OVER (ORDER BY year, month) AS prev_revenue

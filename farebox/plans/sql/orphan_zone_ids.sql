@@ -1,4 +1,4 @@
--- orphan_zone_ids: reference result in DuckDB SQL over the trip views.
+-- orphan_zone_ids: expected result in DuckDB SQL over the trip views.
 SELECT location_id, sum(p) AS pickups, sum(d) AS dropoffs FROM (
   SELECT pickup_location_id AS location_id, 1 AS p, 0 AS d FROM fact
   UNION ALL SELECT dropoff_location_id, 0, 1 FROM fact)

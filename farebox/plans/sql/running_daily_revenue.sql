@@ -1,4 +1,4 @@
--- running_daily_revenue: reference result in DuckDB SQL over the trip views.
+-- running_daily_revenue: expected result in DuckDB SQL over the trip views.
 SELECT pickup_date, trips, revenue,
        sum(trips) OVER w AS cum_trips, CAST(sum(cents) OVER w / 100.0 AS DOUBLE) AS cum_revenue
 FROM (SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,

@@ -1,4 +1,4 @@
--- tip_rate_by_payment_type: reference result in DuckDB SQL over the trip views.
+-- tip_rate_by_payment_type: expected result in DuckDB SQL over the trip views.
 SELECT year, month, feed, payment_type, count(*) AS trips,
        CAST(sum(CAST(round(tip_amount * 100) AS BIGINT)) / 100.0 AS DOUBLE) AS tips,
        CAST(sum(CAST(round(fare_amount * 100) AS BIGINT)) / 100.0 AS DOUBLE) AS fares,

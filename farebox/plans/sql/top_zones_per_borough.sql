@@ -1,4 +1,4 @@
--- top_zones_per_borough: reference result in DuckDB SQL over the trip views.
+-- top_zones_per_borough: expected result in DuckDB SQL over the trip views.
 SELECT * FROM (
   SELECT pickup_borough, pickup_location_id, pickup_zone, count(*) AS trips,
          CAST(row_number() OVER (PARTITION BY pickup_borough ORDER BY count(*) DESC, pickup_location_id ASC NULLS LAST) AS INT) AS zone_rank

@@ -1,5 +1,5 @@
 -- The pipeline over one load of the landed tables, in DuckDB, as common table expressions
--- shared by the reference queries. Casts to int truncate toward zero, as in Spark.
+-- shared by the expected-result queries. Casts to int truncate toward zero, as in Spark.
 WITH
 yellow_clean AS (
   SELECT VendorID AS vendor_id,

@@ -1,4 +1,4 @@
--- trips_enriched: reference result in DuckDB SQL over the trip views.
+-- trips_enriched: expected result in DuckDB SQL over the trip views.
 SELECT f.*, v.vendor_name, r.rate_description, d.year, d.month, d.weekday,
        p.borough AS pickup_borough, p.zone AS pickup_zone, o.borough AS dropoff_borough, o.zone AS dropoff_zone
 FROM fact f

@@ -1,4 +1,4 @@
--- unmatched_codes: reference result in DuckDB SQL over the trip views.
+-- unmatched_codes: expected result in DuckDB SQL over the trip views.
 SELECT 'vendor' AS kind, f.vendor_id AS code, count(*) AS trips
 FROM fact f JOIN dim_vendor v USING (vendor_id) WHERE v.vendor_name = 'Unknown' GROUP BY ALL
 UNION ALL

@@ -1,4 +1,4 @@
--- user_status_scd1: reference result in DuckDB SQL over the trip views.
+-- user_status_scd1: expected result in DuckDB SQL over the trip views.
 WITH feed AS (
   SELECT user_id, CAST(ts AS TIMESTAMP) AS ts, event_id,
          CASE WHEN event_type <> 'error' THEN event_type END AS status,

@@ -1,4 +1,4 @@
--- zone_changes_per_file: reference result in DuckDB SQL over the trip views.
+-- zone_changes_per_file: expected result in DuckDB SQL over the trip views.
 SELECT l.file_name, l.file_time,
        count(*) FILTER (WHERE o.first_start = o.start) AS inserted,
        count(*) FILTER (WHERE o.first_start < o.start) AS changed,

@@ -1,4 +1,4 @@
--- zone_lookup_rejects: reference result in DuckDB SQL over the trip views.
+-- zone_lookup_rejects: expected result in DuckDB SQL over the trip views.
 SELECT LocationID, Borough, Zone, service_zone, file_name, 'bad_id' AS reason
 FROM zone_lines
 WHERE NOT coalesce(regexp_full_match(regexp_replace(LocationID, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+'), false)
