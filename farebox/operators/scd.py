@@ -181,6 +181,26 @@ def _walk_chunks(rows: DataFrame, keys: list[str], attrs: list[str], fill: bool,
     )
 
 
+def refresh_history_for_keys(
+    history: DataFrame,
+    log: DataFrame,
+    new_changes: DataFrame,
+    keys: Sequence[str],
+    build: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Bring a history up to date after ``new_changes`` joined the change ``log``.
+
+    Only keys present in the new changes can have new or re-ranked versions, so only
+    their log rows are walked again (``build`` is the history builder, for example a
+    ``scd_type2`` call); every other key keeps its versions. ``log`` must already hold
+    the new changes. The result equals ``build(log)``.
+    """
+    touched = new_changes.select(*keys).distinct()
+    rebuilt = build(log.join(touched, list(keys), "left_semi"))
+    kept = history.join(touched, list(keys), "left_anti")
+    return kept.unionByName(rebuilt.select(*history.columns))
+
+
 def current_versions(history: DataFrame, end_col: str = END) -> DataFrame:
     """The open version of every key: the rows whose end is NULL."""
     return history.where(F.col(end_col).isNull())

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import current_versions, scd_type1, scd_type2
+from farebox.operators import current_versions, refresh_history_for_keys, scd_type1, scd_type2
 from farebox.plans.users import USER_ATTRIBUTES, user_change_feed
 
 
@@ -66,3 +66,15 @@ def test_history_laws(hot_feed):
     current = current_versions(history).select("user_id", *USER_ATTRIBUTES)
     latest = scd_type1(hot_feed, ["user_id"], "ts", USER_ATTRIBUTES, ["event_id"])
     assert _rows(current) == _rows(latest)
+
+
+def test_refreshing_touched_keys_equals_a_full_rebuild(spark, sf001):
+    feed = user_change_feed(spark.read.parquet(os.path.join(sf001, "events.parquet")))
+    cut = F.lit("2024-01-04 00:00:00").cast("timestamp")
+    old, new = feed.where(F.col("ts") < cut), feed.where(F.col("ts") >= cut)
+
+    def build(changes):
+        return scd_type2(changes, ["user_id"], "ts", USER_ATTRIBUTES, ["event_id"])
+
+    updated = refresh_history_for_keys(build(old), feed, new, ["user_id"], build)
+    assert _rows(updated) == _rows(build(feed))
