@@ -35,10 +35,10 @@ def user_status_scd1(feed: DataFrame) -> DataFrame:
 def user_status_scd2(feed: DataFrame) -> DataFrame:
     """Versions of each user's (status, tier).
 
-    The walk over each user's events runs per calendar day of the sequence and is
-    stitched across days, so a user with a large share of all events is spread over
-    many tasks.
+    The walk over each user's events runs per hour of the sequence and is stitched
+    across hours, so a user with a large share of all events is spread over many tasks
+    (hourly chunks cost about the same as daily ones on the test tables).
     """
     return scd_type2(
-        feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event_id"], chunk_by=lambda ts: F.date_trunc("day", ts)
+        feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event_id"], chunk_by=lambda ts: F.date_trunc("hour", ts)
     )
