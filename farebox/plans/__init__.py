@@ -1,0 +1,2 @@
+"""The taxi pipeline: configuration, silver and gold steps, queries, models and the
+incremental refresh."""
