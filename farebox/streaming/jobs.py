@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 from farebox.functions import cents
 from farebox.operators import lookup_join
 from farebox.plans.taxi import FACT_COLUMNS, TRIP
+from farebox.session import ROCKSDB_PROVIDER
 from farebox.sources.tables import read_rebuilt, read_table_stream, rebuild_table, run_until_caught_up
 
 
+def _state_in_rocksdb(spark: SparkSession) -> None:
+    """Keep aggregation state in RocksDB (on local disk, checkpointed incrementally)
+    rather than on the JVM heap. A query restarted from an existing checkpoint keeps the
+    state store it was started with."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _run(stream: DataFrame, checkpoint: str, mode: str, handle) -> None:
     query = (
         stream.writeStream.outputMode(mode)
@@ -63,6 +72,7 @@ def run_hourly_pickups(spark: SparkSession, unified: str, output: str, checkpoin
     total per window and zone. A month of new trips thus writes about a month of
     windows, not the whole history.
     """
+    _state_in_rocksdb(spark)
     _run(
         hourly_pickups(read_table_stream(spark, unified, TRIP)),
         checkpoint,
@@ -89,6 +99,7 @@ def running_totals(cleans: list[DataFrame]) -> DataFrame:
 
 def run_running_totals(spark: SparkSession, clean_tables: list[str], output: str, checkpoint: str) -> None:
     """Keep ``output`` equal to the running totals over every clean row read so far."""
+    _state_in_rocksdb(spark)
     cleans = [read_table_stream(spark, path, TRIP) for path in clean_tables]
     _run(running_totals(cleans), checkpoint, "complete", lambda df, _: rebuild_table(df, output))
 
