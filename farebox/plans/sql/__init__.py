@@ -22,12 +22,15 @@ def names() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
-    """The complete reference SQL of a query: the shared views and its final SELECT."""
-    body = "\n".join(line for line in _text(name).splitlines() if not line.startswith("--"))
+def with_views(body: str) -> str:
+    """``body`` (a SELECT, or a WITH list and a SELECT) preceded by the shared views."""
     views = "\n".join(line for line in _text("trip_views").splitlines() if not line.startswith("--"))
     if body.lstrip().upper().startswith("WITH "):
         # The query has views of its own: join both WITH lists.
-        body = body.lstrip()[5:]
-        return f"{views},\n{body}"
+        return f"{views},\n{body.lstrip()[5:]}"
     return f"{views}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """The complete reference SQL of a query: the shared views and its final SELECT."""
+    return with_views("\n".join(line for line in _text(name).splitlines() if not line.startswith("--")))
