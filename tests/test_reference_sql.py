@@ -32,6 +32,9 @@ def test_matches_reference_on_odd_rows(spark, data_dir, name):
 
 # Queries whose rows carry the load time: compared on every other column.
 WITHOUT_LOAD_TIME = {
+    "land_yellow_trips": "SELECT * FROM yellow_tripdata",
+    "land_green_trips": "SELECT * FROM green_tripdata",
+    "land_fhv_trips": "SELECT * FROM fhv_tripdata",
     "clean_yellow_trips": "SELECT * FROM yellow_clean",
     "clean_green_trips": "SELECT * FROM green_clean",
     "clean_fhv_trips": "SELECT * FROM fhv_clean",
