@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import analytics, estimates, gold, models, users
-from farebox.plans.refresh import Landing, Warehouse, read_fact, refresh
+from farebox.plans.refresh import Landing, Warehouse, clean, land, read_fact, refresh
 from farebox.plans.replay import FHV, GREEN, YELLOW, Replay, landing_glob, table_path
 from farebox.plans.silver import feed_quality, union_feeds
 from farebox.plans.taxi import Feed
@@ -353,7 +353,12 @@ def streaming_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_running_totals(spark: SparkSession, folder: str) -> DataFrame:
-    wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
+    """Land and clean the folder's trips (the stages the totals read), then run the
+    running-totals stream over the clean tables."""
+    use_wall_clock(spark)
+    wh = Warehouse(new_run_dir(spark, "warehouse"))
+    land(spark, _landing(folder), wh)
+    clean(spark, wh)
     out = wh.gold("running_totals")
     run_running_totals(spark, [wh.clean(f) for f in (YELLOW, GREEN, FHV)], out, wh.checkpoint("running_totals"))
     return read_rebuilt(spark, out)
