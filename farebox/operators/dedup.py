@@ -45,19 +45,25 @@ def keep_first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with 0 vanish) and drop the count.
 
-    A count is first split into pieces of at most ``chunk`` copies, the pieces are
-    hashed over tasks by row and piece number, and only then are copies generated, so
-    no task or array ever holds more than ``chunk`` copies of one row at once.
+    Rows with at most ``chunk`` copies are expanded where they are. A larger count is
+    first split into pieces of at most ``chunk`` copies, the pieces are hashed over tasks
+    by row and piece number, and only then are copies generated, so no task or array
+    ever holds more than ``chunk`` copies of one row at once.
     """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
+
+    def repeat(frame: DataFrame, copies) -> DataFrame:
+        return frame.select(*cols, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy")).drop("_copy")
+
+    small = repeat(df.where((n > 0) & (n <= chunk)), n)
     last_piece = F.floor((n - 1) / F.lit(chunk)).cast("long")
-    pieces = df.where(n > 0).select(
+    pieces = df.where(n > chunk).select(
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("long"), last_piece)).alias("_piece")
     )
     spread = pieces.repartition(*[F.col(c) for c in cols], F.col("_piece"))
-    copies = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_piece") * F.lit(chunk)).cast("int")
-    return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
+    large = repeat(spread, F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_piece") * F.lit(chunk)))
+    return small.unionByName(large)
 
 
 def discarded_by_key(df: DataFrame, survivors: DataFrame, keys: Sequence[str]) -> DataFrame:
