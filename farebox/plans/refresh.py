@@ -189,14 +189,32 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     copies to the duplicates side table, and new vendor codes, rate codes and dates to
     the dimensions.
     """
-    # Kept for the two passes below (the month list, then the write); a lost block is
-    # recomputed from the batch's source files.
+    # Kept for the passes below (the month list, the unified write, the duplicates); a
+    # lost block is recomputed from the batch's source files.
     new = silver.unify_trips([batch]).withColumn("pickup_month", pickup_month()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not _merge_survivors(spark, wh, batch, new, batch_id):
+            return
+    finally:
+        new.unpersist()
+    merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
+    fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    _write_batch(fact.withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"])
+    for name, build, key in TRIP_DIMENSIONS:
+        path = wh.gold(name)
+        rows = build(merged)
+        held = read_table(spark, path, rows.schema).select(key)
+        append_table(rows.join(held, key, "left_anti").coalesce(1), path)
+
+
+def _merge_survivors(spark: SparkSession, wh: Warehouse, batch: DataFrame, new: DataFrame, batch_id: int) -> bool:
+    """Write the batch's new trips (``new``: one per key, with ``pickup_month``) that no
+    earlier batch holds to the unified table, and the discarded copies to the
+    duplicates side table. False when the batch holds no trip."""
     # Bounded: at most one value per calendar month present in the batch.
     months = [r.pickup_month for r in new.select("pickup_month").distinct().collect()]
     if not months:
-        new.unpersist()
-        return
+        return False
     history = read_table(spark, wh.unified, UNIFIED_SCHEMA).where(
         F.col("pickup_month").isin(months) & (F.col("batch_id") < batch_id)
     )
@@ -210,15 +228,7 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     within = silver.duplicate_trips([batch], new.select(*TRIP_COLUMNS))
     across = new.join(seen, match, "left_semi").select(*TRIP_COLUMNS)
     _write_batch(within.unionByName(across).withColumn("batch_id", batch_tag), wh.duplicates, ["batch_id"])
-    new.unpersist()
-    merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
-    fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _write_batch(fact.withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"])
-    for name, build, key in TRIP_DIMENSIONS:
-        path = wh.gold(name)
-        rows = build(merged)
-        held = read_table(spark, path, rows.schema).select(key)
-        append_table(rows.join(held, key, "left_anti").coalesce(1), path)
+    return True
 
 
 # Files of each clean feed per merge micro-batch: bounds the rows a batch deduplicates

@@ -179,6 +179,8 @@ def test_replayed_merge_batch_does_not_double(spark, scratch_dir):
     assert read_unified(spark, wh).count() == read_fact(spark, wh).count() == 7
     merge_batch(spark, wh, batch, 1)  # every key was merged before: nothing is added
     assert read_unified(spark, wh).count() == 7
+    merge_batch(spark, wh, batch.limit(0), 2)  # an empty batch writes nothing
+    assert read_unified(spark, wh).count() == 7
     assert spark.read.parquet(wh.gold("dim_vendor")).count() == 5
 
 
