@@ -207,6 +207,16 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
         append_table(rows.join(held, key, "left_anti").coalesce(1), path)
 
 
+def merged_keys(spark: SparkSession, wh: Warehouse, months: list[int], before_batch: int) -> DataFrame:
+    """Trip keys merged by batches before ``before_batch`` in the given pickup months,
+    as ``_seen_<key>`` columns. Both conditions are on partition columns, so only those
+    months' folders are listed and only the key columns are read."""
+    history = read_table(spark, wh.unified, UNIFIED_SCHEMA).where(
+        F.col("pickup_month").isin(months) & (F.col("batch_id") < before_batch)
+    )
+    return history.select(*[F.col(k).alias(f"_seen_{k}") for k in TRIP_KEY])
+
+
 def _merge_survivors(spark: SparkSession, wh: Warehouse, batch: DataFrame, new: DataFrame, batch_id: int) -> bool:
     """Write the batch's new trips (``new``: one per key, with ``pickup_month``) that no
     earlier batch holds to the unified table, and the discarded copies to the
@@ -215,10 +225,7 @@ def _merge_survivors(spark: SparkSession, wh: Warehouse, batch: DataFrame, new:
     months = [r.pickup_month for r in new.select("pickup_month").distinct().collect()]
     if not months:
         return False
-    history = read_table(spark, wh.unified, UNIFIED_SCHEMA).where(
-        F.col("pickup_month").isin(months) & (F.col("batch_id") < batch_id)
-    )
-    seen = history.select(*[F.col(k).alias(f"_seen_{k}") for k in TRIP_KEY])
+    seen = merged_keys(spark, wh, months, batch_id)
     match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in TRIP_KEY])
     batch_tag = F.lit(batch_id).cast("long")
     kept = new.join(seen, match, "left_anti").withColumn("batch_id", batch_tag)

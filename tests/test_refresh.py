@@ -196,3 +196,19 @@ def test_small_merge_batches_give_the_same_tables(spark, scratch_dir, landed):
     assert sorted(spark.read.parquet(one_by_one.fact).selectExpr(keys.split(", ")).collect(), key=repr) == sorted(
         spark.read.parquet(together.fact).selectExpr(keys.split(", ")).collect(), key=repr
     )
+
+
+def test_merge_reads_only_the_touched_months(spark, scratch_dir, capsys):
+    from farebox.plans import silver
+    from farebox.plans.refresh import merge_batch, merged_keys
+    from tests.golden import bronze_trips
+
+    wh = Warehouse(f"{scratch_dir}/warehouse")
+    merge_batch(spark, wh, silver.union_feeds([silver.clean_trips(bronze_trips(spark, f.tag), f) for f in FEEDS]), 0)
+    seen = merged_keys(spark, wh, [202501], 1)
+    assert seen.count() == 5
+    seen.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan and "202501" in plan
+    scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    assert "fare_amount" not in scan and "pickup_datetime" in scan
