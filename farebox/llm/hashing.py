@@ -15,10 +15,12 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 
-_BLANK = np.zeros(256, bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+BLANK = np.zeros(256, bool)
+BLANK[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+# Parts words at everything but letters and digits; bytes of non-ASCII letters count as letters.
+NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -33,7 +35,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER]
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))[LOWER]
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _BASE_INVERSE)}
 
 
@@ -52,11 +54,11 @@ class Words:
     ``first[t]`` to ``first[t + 1]`` are the positions of text t's words.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = BLANK):
         self.data, self.offsets = data, offsets
         n = len(data)
         solid = np.zeros(n + 2, bool)
-        solid[1:-1] = ~_BLANK[data]
+        solid[1:-1] = ~blank[data]
         begins = np.zeros(n + 1, bool)
         begins[offsets] = True
         starts = solid[1:] & (~solid[:-1] | begins)
@@ -73,6 +75,17 @@ class Words:
         """The text number of each word."""
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.first))
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Sums of one value per word (a column each) over every text."""
+        sums = np.zeros((len(values) + 1, *values.shape[1:]))
+        np.cumsum(values, axis=0, out=sums[1:])
+        return sums[self.first[1:]] - sums[self.first[:-1]]
+
+    def byte_totals(self, flags: np.ndarray) -> np.ndarray:
+        """How many bytes of every text are flagged."""
+        sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
+        return sums[self.offsets[1:]] - sums[self.offsets[:-1]]
+
     def _sums(self) -> np.ndarray:
         if not hasattr(self, "_running"):
             self._running = np.zeros(len(self.data) + 1, np.uint64)
@@ -85,10 +98,10 @@ class Words:
         return mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(sums))[starts])
 
 
-def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
+def text_chunks(column: pa.Array, blank: np.ndarray = BLANK, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
     """(first row, end row, words) over an Arrow text column; null texts count as empty.
 
-    Chunks hold about ``chunk_bytes``, and one whole text at least.
+    ``blank`` says which bytes part words. Chunks hold about ``chunk_bytes``, and one whole text at least.
     """
     column = column.cast(pa.large_string()).fill_null("")
     if isinstance(column, pa.ChunkedArray):
@@ -99,7 +112,7 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk_bytes, "right")) - 1)
         end = min(end, len(column))
-        yield row, end, Words(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        yield row, end, Words(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], blank)
         row = end
 
 
