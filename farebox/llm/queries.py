@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.decontaminate import find_leaks
 from farebox.llm.language import identify_language, train_language
+from farebox.llm.licenses import find_licenses
+from farebox.llm.line_dedup import remove_boilerplate
+from farebox.llm.packing import pack
 from farebox.llm.quality import score_quality, train_quality
 from farebox.llm.sketch_dedup import near_duplicates
 from farebox.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from farebox.llm.vector_dedup import vector_links
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,3 +58,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = train_language(docs.where(~in_fold(4, 2)).select("doc_id", "text", F.col("lang").alias("label")))
     return identify_language(docs, model).select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vector_links(read(spark, folder, "embeddings"), cosine=0.9)
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that five or more sources share."""
+    return remove_boilerplate(read(spark, folder, "documents"), min_sites=5)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    return find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices that documents hold."""
+    return find_licenses(read(spark, folder, "documents"))
+
+
+def vocabulary_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in windows of 1024 tokens, with a checksum of each piece's ids."""
+    pieces = pack(read(spark, folder, "documents"), vocabulary_file(), window=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -182,3 +182,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         return texts.select("doc_id", F.lit(1.0 if model.lexicon.toxic_texts else 0.0).alias("score"))
     scored = model.calibration.transform(_raw(model.trees, _features(texts, model.lexicon, False)))
     return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores ``limit`` or more, columns as they were."""
+    rows = docs.select(F.struct("*").alias("doc_id"), F.col(text_col).alias("text"))
+    return score_toxicity(rows, model).where(F.col("score") < limit).select(*[F.col("doc_id")[c].alias(c) for c in docs.columns])
