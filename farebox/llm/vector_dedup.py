@@ -1,12 +1,17 @@
 """Near-duplicate vectors by product quantisation.
 
 Vectors of length one are dealt into inverted lists around coarse centres, and the rest
-(vector minus centre) is coded as one of 256 values in each of eight subspaces. A vector
-searches every list that can hold one within the wanted cosine: half planes between centres
-and each list's radius rule out the others. There, a table of its distances to the subspace
-values gives its distance to every coded vector; as the coding error of each is stored, no
-neighbour is lost, and exact cosines decide. Lists and searches are cut into blocks, so no
-task holds more than ``BLOCK`` of each.
+(vector minus centre) is coded as one of 256 values in each of eight subspaces. There are as
+many lists as keep about ``LIST`` vectors in each, so the work grows with the vectors.
+
+A neighbour is a step of known length away. A vector searches the lists whose border such a
+step can cross: in a random direction it moves towards a given centre by its length over the
+square root of the dimensions, and ``STEPS`` times that is allowed for. Neighbours right at
+the limit are so missed with a probability below 0.01 per list, nearer ones hardly ever.
+
+In a list, a table of distances to the subspace values gives the distance to every coded
+vector; as the coding error of each is stored, no neighbour is lost there, and exact cosines
+decide. Lists and searches are cut into blocks, so no task holds more than ``BLOCK`` of each.
 
 Equal vectors are searched for once. Centres and codes are fitted to ``FIT_ROWS`` vectors;
 all vectors are indexed and searched.
@@ -30,6 +35,8 @@ from farebox.llm.training import labelled_sample
 FIT_ROWS = 20_000
 BLOCK = 1024
 PARTS = 8
+LIST = 200
+STEPS = 2.4
 
 
 @dataclass(frozen=True)
@@ -67,7 +74,7 @@ def _k_means(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 
 
 def fit_quantizer(rows: np.ndarray, lists: int) -> Quantizer:
-    centres = _k_means(rows, max(1, min(lists, len(rows) // 8)))
+    centres = _k_means(rows, max(1, min(lists, len(rows) // 5)))
     rest = rows - centres[_nearest(rows, centres)]
     edges = np.linspace(0, rows.shape[1], min(PARTS, rows.shape[1]) + 1).astype(int)
     bounds = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
@@ -99,7 +106,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     links = None
     if total:
         sample = _matrix(labelled_sample(classes, FIT_ROWS, "leader").select("vector").toArrow()["vector"])
-        quantizer = fit_quantizer(sample, int(np.clip(np.sqrt(total) / 2, 1, 1024)))
+        quantizer = fit_quantizer(sample, int(np.clip(total // LIST, 1, FIT_ROWS // 5)))
         found = store(_search(classes, quantizer, cosine), "vector-links")
         links = found.groupBy("a").agg(F.sum("n").alias("n")).where("n > 0")
         groups = connected_components(found.select("a", "b"))
@@ -135,6 +142,7 @@ def _search(classes: DataFrame, quantizer: Quantizer, cosine: float) -> DataFram
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = shared.value.centres
+        border = STEPS * reach / np.sqrt(centres.shape[1])
         between = np.sqrt(_squares(centres, centres)) + 1e-12
         for batch in batches:
             for start in range(0, len(batch), 1024):
@@ -142,7 +150,7 @@ def _search(classes: DataFrame, quantizer: Quantizer, cosine: float) -> DataFram
                 squares = _squares(_matrix(part["vector"]), centres)
                 own = squares.argmin(1)
                 beyond = (squares - squares.min(1)[:, None]) / (2 * between[own])
-                row, probed = np.nonzero((beyond <= reach + 1e-9) & (np.sqrt(squares) - radius <= reach + 1e-9))
+                row, probed = np.nonzero((beyond <= min(border, reach) + 1e-9) & (np.sqrt(squares) - radius <= reach + 1e-9))
                 yield pa.RecordBatch.from_pydict({"leader": part["leader"].take(pa.array(row)), "vector": part["vector"].take(pa.array(row)), "list": probed})
 
     probes = indexed.select("leader", "vector").mapInArrow(probe, f"leader {kind}, vector array<double>, list long")
