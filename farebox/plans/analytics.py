@@ -393,16 +393,19 @@ def passenger_count_distribution(fact: DataFrame) -> DataFrame:
 
 
 def trip_duration_by_feed(cleans: Sequence[DataFrame]) -> DataFrame:
-    """Trips and mean, shortest and longest duration in minutes per feed."""
+    """Trips and mean, shortest and longest duration in minutes per feed.
+
+    Microseconds are summed as decimals: a long would overflow near ten billion trips.
+    """
     micros = F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")
     return (
         union_feeds(cleans)
         .groupBy("trip_type")
-        .agg(_count().alias("trips"), F.sum(micros).alias("_sum"), F.min(micros).alias("_min"), F.max(micros).alias("_max"))
+        .agg(_count().alias("trips"), F.sum(micros.cast("decimal(20,0)")).alias("_sum"), F.min(micros).alias("_min"), F.max(micros).alias("_max"))
         .select(
             "trip_type",
             "trips",
-            (F.col("_sum") / F.col("trips") / F.lit(60_000_000.0)).alias("avg_minutes"),
+            (F.col("_sum").cast("double") / F.col("trips") / F.lit(60_000_000.0)).alias("avg_minutes"),
             (F.col("_min") / F.lit(60_000_000.0)).alias("min_minutes"),
             (F.col("_max") / F.lit(60_000_000.0)).alias("max_minutes"),
         )
@@ -441,8 +444,9 @@ def fhv_base_activity(fhv_raw: DataFrame) -> DataFrame:
 
 
 def tip_rate_by_payment_type(bronzes: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Per pickup month, metered feed and payment type: trips with a positive fare,
-    their tips and fares (exact sums) and tips as a share of fares.
+    """Per pickup month, metered feed and payment type: all landed trips, their
+    tips and fares (exact sums; refunds count as negative fares) and tips as a share of
+    fares, NULL where the fares add up to nothing.
 
     Tips and payment types stay in the bronze tables (the common trip schema drops
     them), so this reads the landed metered feeds directly; each pickup time column is
@@ -452,7 +456,7 @@ def tip_rate_by_payment_type(bronzes: Sequence[tuple[str, DataFrame]]) -> DataFr
     for tag, frame in bronzes:
         pickup = "tpep_pickup_datetime" if tag == "yellow" else "lpep_pickup_datetime"
         per_feed.append(
-            frame.where(F.col("fare_amount") > 0).select(
+            frame.select(
                 F.lit(tag).alias("feed"),
                 F.year(pickup).cast("int").alias("year"),
                 F.month(pickup).cast("int").alias("month"),
@@ -473,19 +477,17 @@ def tip_rate_by_payment_type(bronzes: Sequence[tuple[str, DataFrame]]) -> DataFr
             "trips",
             _dollars("_tips").alias("tips"),
             _dollars("_fares").alias("fares"),
-            (F.col("_tips") / F.col("_fares")).cast("double").alias("tip_rate"),
+            (F.col("_tips") / F.nullif("_fares", F.lit(0))).cast("double").alias("tip_rate"),
         )
     )
 
 
-def average_speed_by_hour(unified: DataFrame, max_distance: float = 100.0) -> DataFrame:
-    """Per wall-clock pickup hour and feed: metered trips with a positive duration and a
-    distance in ``(0, max_distance]``, their total miles and hours, and the average speed
-    in miles per hour (total miles over total hours, so long trips weigh more)."""
+def average_speed_by_hour(unified: DataFrame) -> DataFrame:
+    """Per wall-clock pickup hour and feed: metered trips with a positive duration and
+    distance, their total miles and hours, and the average speed in miles per hour (total
+    miles over total hours, so long trips weigh more)."""
     seconds = F.unix_seconds("dropoff_datetime") - F.unix_seconds("pickup_datetime")
-    trips = unified.where(
-        (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_distance) & (seconds > 0)
-    ).select(F.hour("pickup_datetime").cast("int").alias("hour"), "trip_type", "trip_distance", seconds.alias("_s"))
+    trips = unified.where((F.col("trip_distance") > 0) & (seconds > 0)).select(F.hour("pickup_datetime").cast("int").alias("hour"), "trip_type", "trip_distance", seconds.alias("_s"))
     return (
         trips.groupBy("hour", "trip_type")
         .agg(_count().alias("trips"), F.sum(cents("trip_distance")).alias("_dh"), F.sum("_s").alias("_seconds"))

@@ -40,7 +40,7 @@ def trip_duration_model(unified: DataFrame, holdout_share: float = 0.2, min_supp
     The trips picked up last (the latest ``holdout_share`` of pickup times) are held
     out; the rest train. The model predicts the median duration of the most specific
     group (zone pair, hour, weekday; then coarser) with at least ``min_support``
-    training trips. Medians resist the multi-day and zero-length trips in the feeds.
+    training trips, or that of all training trips. Medians resist the multi-day and zero-length trips in the feeds.
     Returns one row per held-out trip: its features, ``actual_minutes``,
     ``predicted_minutes`` and the backoff ``level`` used (0 = most specific).
     """
@@ -60,7 +60,7 @@ def trip_duration_model(unified: DataFrame, holdout_share: float = 0.2, min_supp
         else:
             # The global level is one value: collected and attached as a literal.
             overall = stats.first()
-            value = overall[f"_p{level}"] if overall is not None and overall["_n"] >= min_support else None
+            value = overall[f"_p{level}"] if overall is not None else None
             scored = scored.withColumn(f"_p{level}", F.lit(value).cast("double"))
     predictions = [F.col(f"_p{i}") for i in range(len(DURATION_LEVELS))]
     level = F.coalesce(*[F.when(p.isNotNull(), F.lit(i)) for i, p in enumerate(predictions)])
@@ -76,33 +76,34 @@ def trip_duration_model(unified: DataFrame, holdout_share: float = 0.2, min_supp
     )
 
 
-def demand_forecast_by_zone(
-    unified: DataFrame, weeks: int = 4, period_end: str = "2026-01-01 00:00:00"
-) -> DataFrame:
+def demand_forecast_by_zone(unified: DataFrame, least_day: float = 0.05) -> DataFrame:
     """Hourly pickups per zone for the week after the history ends.
 
-    The history ends at the last pickup before ``period_end`` (later, future-dated rows
-    are ignored). Each of the 168 hours of the next week is forecast as the mean count
-    of the same hour of the week over the last ``weeks`` weeks, zero hours included.
-    Returns ``pickup_location_id``, ``forecast_hour`` and ``forecast_trips`` for every
-    zone with pickups in those weeks.
+    The history runs from the first to the last regular day: one with at least
+    ``least_day`` of the pickups of the day on which the median trip falls. That sets aside
+    the few pickups dated years before or after all others. Each of the 168 hours of the
+    next week is forecast as the mean count of that hour of the week over the whole history,
+    hours without pickups included. Returns ``pickup_location_id``, ``forecast_hour`` and
+    ``forecast_trips`` for every zone with pickups in the history.
     """
     t = F.col("pickup_datetime")
-    in_period = unified.where(t.isNotNull() & (t < F.lit(period_end).cast("timestamp")) & F.col("pickup_location_id").isNotNull())
-    # One scalar, collected as microseconds so no time zone applies on the way.
-    last = in_period.agg(F.unix_micros(F.max(t)).alias("m")).first()["m"]
-    if last is None:
+    known = unified.where(t.isNotNull() & F.col("pickup_location_id").isNotNull())
+    days = known.groupBy(F.to_date(t).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    usual = days.agg(F.percentile("n", 0.5, F.col("n")).alias("usual"))
+    span = days.join(F.broadcast(usual), F.col("n") >= least_day * F.col("usual")).agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    if span["last"] is None:
         return unified.sparkSession.createDataFrame([], "pickup_location_id int, forecast_hour timestamp, forecast_trips double")
-    origin = F.date_trunc("hour", F.timestamp_micros(F.lit(last))) + F.expr("INTERVAL 1 HOUR")
-    start = origin - F.expr(f"INTERVAL {7 * weeks} DAYS")
-    window = in_period.where((t >= start) & (t < origin))
-    # Hours since the window start; the slot within the week is that modulo 168.
-    slot = (F.floor((F.unix_seconds(t) - F.unix_seconds(start)) / 3600) % 168).cast("int")
-    counts = window.groupBy("pickup_location_id", slot.alias("slot")).agg(F.count(F.lit(1)).alias("_n"))
-    zones = window.select("pickup_location_id").distinct()
+    origin = F.date_add(F.lit(span["last"]), 1).cast("timestamp")
+    weeks = ((span["last"] - span["first"]).days + 1) / 7
+    history = known.where((t >= F.lit(span["first"]).cast("timestamp")) & (t < origin))
+    # Hours from the end of the history back, as a slot of the week after it.
+    slot = F.pmod(F.floor((F.unix_seconds(t) - F.unix_seconds(origin)) / 3600), F.lit(168)).cast("int")
+    counts = history.groupBy("pickup_location_id", slot.alias("slot")).agg(F.count(F.lit(1)).alias("_n"))
+    zones = counts.select("pickup_location_id").distinct()
     grid = zones.select("pickup_location_id", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("slot"))
     return grid.join(counts, ["pickup_location_id", "slot"], "left").select(
         "pickup_location_id",
         (origin + F.make_interval(hours=F.col("slot"))).alias("forecast_hour"),
-        (F.coalesce(F.col("_n"), F.lit(0)) / F.lit(float(weeks))).alias("forecast_trips"),
+        # A history shorter than a week has seen each of its hours once.
+        (F.coalesce(F.col("_n"), F.lit(0)) / F.lit(max(1.0, weeks))).alias("forecast_trips"),
     )

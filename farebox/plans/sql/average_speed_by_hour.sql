@@ -6,5 +6,5 @@ SELECT hour, trip_type, count(*) AS trips,
 FROM (SELECT CAST(hour(pickup_datetime) AS INT) AS hour, trip_type, trip_distance,
              epoch(dropoff_datetime) - epoch(pickup_datetime) AS s
       FROM unified)
-WHERE trip_distance > 0 AND trip_distance <= 100 AND s > 0
+WHERE trip_distance > 0 AND s > 0
 GROUP BY hour, trip_type

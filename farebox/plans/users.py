@@ -14,8 +14,8 @@ def user_change_feed(events: DataFrame) -> DataFrame:
     """Events as changes keyed by ``user_id`` in (``ts``, ``event_id``) order:
     ``status`` is the event type (NULL for 'error'), ``tier`` is ``floor(value / 100)``.
 
-    An event without a user or a time names no change that could be placed, and is left
-    out.
+    An event without a user or a time names no change that could be placed; those are in
+    ``unplaced_events``.
     """
     return events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id",
@@ -26,6 +26,12 @@ def user_change_feed(events: DataFrame) -> DataFrame:
     )
 
 
+def unplaced_events(events: DataFrame) -> DataFrame:
+    """Events that name no user or no time, with what is missing."""
+    missing = F.concat_ws(", ", F.when(F.col("user_id").isNull(), "user_id"), F.when(F.col("ts").isNull(), "ts"))
+    return events.where(F.col("user_id").isNull() | F.col("ts").isNull()).select("event_id", "user_id", F.col("ts").cast("timestamp").alias("ts"), "event_type", "value", missing.alias("missing"))
+
+
 def user_status_scd1(feed: DataFrame) -> DataFrame:
     """Latest known status and tier per user, ignoring NULL updates, with the last ts."""
     out = scd_type1(feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event_id"], last_sequence_as="last_ts")

@@ -147,6 +147,11 @@ def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return gold.trips_enriched(r.fact, r.dim_vendor, r.dim_ratecode, r.dim_datetime, r.zones)
 
 
+def unplaced_user_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events left out of the user status tables: those without a user or a time."""
+    return users.unplaced_events(_replay(spark, folder).raw("events"))
+
+
 def user_status_scd1(spark: SparkSession, folder: str) -> DataFrame:
     """Latest known status and tier per user from the event change feed."""
     return users.user_status_scd1(users.user_change_feed(_replay(spark, folder).raw("events")))

@@ -68,12 +68,17 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_fi
     return reader.parquet(path)
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is no table yet: no folder, or one without files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A table's current contents; an empty DataFrame of ``schema`` if it does not exist."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not _is_missing(error):
             raise
         return spark.createDataFrame([], schema)
 
@@ -82,7 +87,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table exists at ``path``."""
     try:
         spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return False
     return True
 

@@ -109,15 +109,21 @@ def test_duration_model_beats_the_global_median_on_held_out_trips(spark, sf001):
     assert model_error < baseline_error
 
 
-def test_forecast_is_the_mean_of_the_same_hour_in_recent_weeks(spark, sf001, replay):
+def test_forecast_is_the_mean_of_the_same_hour_over_the_whole_history(spark, sf001, replay):
     forecast = queries.demand_forecast_by_zone(spark, sf001).toPandas()
     assert (forecast.groupby("pickup_location_id").size() == 168).all()
     origin = forecast.forecast_hour.min()
     trips = replay.unified.where("pickup_location_id IS NOT NULL").select("pickup_location_id", "pickup_datetime").toPandas()
-    recent = trips[(trips.pickup_datetime >= origin - np.timedelta64(28, "D")) & (trips.pickup_datetime < origin)]
-    zone = int(recent.pickup_location_id.mode()[0])
-    hours = ((recent.pickup_datetime - (origin - np.timedelta64(28, "D"))) / np.timedelta64(1, "h")).astype(int) % 168
-    expected = recent[recent.pickup_location_id == zone].groupby(hours).size() / 4.0
+    day = trips.pickup_datetime.dt.normalize()
+    per_day = day.value_counts()
+    usual = np.median(day.map(per_day))
+    regular = per_day.index[per_day >= 0.05 * usual]
+    assert origin == regular.max() + np.timedelta64(1, "D")
+    weeks = (origin - regular.min()) / np.timedelta64(7, "D")
+    history = trips[(trips.pickup_datetime >= regular.min()) & (trips.pickup_datetime < origin)]
+    zone = int(history.pickup_location_id.mode()[0])
+    hours = np.floor((history.pickup_datetime - origin) / np.timedelta64(1, "h")).astype(int) % 168
+    expected = history[history.pickup_location_id == zone].groupby(hours).size() / weeks
     mine = forecast[forecast.pickup_location_id == zone].set_index("forecast_hour").forecast_trips
     for slot, value in expected.items():
         assert mine[origin + np.timedelta64(int(slot), "h")] == pytest.approx(value)
