@@ -16,6 +16,12 @@ def date_key(ts: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def date_of_key(key: Column | str) -> Column:
+    """The calendar date of an integer yyyymmdd; NULL stays NULL."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+
+
 def date_parts(ts: Column | str) -> dict[str, Column]:
     """Day, month and year of the calendar date of ``ts``, as int columns by name."""
     d = F.to_date(ts)

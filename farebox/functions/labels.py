@@ -21,3 +21,9 @@ def decode_labels(code: Column | str, labels: Mapping[int, str], default: str =
     if expr is None:
         return F.lit(default)
     return expr.otherwise(F.lit(default))
+
+
+def code_label(code: str, labels: Mapping[int, str], default: str = "Unknown") -> Column:
+    """A row's own label for its code, as a lookup in the code's dimension would give it:
+    NULL for a NULL code."""
+    return F.when(F.col(code).isNotNull(), decode_labels(code, labels, default))

@@ -4,7 +4,7 @@ Both operators are built to survive heavy keys: a key (or an exact copy of a row
 hold a large share of all rows.
 
 - ``keep_first_by_key`` is one grouped aggregation whose buffer is the smallest
-  ``(order..., row)`` struct seen. Spark aggregates partially before the shuffle, so a
+  struct of its other columns seen. Spark aggregates partially before the shuffle, so a
   hot key leaves each map task as a single row.
 - ``discarded_by_key`` pairs each row with its key's survivor in an equi-join (AQE
   splits a skewed key's partition), passes rows that differ from the survivor straight
@@ -17,29 +17,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def keep_first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One whole row per distinct key (NULL equals NULL): the first by the columns in
+    ``order``, ascending with NULLs first; remaining ties are broken by the other columns,
+    so the result is deterministic. Columns keep their order and types.
 
-
-def keep_first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
-    """One whole row per distinct key (NULL equals NULL): the first by ``order``,
-    ascending with NULLs last; remaining ties are broken by the other columns, so the
-    result is deterministic. Columns keep their order and types.
+    Every column is shuffled once: the ordering columns are also the row's values.
     """
-    payload = [c for c in df.columns if c not in keys]
-    ordering = []
-    for i, c in enumerate(order):
-        c = _as_col(c)
-        ordering += [c.isNull().alias(f"_n{i}"), c.alias(f"_v{i}")]
-    best = F.min(F.struct(*ordering, F.struct(*[F.col(c) for c in payload]).alias("_row")))
-    kept = df.groupBy(*keys).agg(best.alias("_best"))
-    return kept.select(*[F.col(k) for k in keys], *[F.col(f"_best._row.{c}").alias(c) for c in payload]).select(
-        *df.columns
-    )
+    payload = [*order, *[c for c in df.columns if c not in keys and c not in order]]
+    if not payload:
+        return df.distinct()
+    kept = df.groupBy(*keys).agg(F.min(F.struct(*payload)).alias("_first"))
+    return kept.select(*[F.col(c) if c in keys else F.col("_first")[c].alias(c) for c in df.columns])
 
 
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Plans aggregate the trip table first (Spark combines partial aggregates in each task
 before the shuffle, so hot keys such as the busiest pickup zone cost nothing extra) and
-join the small dimensions to the aggregated rows, not to every trip. Money and distance
-are summed exactly as whole cents and hundredths of a mile.
+join the zones to the aggregated rows, not to every trip. Vendor, rate and date labels
+follow from the codes of the aggregated rows. Money and distance are summed exactly as
+whole cents and hundredths of a mile.
 """
 
 from __future__ import annotations
@@ -13,11 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions import cents, fixed_point_sum, is_weekend, money_sum, trim_space
+from farebox.functions import (
+    cents,
+    code_label,
+    date_of_key,
+    date_parts,
+    fixed_point_sum,
+    is_weekend,
+    money_sum,
+    trim_space,
+    weekday_name,
+)
 from farebox.operators import checked_broadcast
 from farebox.operators import lookup_join as _lookup_join
 from farebox.plans.silver import union_feeds
-from farebox.plans.taxi import AIRPORT_RATECODES
+from farebox.plans.taxi import AIRPORT_RATECODES, RATE_DESCRIPTIONS, VENDOR_NAMES
 
 WEEKEND_DAYS = ("Sat", "Sun")
 
@@ -55,24 +66,24 @@ def total_trips_revenue(fact: DataFrame) -> DataFrame:
     return fact.agg(_count().alias("trips"), money_sum("fare_amount").alias("revenue"))
 
 
-def revenue_by_vendor(fact: DataFrame, vendors: DataFrame) -> DataFrame:
+def revenue_by_vendor(fact: DataFrame) -> DataFrame:
     """Trips and fare revenue per vendor id (NULL its own row), with the vendor name."""
     per_vendor = fact.groupBy("vendor_id").agg(_count().alias("trips"), money_sum("fare_amount").alias("revenue"))
-    return lookup_join(per_vendor, vendors, "vendor_id", columns={"vendor_name": "vendor_name"}).select(
-        "vendor_id", "vendor_name", "trips", "revenue"
-    )
+    return per_vendor.select("vendor_id", code_label("vendor_id", VENDOR_NAMES).alias("vendor_name"), "trips", "revenue")
 
 
-def _per_day(fact: DataFrame, dates: DataFrame, *extra: F.Column) -> DataFrame:
-    """Fact rows aggregated per date key and joined to the date dimension (inner)."""
-    per_day = fact.where(F.col("date_key").isNotNull()).groupBy("date_key").agg(_count().alias("trips"), *extra)
-    return per_day.join(dates, "date_key")
+def _per_day(fact: DataFrame, *aggs: F.Column, by: Sequence[str] = ()) -> DataFrame:
+    """Dated fact rows aggregated per date key (and ``by``), with year, month and weekday."""
+    per_day = fact.where(F.col("date_key").isNotNull()).groupBy("date_key", *by).agg(_count().alias("trips"), *aggs)
+    day = date_of_key("date_key")
+    parts = date_parts(day)
+    return per_day.select("*", parts["year"].alias("year"), parts["month"].alias("month"), weekday_name(day).alias("weekday"))
 
 
-def trips_by_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def trips_by_month(fact: DataFrame) -> DataFrame:
     """Trips per calendar month of pickup, in time order."""
     return (
-        _per_day(fact, dates)
+        _per_day(fact)
         .groupBy("year", "month")
         .agg(F.sum("trips").alias("trips"))
         .orderBy("year", "month")
@@ -91,22 +102,20 @@ def top_pickup_boroughs(fact: DataFrame, zones: DataFrame, k: int = 10) -> DataF
     )
 
 
-def busiest_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def busiest_weekday(fact: DataFrame) -> DataFrame:
     """Trips per day of the week, busiest first."""
     return (
-        _per_day(fact, dates)
+        _per_day(fact)
         .groupBy("weekday")
         .agg(F.sum("trips").alias("trips"))
         .orderBy(F.col("trips").desc(), F.col("weekday").asc())
     )
 
 
-def ratecode_distribution(fact: DataFrame, rates: DataFrame) -> DataFrame:
+def ratecode_distribution(fact: DataFrame) -> DataFrame:
     """Trips per rate code (NULL its own row) with the rate description."""
     per_code = fact.groupBy("ratecode_id").agg(_count().alias("trips"))
-    return lookup_join(per_code, rates, "ratecode_id", columns={"rate_description": "rate_description"}).select(
-        "ratecode_id", "rate_description", "trips"
-    )
+    return per_code.select("ratecode_id", code_label("ratecode_id", RATE_DESCRIPTIONS).alias("rate_description"), "trips")
 
 
 def _per_route(fact: DataFrame, zones: DataFrame, *aggs: F.Column) -> DataFrame:
@@ -207,14 +216,14 @@ def top_zones_per_borough(fact: DataFrame, zones: DataFrame, k: int = 3) -> Data
 
 def orphan_zone_ids(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone ids used by trips (either role) that the zone dimension lacks."""
-    pickups = fact.groupBy(F.col("pickup_location_id").alias("location_id")).agg(
-        _count().alias("pickups"), F.lit(0).cast("long").alias("dropoffs")
-    )
-    dropoffs = fact.groupBy(F.col("dropoff_location_id").alias("location_id")).agg(
-        F.lit(0).cast("long").alias("pickups"), _count().alias("dropoffs")
+    routes = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(_count().alias("trips"))
+    none = F.lit(0).cast("long")
+    roles = F.array(
+        F.struct(F.col("pickup_location_id").alias("location_id"), F.col("trips").alias("pickups"), none.alias("dropoffs")),
+        F.struct(F.col("dropoff_location_id").alias("location_id"), none.alias("pickups"), F.col("trips").alias("dropoffs")),
     )
     used = (
-        pickups.unionByName(dropoffs)
+        routes.select(F.inline(roles))
         .where(F.col("location_id").isNotNull())
         .groupBy("location_id")
         .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
@@ -303,10 +312,10 @@ def running_daily_revenue(daily: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue_change(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def monthly_revenue_change(fact: DataFrame) -> DataFrame:
     """Fare revenue per month with the change from the previous month that has trips."""
     months = (
-        _per_day(fact, dates, F.sum(cents("fare_amount")).alias("fare_cents"))
+        _per_day(fact, F.sum(cents("fare_amount")).alias("fare_cents"))
         .groupBy("year", "month")
         .agg(F.coalesce(F.sum("fare_cents"), F.lit(0).cast("long")).alias("_cents"))
     )
@@ -342,24 +351,18 @@ def airport_trip_share(unified: DataFrame) -> DataFrame:
     )
 
 
-def vendor_share_by_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def vendor_share_by_month(fact: DataFrame) -> DataFrame:
     """Each vendor's share of the month's metered trips."""
-    per_day = (
-        fact.where(F.col("vendor_id").isNotNull() & F.col("date_key").isNotNull())
-        .groupBy("date_key", "vendor_id")
-        .agg(_count().alias("trips"))
-        .join(dates, "date_key")
-    )
+    per_day = _per_day(fact.where(F.col("vendor_id").isNotNull()), by=["vendor_id"])
     per_month = per_day.groupBy("year", "month", "vendor_id").agg(F.sum("trips").alias("trips"))
     month_total = F.sum("trips").over(Window.partitionBy("year", "month"))
     return per_month.select("year", "month", "vendor_id", "trips", (F.col("trips") / month_total).cast("double").alias("share"))
 
 
-def weekend_vs_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def weekend_vs_weekday(fact: DataFrame) -> DataFrame:
     """Trips, mean fare and mean distance on weekends against weekdays."""
     days = _per_day(
         fact,
-        dates,
         F.sum(cents("fare_amount")).alias("fare_cents"),
         F.count("fare_amount").alias("fares"),
         F.sum(cents("trip_distance")).alias("dist_hundredths"),
@@ -412,17 +415,15 @@ def trip_duration_by_feed(cleans: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def unmatched_codes(fact: DataFrame, vendors: DataFrame, rates: DataFrame) -> DataFrame:
-    """Trips per vendor or rate code that has no known label ('Unknown')."""
-    v = lookup_join(fact.groupBy("vendor_id").agg(_count().alias("trips")), vendors, "vendor_id")
-    r = lookup_join(fact.groupBy("ratecode_id").agg(_count().alias("trips")), rates, "ratecode_id")
-    return v.where(F.col("vendor_name") == "Unknown").select(
-        F.lit("vendor").alias("kind"), F.col("vendor_id").alias("code"), "trips"
-    ).unionByName(
-        r.where(F.col("rate_description") == "Unknown").select(
-            F.lit("ratecode").alias("kind"), F.col("ratecode_id").alias("code"), "trips"
-        )
-    )
+def unmatched_codes(fact: DataFrame) -> DataFrame:
+    """Trips per vendor or rate code that has no known label."""
+    unknown = [
+        F.when(~F.col(code).isin(*labels), F.struct(F.lit(kind).alias("kind"), F.col(code).alias("code")))
+        for kind, code, labels in (("vendor", "vendor_id", VENDOR_NAMES), ("ratecode", "ratecode_id", RATE_DESCRIPTIONS))
+    ]
+    pairs = fact.groupBy("vendor_id", "ratecode_id").agg(_count().alias("trips"))
+    found = pairs.select(F.explode(F.array(*unknown)).alias("found"), "trips").where(F.col("found").isNotNull())
+    return found.groupBy("found.kind", "found.code").agg(F.sum("trips").alias("trips"))
 
 
 def fhv_base_activity(fhv_raw: DataFrame) -> DataFrame:

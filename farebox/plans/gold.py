@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import date_key, parse_int_id
+from farebox.functions import code_label, date_key, date_of_key, date_parts, parse_int_id, weekday_name
 from farebox.operators import (
     code_dimension,
     current_versions,
@@ -179,11 +179,20 @@ def trips_with_zone_names(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return out.select(*FACT_COLUMNS, "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
 
 
-def trips_enriched(fact: DataFrame, vendors: DataFrame, rates: DataFrame, dates: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each fact row with vendor name, rate description, date parts and zone labels."""
-    out = lookup_join(fact, vendors, "vendor_id", columns={"vendor_name": "vendor_name"})
-    out = lookup_join(out, rates, "ratecode_id", columns={"rate_description": "rate_description"})
-    out = lookup_join(out, dates, "date_key", columns={"year": "year", "month": "month", "weekday": "weekday"})
+def trips_enriched(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each fact row with vendor name, rate description, date parts and zone labels.
+
+    Vendor, rate and date labels follow from the row's own codes, so only zones are joined.
+    """
+    day = date_of_key("date_key")
+    out = fact.select(
+        "*",
+        code_label("vendor_id", VENDOR_NAMES).alias("vendor_name"),
+        code_label("ratecode_id", RATE_DESCRIPTIONS).alias("rate_description"),
+        date_parts(day)["year"].alias("year"),
+        date_parts(day)["month"].alias("month"),
+        weekday_name(day).alias("weekday"),
+    )
     out = lookup_join(out, zones, "pickup_location_id", "location_id", {"borough": "pickup_borough", "zone": "pickup_zone"})
     out = lookup_join(out, zones, "dropoff_location_id", "location_id", {"borough": "dropoff_borough", "zone": "dropoff_zone"})
     return out.select(

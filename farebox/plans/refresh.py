@@ -7,16 +7,20 @@ One call runs every stage in order, each resuming from its own checkpoint:
 2. silver: each feed conformed and validated, rejects quarantined (streams from bronze);
 3. merge: the clean feeds' new rows, micro-batch by micro-batch, deduplicated on the
    trip key against everything merged before and appended to the unified trips and the
-   fact, the discarded copies to a side table, and new codes and dates to the vendor,
-   rate and date dimensions;
-4. gold: both zone dimensions, and the quarantine of zone lines without a valid id or
-   in conflict, rebuilt from the zone change log (batch).
+   fact, the discarded copies to a side table, and the codes and dates that occur to a
+   small log;
+4. gold: the vendor, rate and date dimensions, rebuilt from that log; both zone
+   dimensions, and the quarantine of zone lines without a valid id or in conflict,
+   rebuilt from the zone change log (batch).
 
 A stop at any point followed by a rerun gives the same tables as one uninterrupted run:
 stream outputs commit together with their checkpoints, each merged micro-batch replaces
-only the partitions of its own batch id, the zone log and the trip dimensions only take
-rows they lack, and the zone dimensions are recomputed whole. A full refresh is a
-refresh into a new warehouse folder, which starts with no checkpoints and no history.
+only the partitions of its own batch id, the zone log only takes rows it lacks, and the
+dimensions are recomputed whole.
+
+A full refresh (``rebuild_warehouse``) reads every landed file again into new tables under
+the same root, with no checkpoints and no history. Readers and later refreshes move over to
+them only once they are complete; until then, and after a stop, the old tables serve.
 
 Deduplication keeps no per-key state between runs: the unified table, partitioned by
 pickup month, is the memory of what has been seen, and a micro-batch reads only the key
@@ -25,13 +29,14 @@ columns of the months it touches.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from farebox.plans import gold, silver
 from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
@@ -44,16 +49,24 @@ from farebox.sources.tables import (
     read_table_stream,
     rebuild_table,
     run_until_caught_up,
-    table_exists,
 )
 
-# Dimensions built from the unified trips: name, builder and key.
-TRIP_DIMENSIONS = (
-    ("dim_vendor", gold.dim_vendor, "vendor_id"),
-    ("dim_ratecode", gold.dim_ratecode, "ratecode_id"),
-    ("dim_datetime", gold.dim_datetime, "date_key"),
+# Dimensions of the codes and dates that occur in the unified trips.
+TRIP_DIMENSIONS = {"dim_vendor": gold.dim_vendor, "dim_ratecode": gold.dim_ratecode, "dim_datetime": gold.dim_datetime}
+
+# What those dimensions need of the trips: the distinct codes and pickup days of each batch.
+TRIP_CODES = StructType(
+    [
+        StructField("vendor_id", IntegerType(), True),
+        StructField("ratecode_id", IntegerType(), True),
+        StructField("pickup_datetime", TimestampType(), True),
+        StructField("batch_id", LongType(), True),
+    ]
 )
 
+# Full refreshes that completed: their number and their folder under the root.
+REBUILDS = StructType([StructField("number", LongType(), True), StructField("folder", StringType(), True)])
+
 # The unified table as stored: the trip columns and its two partition columns.
 UNIFIED_SCHEMA = StructType(
     TRIP.fields + [StructField("batch_id", LongType(), True), StructField("pickup_month", IntegerType(), True)]
@@ -105,6 +118,10 @@ class Warehouse:
     def unified(self) -> str:
         return self.path("silver", "unified_trips")
 
+    @property
+    def trip_codes(self) -> str:
+        return self.path("silver", "trip_codes")
+
     @property
     def duplicates(self) -> str:
         return self.path("silver", "duplicate_trips")
@@ -186,8 +203,8 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     NULL-safe anti-join that reads only the key columns of the pickup months this batch
     touches: the pickup time is part of the key, so no other month can hold a match.
     The survivors are appended to the unified trips and to the fact, the discarded
-    copies to the duplicates side table, and new vendor codes, rate codes and dates to
-    the dimensions.
+    copies to the duplicates side table, and the vendor codes, rate codes and days that
+    occur to the log that the dimensions are built from.
     """
     # Kept for the passes below (the month list, the unified write, the duplicates); a
     # lost block is recomputed from the batch's source files.
@@ -200,11 +217,9 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
     fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_batch(fact.withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"])
-    for name, build, key in TRIP_DIMENSIONS:
-        path = wh.gold(name)
-        rows = build(merged)
-        held = read_table(spark, path, rows.schema).select(key)
-        append_table(rows.join(held, key, "left_anti").coalesce(1), path)
+    day = F.date_trunc("day", "pickup_datetime").alias("pickup_datetime")
+    codes = merged.select("vendor_id", "ratecode_id", day).distinct()
+    _write_batch(codes.withColumn("batch_id", F.lit(batch_id).cast("long")), wh.trip_codes, ["batch_id"])
 
 
 def merged_keys(spark: SparkSession, wh: Warehouse, months: list[int], before_batch: int) -> DataFrame:
@@ -245,7 +260,7 @@ MERGE_MAX_FILES = 1000
 
 def merge(spark: SparkSession, wh: Warehouse, max_files_per_batch: int = MERGE_MAX_FILES) -> None:
     """Union the clean feeds' new rows and merge them micro-batch by micro-batch into
-    the unified trips, the fact and the trip dimensions.
+    the unified trips and the fact.
 
     No watermark: a trip of any age is checked against the history of its own pickup
     month and is never dropped as late. No per-key state is kept between batches.
@@ -259,10 +274,14 @@ def merge(spark: SparkSession, wh: Warehouse, max_files_per_batch: int = MERGE_M
         .start()
     )
     run_until_caught_up(query)
-    for name, build, _ in TRIP_DIMENSIONS:
-        # Before the first trip arrives, each dimension exists and is empty.
-        if not table_exists(spark, wh.gold(name)):
-            append_table(build(spark.createDataFrame([], TRIP)), wh.gold(name))
+
+
+def build_trip_dimensions(spark: SparkSession, wh: Warehouse) -> None:
+    """Gold: rebuild the vendor, rate and date dimensions from the codes and days of every
+    merged batch (a few rows per day), so a corrected label reaches codes seen long ago."""
+    codes = read_table(spark, wh.trip_codes, TRIP_CODES)
+    for name, build in TRIP_DIMENSIONS.items():
+        rebuild_table(build(codes), wh.gold(name))
 
 
 def build_zone_dimensions(spark: SparkSession, wh: Warehouse) -> None:
@@ -293,10 +312,49 @@ def refresh(
     lenient: bool = False,
 ) -> Warehouse:
     """Carry newly landed files through every layer; safe to rerun at any point."""
+    wh = current_warehouse(spark, warehouse_root)
+    _refresh_tables(spark, landing, wh, max_files_per_batch, lenient)
+    return wh
+
+
+def _refresh_tables(spark: SparkSession, landing: Landing, wh: Warehouse, max_files_per_batch: int, lenient: bool) -> None:
     use_wall_clock(spark)
-    wh = Warehouse(warehouse_root)
     land(spark, landing, wh)
     clean(spark, wh, lenient)
     merge(spark, wh, max_files_per_batch)
+    build_trip_dimensions(spark, wh)
     build_zone_dimensions(spark, wh)
+
+
+def _completed_rebuilds(root: str) -> str:
+    return Warehouse(root).path("rebuilds", "completed")
+
+
+def current_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The tables that serve under ``root``: those of the last completed full refresh, or
+    the ones directly in ``root`` if there was none."""
+    rebuilds = read_table(spark, _completed_rebuilds(root), REBUILDS)
+    folder = rebuilds.agg(F.max_by("folder", "number")).first()[0]
+    return Warehouse(Warehouse(root).path("rebuilds", folder) if folder else root)
+
+
+def rebuild_warehouse(
+    spark: SparkSession,
+    landing: Landing,
+    warehouse_root: str,
+    max_files_per_batch: int = MERGE_MAX_FILES,
+    lenient: bool = False,
+) -> Warehouse:
+    """Full refresh: build every table anew from all landed files and let the new tables
+    serve from then on.
+
+    One small file, written last, switches all tables at once. Replaced tables stay on
+    disk, so running readers finish; delete their folders when none is left.
+    """
+    folder = uuid.uuid4().hex[:12]
+    wh = Warehouse(Warehouse(warehouse_root).path("rebuilds", folder))
+    _refresh_tables(spark, landing, wh, max_files_per_batch, lenient)
+    completed = _completed_rebuilds(warehouse_root)
+    last = read_table(spark, completed, REBUILDS).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+    append_table(spark.createDataFrame([(last + 1, folder)], REBUILDS).coalesce(1), completed)
     return wh

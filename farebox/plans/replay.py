@@ -43,13 +43,10 @@ class Replay:
     ``load_time`` fixes the landing stamp; by default it is the query's current time.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, load_time: datetime | str | None = None, materialize: bool = False
-    ):
+    def __init__(self, spark: SparkSession, folder: str, load_time: datetime | str | None = None):
         self.spark = spark
         self.folder = folder
         self.load_time = load_time
-        self.materialize = materialize
 
     def raw(self, name: str) -> DataFrame:
         """A landed table as read, all columns."""
@@ -75,11 +72,8 @@ class Replay:
 
     @cached_property
     def unified(self) -> DataFrame:
-        """Deduplicated trips. With ``materialize`` they are computed once and written to
-        the shared checkpoint folder, so the fact and the dimensions derived from them
-        (and their size checks) read the result instead of deduplicating again."""
-        unified = silver.unify_trips(self.cleans)
-        return unified.checkpoint(eager=True) if self.materialize else unified
+        """Deduplicated trips."""
+        return silver.unify_trips(self.cleans)
 
     @property
     def duplicates(self) -> DataFrame:

@@ -49,9 +49,9 @@ unified AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id
-      ORDER BY trip_type, dropoff_location_id NULLS LAST, passenger_count NULLS LAST,
-               trip_distance NULLS LAST, fare_amount NULLS LAST, total_amount NULLS LAST,
-               ratecode_id NULLS LAST) AS rn
+      ORDER BY trip_type, dropoff_location_id NULLS FIRST, passenger_count NULLS FIRST,
+               trip_distance NULLS FIRST, fare_amount NULLS FIRST, total_amount NULLS FIRST,
+               ratecode_id NULLS FIRST) AS rn
     FROM clean)
   WHERE rn = 1
 ),

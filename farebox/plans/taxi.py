@@ -196,7 +196,7 @@ FEEDS = (YELLOW, GREEN, FHV)
 TRIP_KEY = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id"]
 
 # Among rows with the same trip key, the one kept first by: load time, feed, dropoff
-# zone, passengers, distance, fare, total and rate code, ascending with NULLs last.
+# zone, passengers, distance, fare, total and rate code, ascending with NULLs first.
 SURVIVOR_ORDER = [
     INGESTION,
     "trip_type",

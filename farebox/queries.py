@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import analytics, estimates, gold, models, users
-from farebox.plans.refresh import Landing, Warehouse, clean, land, read_fact, refresh
+from farebox.plans.refresh import Landing, Warehouse, clean, current_warehouse, land, read_fact, rebuild_warehouse, refresh
 from farebox.plans.replay import FHV, GREEN, YELLOW, Replay, landing_glob, table_path
 from farebox.plans.silver import feed_quality, union_feeds
 from farebox.plans.taxi import Feed
@@ -21,9 +21,9 @@ from farebox.sources.tables import read_rebuilt
 from farebox.streaming.jobs import read_hourly_pickups, run_hourly_pickups, run_running_totals, run_trip_zone_labels
 
 
-def _replay(spark: SparkSession, folder: str, materialize: bool = False) -> Replay:
+def _replay(spark: SparkSession, folder: str) -> Replay:
     use_wall_clock(spark)
-    return Replay(spark, folder, materialize=materialize)
+    return Replay(spark, folder)
 
 
 # ---------------------------------------------------------------- silver
@@ -143,8 +143,8 @@ def trips_with_zone_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Fact trips with vendor name, rate description, date parts and zone labels."""
-    r = _replay(spark, folder, materialize=True)
-    return gold.trips_enriched(r.fact, r.dim_vendor, r.dim_ratecode, r.dim_datetime, r.zones)
+    r = _replay(spark, folder)
+    return gold.trips_enriched(r.fact, r.zones)
 
 
 def unplaced_user_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,14 +172,12 @@ def total_trips_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and fare revenue per vendor, with the vendor name."""
-    r = _replay(spark, folder)
-    return analytics.revenue_by_vendor(r.fact, r.dim_vendor)
+    return analytics.revenue_by_vendor(_replay(spark, folder).fact)
 
 
 def trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per pickup month, in time order."""
-    r = _replay(spark, folder)
-    return analytics.trips_by_month(r.fact, r.dim_datetime)
+    return analytics.trips_by_month(_replay(spark, folder).fact)
 
 
 def top_pickup_boroughs(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,14 +188,12 @@ def top_pickup_boroughs(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per weekday, busiest first."""
-    r = _replay(spark, folder)
-    return analytics.busiest_weekday(r.fact, r.dim_datetime)
+    return analytics.busiest_weekday(_replay(spark, folder).fact)
 
 
 def ratecode_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per rate code, with its description."""
-    r = _replay(spark, folder)
-    return analytics.ratecode_distribution(r.fact, r.dim_ratecode)
+    return analytics.ratecode_distribution(_replay(spark, folder).fact)
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,14 +276,12 @@ def trips_by_zone_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's share of the month's metered trips."""
-    r = _replay(spark, folder)
-    return analytics.vendor_share_by_month(r.fact, r.dim_datetime)
+    return analytics.vendor_share_by_month(_replay(spark, folder).fact)
 
 
 def weekend_vs_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, mean fare and mean distance on weekends against weekdays."""
-    r = _replay(spark, folder)
-    return analytics.weekend_vs_weekday(r.fact, r.dim_datetime)
+    return analytics.weekend_vs_weekday(_replay(spark, folder).fact)
 
 
 def late_dated_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,8 +291,7 @@ def late_dated_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
     """Fare revenue per month and its change from the previous month."""
-    r = _replay(spark, folder)
-    return analytics.monthly_revenue_change(r.fact, r.dim_datetime)
+    return analytics.monthly_revenue_change(_replay(spark, folder).fact)
 
 
 def top_zones_per_borough(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,8 +302,7 @@ def top_zones_per_borough(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per vendor or rate code without a known label."""
-    r = _replay(spark, folder)
-    return analytics.unmatched_codes(r.fact, r.dim_vendor, r.dim_ratecode)
+    return analytics.unmatched_codes(_replay(spark, folder).fact)
 
 
 def orphan_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,9 +399,11 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every table from all landed files into a new warehouse; the fact table."""
-    wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
-    return read_fact(spark, wh)
+    """Fill a warehouse, then replace all its tables by a full refresh; the fact table."""
+    root = new_run_dir(spark, "warehouse")
+    refresh(spark, _landing(folder), root)
+    rebuild_warehouse(spark, _landing(folder), root)
+    return read_fact(spark, current_warehouse(spark, root))
 
 
 def streaming_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:

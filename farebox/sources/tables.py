@@ -106,16 +106,19 @@ def rebuild_table(df: DataFrame, path: str) -> None:
     files stay readable while the job runs and are swapped for the new ones only when it
     commits, so a failed rebuild leaves the previous table in place (a plain overwrite
     would delete it first). Read the table with ``read_rebuilt``. ``df`` must not read
-    ``path`` itself.
+    ``path`` itself. A table without rows so far exists and is empty.
     """
+    rows = df.withColumn(SNAPSHOT_COLUMN, F.lit(SNAPSHOT_VALUE))
     (
-        df.withColumn(SNAPSHOT_COLUMN, F.lit(SNAPSHOT_VALUE))
-        .hint("rebalance")
+        rows.hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SNAPSHOT_COLUMN)
         .parquet(path)
     )
+    if not table_exists(df.sparkSession, path):
+        # No rows make no partition; a file without rows holds the schema until there is one.
+        append_table(df.sparkSession.createDataFrame([], rows.schema).coalesce(1), path)
 
 
 def read_rebuilt(spark: SparkSession, path: str) -> DataFrame:

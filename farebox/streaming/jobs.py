@@ -3,10 +3,15 @@
 Each job reads a table as a stream and runs until it has caught up (``availableNow``);
 run it again to take in what has landed since. Progress and aggregation state live in
 the job's checkpoint, so a stop and rerun never counts a row twice.
+
+The merge of new trips may itself be stopped and rerun, and then rewrites its last batch
+under new file names. Jobs over the unified trips therefore keep one output partition per
+merged batch: whatever arrives names the batches to compute (again), each as a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import cents
 from farebox.operators import lookup_join
+from farebox.plans.refresh import UNIFIED_SCHEMA
 from farebox.plans.taxi import FACT_COLUMNS, TRIP
 from farebox.session import ROCKSDB_PROVIDER
 from farebox.sources.tables import read_rebuilt, read_table_stream, rebuild_table, run_until_caught_up
@@ -38,56 +44,60 @@ def _run(stream: DataFrame, checkpoint: str, mode: str, handle) -> None:
     run_until_caught_up(query)
 
 
-def hourly_pickups(trips: DataFrame) -> DataFrame:
-    """Trips per pickup zone in one-hour tumbling windows of pickup time.
+def hourly_pickups(trips: DataFrame, *by: str) -> DataFrame:
+    """Trips per pickup zone (and ``by``) in one-hour tumbling windows of pickup time.
 
     No watermark: a trip of any date updates its window, so nothing is dropped as late.
     """
-    counts = trips.groupBy(F.window("pickup_datetime", "1 hour").alias("w"), "pickup_location_id").agg(
+    counts = trips.groupBy(F.window("pickup_datetime", "1 hour").alias("w"), "pickup_location_id", *by).agg(
         F.count(F.lit(1)).alias("trips")
     )
     return counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pickup_location_id", "trips"
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pickup_location_id", "trips", *by
     )
 
 
-def _write_batch_rows(df: DataFrame, batch_id: int, output: str) -> None:
-    """Append one micro-batch's rows under its batch id; a replayed batch overwrites
-    only its own partition."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(output)
-    )
+def _follow_merged_batches(
+    spark: SparkSession, unified: str, output: str, checkpoint: str, build: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep in ``output``, partitioned by ``batch_id``, what ``build`` makes of each merged
+    batch of the unified trips (``build`` keeps that column).
+
+    Files replaced since they were noticed are skipped: their successors arrive as new.
+    """
+
+    def handle(arrived: DataFrame, _: int) -> None:
+        # At most one value per merged batch since the last run.
+        batches = [r.batch_id for r in arrived.select("batch_id").distinct().collect()]
+        if not batches:
+            return
+        trips = spark.read.schema(UNIFIED_SCHEMA).parquet(unified).where(F.col("batch_id").isin(batches))
+        (
+            build(trips)
+            .hint("rebalance", "batch_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output)
+        )
+
+    files = spark.readStream.schema(UNIFIED_SCHEMA).option("ignoreMissingFiles", "true").parquet(unified)
+    _run(files, checkpoint, "append", handle)
 
 
 def run_hourly_pickups(spark: SparkSession, unified: str, output: str, checkpoint: str) -> None:
-    """Keep the hourly pickup counts over every unified trip read so far.
+    """Keep the hourly pickup counts over every unified trip merged so far.
 
-    The aggregation state (one count per window and zone) lives in the checkpoint. Each
-    micro-batch emits only the windows it changed, with their new totals, and appends
-    them to ``output`` under its batch id; ``read_hourly_pickups`` takes the latest
-    total per window and zone. A month of new trips thus writes about a month of
-    windows, not the whole history.
+    ``output`` holds the counts of each merged batch; ``read_hourly_pickups`` adds them up.
+    A month of new trips thus writes about a month of windows, not the whole history.
     """
-    _state_in_rocksdb(spark)
-    _run(
-        hourly_pickups(read_table_stream(spark, unified, TRIP)),
-        checkpoint,
-        "update",
-        lambda df, batch_id: _write_batch_rows(df, batch_id, output),
-    )
+    _follow_merged_batches(spark, unified, output, checkpoint, lambda trips: hourly_pickups(trips, "batch_id"))
 
 
 def read_hourly_pickups(spark: SparkSession, output: str) -> DataFrame:
-    """Current hourly pickup counts: per window and zone, the total of the latest batch
-    that changed it."""
-    updates = spark.read.parquet(output)
-    return updates.groupBy("window_start", "window_end", "pickup_location_id").agg(
-        F.max_by("trips", "batch_id").alias("trips")
-    )
+    """Current hourly pickup counts: per window and zone, the sum over all merged batches."""
+    counts = spark.read.parquet(output)
+    return counts.groupBy("window_start", "window_end", "pickup_location_id").agg(F.sum("trips").alias("trips"))
 
 
 def running_totals(cleans: list[DataFrame]) -> DataFrame:
@@ -112,14 +122,14 @@ def label_with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def run_trip_zone_labels(spark: SparkSession, unified: str, zones: str, output: str, checkpoint: str) -> None:
-    """Label each newly unified trip with the zone names current when its micro-batch
-    runs: the zone dimension is read afresh for every batch. Output rows carry the
-    ``batch_id``; a replayed batch overwrites only its own partition."""
+    """Label each newly unified trip with the zone names current when it is labelled: the
+    zone dimension is read afresh for every micro-batch. Output rows carry the ``batch_id``
+    of their merge."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_rows(label_with_zones(batch, read_rebuilt(spark, zones)), batch_id, output)
+    def label(trips: DataFrame) -> DataFrame:
+        return label_with_zones(trips.select(*TRIP_LABEL_COLUMNS, "batch_id"), read_rebuilt(spark, zones))
 
-    _run(read_table_stream(spark, unified, TRIP).select(*TRIP_LABEL_COLUMNS), checkpoint, "append", handle)
+    _follow_merged_batches(spark, unified, output, checkpoint, label)
 
 
 # The trip columns carried by the labelled stream: the fact's keys and measures and the

@@ -102,14 +102,14 @@ def test_totals_and_dimensions(star):
 
 
 def test_dashboard_queries(star):
-    fact, dates = star["fact"], star["dates"]
-    by_vendor = {r.vendor_id: (r.trips, r.revenue) for r in analytics.revenue_by_vendor(fact, star["vendors"]).collect()}
+    fact = star["fact"]
+    by_vendor = {r.vendor_id: (r.trips, r.revenue) for r in analytics.revenue_by_vendor(fact).collect()}
     assert by_vendor == {1: (1, 10.0), 2: (1, 0.0), 6: (1, 30.0), 7: (1, 70.0), 9: (1, 20.0), None: (2, None)}
-    months = [(r.year, r.month, r.trips) for r in analytics.trips_by_month(fact, dates).collect()]
+    months = [(r.year, r.month, r.trips) for r in analytics.trips_by_month(fact).collect()]
     assert months == [(2024, 12, 1), (2025, 1, 5), (2025, 2, 1)]
-    weekdays = [(r.weekday, r.trips) for r in analytics.busiest_weekday(fact, dates).collect()]
+    weekdays = [(r.weekday, r.trips) for r in analytics.busiest_weekday(fact).collect()]
     assert weekdays == [("Fri", 3), ("Wed", 2), ("Mon", 1), ("Tue", 1)]
-    rates = {r.ratecode_id: r.trips for r in analytics.ratecode_distribution(fact, star["rates"]).collect()}
+    rates = {r.ratecode_id: r.trips for r in analytics.ratecode_distribution(fact).collect()}
     assert rates == {None: 3, 1: 2, 2: 1, 99: 1}
     boroughs = [(r.borough, r.trips) for r in analytics.top_pickup_boroughs(fact, star["zones"]).collect()]
     assert boroughs == [("North", 2), ("South", 2), (None, 2), ("Central", 1)]

@@ -34,7 +34,7 @@ def test_zone_dimension_is_broadcast(spark, sf001, capsys):
     assert "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["top_routes", "top_pickup_boroughs", "revenue_by_vendor", "busiest_weekday"])
+@pytest.mark.parametrize("name", ["top_routes", "top_pickup_boroughs", "orphan_zone_ids"])
 def test_dashboard_queries_aggregate_before_joining(spark, sf001, capsys, name):
     plan = _plan(getattr(queries, name)(spark, sf001), capsys)
     physical = plan.split("\n\n")[0]
@@ -44,6 +44,28 @@ def test_dashboard_queries_aggregate_before_joining(spark, sf001, capsys, name):
     assert "partial_count" in plan or "partial_sum" in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "total_trips_revenue",
+        "revenue_by_vendor",
+        "trips_by_month",
+        "busiest_weekday",
+        "ratecode_distribution",
+        "vendor_share_by_month",
+        "weekend_vs_weekday",
+        "monthly_revenue_change",
+        "unmatched_codes",
+    ],
+)
+def test_queries_without_zones_deduplicate_once(spark, sf001, capsys, name):
+    plan = _plan(getattr(queries, name)(spark, sf001), capsys)
+    # Each of the three trip feeds is scanned once, and nothing is joined.
+    assert plan.count("ReadSchema") <= 3
+    assert "Join" not in plan
+    assert "partial_count" in plan or "partial_sum" in plan
+
+
 def test_dedup_aggregates_partially_before_its_shuffle(spark, sf001, capsys):
     plan = _plan(queries.unified_trips(spark, sf001), capsys)
     assert "partial_min" in plan

@@ -11,7 +11,7 @@ import pytest
 
 from farebox.plans.refresh import Landing, Warehouse, clean, land, refresh
 from farebox.plans.taxi import FEEDS, YELLOW_RAW
-from farebox.sources.tables import read_rebuilt
+from farebox.sources.tables import read_rebuilt, rebuild_table
 from tests.golden import raw_trips
 
 ZONE_HEADER = "LocationID,Borough,Zone,service_zone\n"
@@ -76,11 +76,11 @@ def test_runs_add_only_new_files(spark, scratch_dir, landed):
 
     refresh(spark, landing, wh_root)
     assert _counts(spark, wh) == second
-    vendors = sorted(r.vendor_id for r in spark.read.parquet(wh.gold("dim_vendor")).collect())
+    vendors = sorted(r.vendor_id for r in read_rebuilt(spark, wh.gold("dim_vendor")).collect())
     assert vendors == [1, 2, 6, 7, 9]
-    dates = sorted(r.date_key for r in spark.read.parquet(wh.gold("dim_datetime")).collect())
+    dates = sorted(r.date_key for r in read_rebuilt(spark, wh.gold("dim_datetime")).collect())
     assert dates == [20241231, 20250115, 20250117, 20250131, 20250203]
-    assert sorted(r.ratecode_id for r in spark.read.parquet(wh.gold("dim_ratecode")).collect()) == [1, 2, 99]
+    assert sorted(r.ratecode_id for r in read_rebuilt(spark, wh.gold("dim_ratecode")).collect()) == [1, 2, 99]
     # The later green copy of the first yellow trip, and one of two for-hire trips that
     # differ only in destination.
     dups = sorted(r.trip_type for r in spark.read.parquet(wh.duplicates).collect())
@@ -169,7 +169,7 @@ def test_wall_clock_times_survive_daylight_saving(spark, scratch_dir, landed):
 
 def test_replayed_merge_batch_does_not_double(spark, scratch_dir):
     from farebox.plans import silver
-    from farebox.plans.refresh import merge_batch, read_fact, read_unified
+    from farebox.plans.refresh import build_trip_dimensions, merge_batch, read_fact, read_unified
     from tests.golden import bronze_trips
 
     wh = Warehouse(f"{scratch_dir}/warehouse")
@@ -181,7 +181,8 @@ def test_replayed_merge_batch_does_not_double(spark, scratch_dir):
     assert read_unified(spark, wh).count() == 7
     merge_batch(spark, wh, batch.limit(0), 2)  # an empty batch writes nothing
     assert read_unified(spark, wh).count() == 7
-    assert spark.read.parquet(wh.gold("dim_vendor")).count() == 5
+    build_trip_dimensions(spark, wh)
+    assert read_rebuilt(spark, wh.gold("dim_vendor")).count() == 5
 
 
 def test_small_merge_batches_give_the_same_tables(spark, scratch_dir, landed):
@@ -212,3 +213,75 @@ def test_merge_reads_only_the_touched_months(spark, scratch_dir, capsys):
     assert "PartitionFilters: [isnotnull(pickup_month" in plan and "202501" in plan
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "fare_amount" not in scan and "pickup_datetime" in scan
+
+
+def test_changed_label_reaches_codes_merged_before(spark, scratch_dir, landed, monkeypatch):
+    from farebox.plans import gold
+
+    root, landing = landed
+    _land_trips(spark, root, 1)
+    wh = refresh(spark, landing, f"{scratch_dir}/warehouse")
+    monkeypatch.setitem(gold.VENDOR_NAMES, 6, "Renamed")
+    refresh(spark, landing, f"{scratch_dir}/warehouse")
+    names = {r.vendor_id: r.vendor_name for r in read_rebuilt(spark, wh.gold("dim_vendor")).collect()}
+    assert names[6] == "Renamed" and names[9] == "Unknown"
+
+
+def test_full_refresh_replaces_the_tables_once_complete(spark, scratch_dir, landed, monkeypatch):
+    from farebox.plans import refresh as plan
+
+    root, landing = landed
+    wh_root = f"{scratch_dir}/warehouse"
+    _land_trips(spark, root, 1)
+    first = refresh(spark, landing, wh_root)
+    before = _counts(spark, first)
+    _land_trips(spark, root, 2)
+
+    # Stopped before its last step, a full refresh changes nothing for readers.
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(plan, "build_zone_dimensions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            plan.rebuild_warehouse(spark, landing, wh_root)
+    assert plan.current_warehouse(spark, wh_root).root == first.root
+    assert _counts(spark, first) == before
+
+    for _ in range(2):
+        built = plan.rebuild_warehouse(spark, landing, wh_root)
+        assert plan.current_warehouse(spark, wh_root).root == built.root != first.root
+        assert _counts(spark, built)["fact"] == 7
+    # Later refreshes carry on from the new tables.
+    assert refresh(spark, landing, wh_root).root == built.root
+    assert _counts(spark, built)["fact"] == 7
+
+
+def test_streams_count_a_replayed_merge_batch_once(spark, scratch_dir):
+    from farebox.plans import silver
+    from farebox.plans.refresh import build_zone_dimensions, merge_batch
+    from farebox.sources.landing import append_new_snapshots
+    from farebox.plans import gold
+    from farebox.streaming.jobs import read_hourly_pickups, run_hourly_pickups, run_trip_zone_labels
+    from tests.golden import bronze_trips, zone_snapshots
+
+    wh = Warehouse(f"{scratch_dir}/warehouse")
+    append_new_snapshots(spark, gold.zone_lines_from_snapshots(zone_snapshots(spark)), wh.zone_log)
+    build_zone_dimensions(spark, wh)
+    batch = silver.union_feeds([silver.clean_trips(bronze_trips(spark, f.tag), f) for f in FEEDS])
+    pickups, labels = wh.gold("hourly_pickups"), wh.gold("trip_zone_labels")
+    for _ in range(2):
+        merge_batch(spark, wh, batch, 0)  # the second time, the same batch run again after a stop
+        run_hourly_pickups(spark, wh.unified, pickups, wh.checkpoint("pickups"))
+        run_trip_zone_labels(spark, wh.unified, wh.gold("dim_location_scd1"), labels, wh.checkpoint("labels"))
+        assert read_hourly_pickups(spark, pickups).agg({"trips": "sum"}).first()[0] == 7
+        assert spark.read.parquet(labels).count() == 7
+
+
+def test_rebuilt_table_starts_empty(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    for expected in (0, 2, 1):
+        rebuild_table(rows.limit(expected), path)
+        assert read_rebuilt(spark, path).columns == ["id", "name"]
+        assert read_rebuilt(spark, path).count() == expected
