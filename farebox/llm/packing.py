@@ -10,7 +10,8 @@ only the last window of a shard has room left.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -21,37 +22,59 @@ from pyspark.sql import functions as F
 
 SHARD = 1024
 # How the byte-level vocabularies split a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# Unicode's blanks, in runs so long that looking for the word behind them could fail.
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding_of(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs}, special_tokens={})
 
 
-def tokenize(docs: DataFrame, ranks_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_ids(encoding: tiktoken.Encoding, text: str, special: Mapping[str, int] = {}) -> list[int]:
+    """Ids of a text of any length; names in ``special`` give their id."""
+    found = [name for name in special if name in text]
+    if found:
+        parts = re.split("(" + "|".join(map(re.escape, sorted(found, key=len, reverse=True))) + ")", text)
+        return [i for part in parts for i in ([special[part]] if part in special else text_ids(encoding, part))]
+    ids, start = [], 0
+    for run in _LONG_BLANKS.finditer(text) if len(text) >= 100000 else ():
+        # The last blank before a word belongs to that word.
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start : run.start()]) + encoding.encode_ordinary(text[run.start() : end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:] if start else text)
+
+
+def tokenize(
+    docs: DataFrame, ranks_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", special: Mapping[str, int] = {}
+) -> DataFrame:
     """(doc_id, tokens): each text's ids, then ``end_id``, as little-endian 16-bit values.
 
     ``ranks_file`` lists a byte-level vocabulary of up to 65,536 ids, a token in base64 and
-    its rank per line. Null texts count as empty; names of special tokens are plain text.
+    its rank per line. Null texts count as empty; a special token's name is plain
+    text unless ``special`` gives its id.
     """
     with open(ranks_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(shared.value).encode_ordinary
+        encoding = encoding_of(shared.value)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                tokens = [np.array([*encode(text or ""), end_id], "<u2").tobytes() for text in part["text"].to_pylist()]
+                tokens = [np.array([*text_ids(encoding, text or "", special), end_id], "<u2").tobytes() for text in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, tokens binary")
 
 
-def pack(docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(
+    docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", special: Mapping[str, int] = {}
+) -> DataFrame:
     """One row per piece of a document: ``doc_id``, ``start`` (its document's ids before
     it), ``length``, ``ids`` (little-endian 32-bit values), ``doc_tokens``, ``sequence_id``
     and ``offset`` in that sequence.
@@ -60,7 +83,7 @@ def pack(docs: DataFrame, ranks_file: str, window: int = 1024, end_id: int = 0,
     an id and repeated rows are packed like all others.
     """
     shards = max(1, -(-docs.count() // SHARD))
-    dealt = tokenize(docs, ranks_file, end_id, id_col, text_col).withColumn("shard", F.pmod(F.xxhash64("doc_id", F.crc32("tokens")), F.lit(shards)))
+    dealt = tokenize(docs, ranks_file, end_id, id_col, text_col, special).withColumn("shard", F.pmod(F.xxhash64("doc_id", F.crc32("tokens")), F.lit(shards)))
 
     def run(table: pa.Table) -> pa.Table:
         tokens = [np.frombuffer(t, "<u2") for t in table["tokens"].to_pylist()]

@@ -85,7 +85,11 @@ def vocabulary_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# The special token of that vocabulary: its name in a text gives its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in windows of 1024 tokens, with a checksum of each piece's ids."""
-    pieces = pack(read(spark, folder, "documents"), vocabulary_file(), window=1024)
+    pieces = pack(read(spark, folder, "documents"), vocabulary_file(), window=1024, special=SPECIAL_TOKENS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -21,7 +21,7 @@ from farebox.llm.decontaminate import find_leaks
 from farebox.llm.language import identify_language, train_language
 from farebox.llm.licenses import find_licenses
 from farebox.llm.line_dedup import boilerplate_lines, remove_boilerplate
-from farebox.llm.packing import pack
+from farebox.llm.packing import encoding_of, pack, text_ids
 from farebox.llm.quality import score_quality, train_quality
 from farebox.llm.sketch_dedup import near_duplicates
 from farebox.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
@@ -156,6 +156,17 @@ def test_packing_holds_every_token_once(spark):
     assert max(ends) == 256 and sum(n < 256 for n in ends) <= 1
 
 
+def test_token_ids_of_long_blanks_and_special_names():
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = encoding_of(file.read())
+    # Made up: runs of blanks longer than any text should hold, and a special token's name.
+    end = "<|endoftext|>"
+    for text in ["", " ", f"a {end}{end} b", " " * 1_200_000 + "x", "a" + "\n " * 600_000, "a" + " " * 1_200_000 + end, " " * 150_000 + "\x1c" + " " * 150_000 + "é"]:
+        assert text_ids(encoding, text, {end: 50256}) == expected.encode(text, add_special_tokens=False).ids
+
+
 def held_out_accuracy(scores, truth, first):
     return np.mean([(s >= 0.5) == truth[i] for i, s in scores if i >= first])
 
