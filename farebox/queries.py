@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import analytics, estimates, gold, models, users
+from farebox.plans import analytics, estimates, gold, models, review, users
 from farebox.plans.refresh import Landing, Warehouse, clean, current_warehouse, land, read_fact, rebuild_warehouse, refresh
 from farebox.plans.replay import FHV, GREEN, YELLOW, Replay, landing_glob, table_path
 from farebox.plans.silver import feed_quality, union_feeds
@@ -446,3 +446,22 @@ def tip_rate_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
 def average_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Average speed of metered trips per pickup hour and feed."""
     return analytics.average_speed_by_hour(_replay(spark, folder).unified)
+
+
+# ---------------------------------------------------------------- data review
+
+
+def duplicate_copies_by_feed_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Discarded duplicates per feed that kept the trip and feed that lost it."""
+    return review.duplicate_copies_by_feed_pair(_replay(spark, folder).cleans)
+
+
+def fare_outliers_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Metered trips with a fare per mile far outside the usual range of their route."""
+    return review.fare_outliers_by_route(_replay(spark, folder).metered_cleans)
+
+
+def zone_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone ids that full snapshots leave out though earlier ones list them."""
+    r = _replay(spark, folder)
+    return review.zone_history_gaps(r.zone_feed, r.zones)
