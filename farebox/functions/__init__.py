@@ -3,7 +3,7 @@
 from farebox.functions.dates import date_key, date_of_key, date_parts, duration_minutes, is_weekend, weekday_name
 from farebox.functions.ids import parse_int_id, trim_space
 from farebox.functions.labels import code_label, decode_labels
-from farebox.functions.money import cents, fixed_point_sum, money_avg, money_sum
+from farebox.functions.money import cents, fixed_point_sum, money_sum
 
 __all__ = [
     "cents",
@@ -15,7 +15,6 @@ __all__ = [
     "duration_minutes",
     "fixed_point_sum",
     "is_weekend",
-    "money_avg",
     "money_sum",
     "parse_int_id",
     "trim_space",

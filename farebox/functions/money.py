@@ -30,9 +30,3 @@ def money_sum(amount: Column | str) -> Column:
     """Sum of a dollar column, exact to the cent, as a double; NULLs are ignored,
     and the result is NULL when no value is non-NULL."""
     return fixed_point_sum(amount, 2)
-
-
-def money_avg(amount: Column | str) -> Column:
-    """Mean of the non-NULL amounts: ``money_sum`` over their count; NULL if none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return (money_sum(amount) / F.count(amount)).cast("double")

@@ -6,18 +6,16 @@ hold a large share of all rows.
 - ``keep_first_by_key`` is one grouped aggregation whose buffer is the smallest
   struct of its other columns seen. Spark aggregates partially before the shuffle, so a
   hot key leaves each map task as a single row.
-- ``discarded_by_key`` pairs each row with its key's survivor in an equi-join (AQE
-  splits a skewed key's partition), passes rows that differ from the survivor straight
-  through, and counts the copies equal to the survivor before emitting all but one.
-  Large counts are emitted in bounded chunks spread over tasks.
+- ``discarded_by_key`` counts identical rows first, ranks the distinct rows within each key
+  and emits all copies of each but one of the first. Large counts are emitted in bounded
+  chunks spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,20 +51,12 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFra
     return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
 
 
-def discarded_by_key(df: DataFrame, survivors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` that lost to ``survivors`` (one row per key, a row of ``df``):
-    per key, n rows of ``df`` give n - 1 rows, all of them except one copy of the
-    survivor. NULL keys equal each other.
+def discarded_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``df`` that ``keep_first_by_key`` leaves out: per key, n rows of ``df`` give
+    n - 1 rows, all of them except one copy of the first. NULL keys equal each other.
     """
-    cols = df.columns
-    s = survivors.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
-    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys])
-    paired = df.join(s, on, "inner")
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
-    others = paired.where(~same).select(*cols)
-    copies = (
-        paired.where(same)
-        .groupBy(*cols)
-        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
-    )
-    return others.unionByName(expand_counts(copies, "_extra"))
+    payload = [*order, *[c for c in df.columns if c not in keys and c not in order]]
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*(payload or keys)))
+    lost = F.col("_copies") - F.when(rank == 1, 1).otherwise(0)
+    return expand_counts(copies.select(*df.columns, lost.alias("_lost")), "_lost")

@@ -3,8 +3,9 @@
 Plans aggregate the trip table first (Spark combines partial aggregates in each task
 before the shuffle, so hot keys such as the busiest pickup zone cost nothing extra) and
 join the zones to the aggregated rows, not to every trip. Vendor, rate and date labels
-follow from the codes of the aggregated rows. Money and distance are summed exactly as
-whole cents and hundredths of a mile.
+follow from the codes of the aggregated rows. Money is summed exactly as whole cents.
+
+The seven dashboard tables also take a summary of the fact (``summarize_fact``) in its place.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from farebox.functions import (
     code_label,
     date_of_key,
     date_parts,
-    fixed_point_sum,
     is_weekend,
     money_sum,
     trim_space,
@@ -48,33 +48,46 @@ def _count() -> F.Column:
 
 
 def _fare_parts(prefix: str = "") -> list[F.Column]:
-    """Partial aggregates for trip counts and exact fare and distance sums."""
+    """Partial aggregates for trip counts and fare and distance sums."""
     return [
         _count().alias(f"{prefix}trips"),
         F.sum(cents("fare_amount")).alias(f"{prefix}fare_cents"),
         F.count("fare_amount").alias(f"{prefix}fares"),
-        F.sum(cents("trip_distance")).alias(f"{prefix}dist_hundredths"),
+        F.sum("trip_distance").alias(f"{prefix}miles"),
         F.count("trip_distance").alias(f"{prefix}distances"),
     ]
 
 
 # ---------------------------------------------------------------- dashboard
 
+FACT_KEYS = ["date_key", "vendor_id", "ratecode_id", "pickup_location_id", "dropoff_location_id"]
+
+
+def summarize_fact(fact: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+    """Trips and fare revenue (``fare_amount``) per combination of ``keys``, of a fact or of a
+    finer summary; NULL counts as a value."""
+    return fact.groupBy(*keys).agg(_trips(fact).alias("trips"), money_sum("fare_amount").alias("fare_amount"))
+
+
+def _trips(fact: DataFrame) -> F.Column:
+    """Number of trips in a fact (its rows) or in a summary of it (its counts)."""
+    return F.coalesce(F.sum("trips"), F.lit(0).cast("long")) if "trips" in fact.columns else _count()
+
 
 def total_trips_revenue(fact: DataFrame) -> DataFrame:
     """Trips and fare revenue over the whole fact; FHV trips count but add no fare."""
-    return fact.agg(_count().alias("trips"), money_sum("fare_amount").alias("revenue"))
+    return fact.agg(_trips(fact).alias("trips"), money_sum("fare_amount").alias("revenue"))
 
 
 def revenue_by_vendor(fact: DataFrame) -> DataFrame:
     """Trips and fare revenue per vendor id (NULL its own row), with the vendor name."""
-    per_vendor = fact.groupBy("vendor_id").agg(_count().alias("trips"), money_sum("fare_amount").alias("revenue"))
+    per_vendor = fact.groupBy("vendor_id").agg(_trips(fact).alias("trips"), money_sum("fare_amount").alias("revenue"))
     return per_vendor.select("vendor_id", code_label("vendor_id", VENDOR_NAMES).alias("vendor_name"), "trips", "revenue")
 
 
 def _per_day(fact: DataFrame, *aggs: F.Column, by: Sequence[str] = ()) -> DataFrame:
     """Dated fact rows aggregated per date key (and ``by``), with year, month and weekday."""
-    per_day = fact.where(F.col("date_key").isNotNull()).groupBy("date_key", *by).agg(_count().alias("trips"), *aggs)
+    per_day = fact.where(F.col("date_key").isNotNull()).groupBy("date_key", *by).agg(_trips(fact).alias("trips"), *aggs)
     day = date_of_key("date_key")
     parts = date_parts(day)
     return per_day.select("*", parts["year"].alias("year"), parts["month"].alias("month"), weekday_name(day).alias("weekday"))
@@ -92,7 +105,7 @@ def trips_by_month(fact: DataFrame) -> DataFrame:
 
 def top_pickup_boroughs(fact: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """The k pickup boroughs with most trips; NULL and unknown zones form one group."""
-    per_zone = fact.groupBy("pickup_location_id").agg(_count().alias("trips"))
+    per_zone = fact.groupBy("pickup_location_id").agg(_trips(fact).alias("trips"))
     labelled = lookup_join(per_zone, zones, "pickup_location_id", "location_id", {"borough": "borough"})
     return (
         labelled.groupBy("borough")
@@ -114,13 +127,13 @@ def busiest_weekday(fact: DataFrame) -> DataFrame:
 
 def ratecode_distribution(fact: DataFrame) -> DataFrame:
     """Trips per rate code (NULL its own row) with the rate description."""
-    per_code = fact.groupBy("ratecode_id").agg(_count().alias("trips"))
+    per_code = fact.groupBy("ratecode_id").agg(_trips(fact).alias("trips"))
     return per_code.select("ratecode_id", code_label("ratecode_id", RATE_DESCRIPTIONS).alias("rate_description"), "trips")
 
 
 def _per_route(fact: DataFrame, zones: DataFrame, *aggs: F.Column) -> DataFrame:
     """Fact rows aggregated per (pickup, dropoff) zone id, labelled with both zones."""
-    per_route = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(_count().alias("trips"), *aggs)
+    per_route = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(_trips(fact).alias("trips"), *aggs)
     out = lookup_join(per_route, zones, "pickup_location_id", "location_id", {"borough": "pickup_borough", "zone": "pickup_zone"})
     return lookup_join(out, zones, "dropoff_location_id", "location_id", {"borough": "dropoff_borough", "zone": "dropoff_zone"})
 
@@ -175,7 +188,7 @@ def route_revenue(fact: DataFrame, k: int = 20) -> DataFrame:
             "dropoff_location_id",
             "trips",
             _dollars("fare_cents").alias("revenue"),
-            (F.col("dist_hundredths") / F.lit(100.0) / F.col("distances")).cast("double").alias("avg_distance"),
+            (F.col("miles") / F.col("distances")).alias("avg_distance"),
         )
         .orderBy(
             F.col("revenue").desc_nulls_last(),
@@ -289,7 +302,7 @@ def daily_trips_and_revenue(unified: DataFrame) -> DataFrame:
         .agg(
             _count().alias("trips"),
             money_sum("fare_amount").alias("revenue"),
-            fixed_point_sum("trip_distance").alias("distance"),
+            F.sum("trip_distance").alias("distance"),
         )
     )
 
@@ -365,13 +378,13 @@ def weekend_vs_weekday(fact: DataFrame) -> DataFrame:
         fact,
         F.sum(cents("fare_amount")).alias("fare_cents"),
         F.count("fare_amount").alias("fares"),
-        F.sum(cents("trip_distance")).alias("dist_hundredths"),
+        F.sum("trip_distance").alias("miles"),
         F.count("trip_distance").alias("distances"),
     )
     return days.groupBy(F.col("weekday").isin(*WEEKEND_DAYS).alias("is_weekend")).agg(
         F.sum("trips").alias("trips"),
         (F.sum("fare_cents") / F.lit(100.0) / F.sum("fares")).cast("double").alias("avg_fare"),
-        (F.sum("dist_hundredths") / F.lit(100.0) / F.sum("distances")).cast("double").alias("avg_distance"),
+        (F.sum("miles") / F.sum("distances")).alias("avg_distance"),
     )
 
 
@@ -383,8 +396,8 @@ def fare_per_mile_by_ratecode(fact: DataFrame) -> DataFrame:
     return (
         fact.where((F.col("trip_distance") > 0) & F.col("fare_amount").isNotNull())
         .groupBy("ratecode_id")
-        .agg(_count().alias("trips"), F.sum(cents("fare_amount")).alias("_fc"), F.sum(cents("trip_distance")).alias("_dh"))
-        .select("ratecode_id", "trips", (F.col("_fc") / F.col("_dh")).cast("double").alias("fare_per_mile"))
+        .agg(_count().alias("trips"), F.sum(cents("fare_amount")).alias("_fc"), F.sum("trip_distance").alias("_miles"))
+        .select("ratecode_id", "trips", (F.col("_fc") / F.lit(100.0) / F.col("_miles")).alias("fare_per_mile"))
     )
 
 
@@ -491,13 +504,13 @@ def average_speed_by_hour(unified: DataFrame) -> DataFrame:
     trips = unified.where((F.col("trip_distance") > 0) & (seconds > 0)).select(F.hour("pickup_datetime").cast("int").alias("hour"), "trip_type", "trip_distance", seconds.alias("_s"))
     return (
         trips.groupBy("hour", "trip_type")
-        .agg(_count().alias("trips"), F.sum(cents("trip_distance")).alias("_dh"), F.sum("_s").alias("_seconds"))
+        .agg(_count().alias("trips"), F.sum("trip_distance").alias("miles"), F.sum("_s").alias("_seconds"))
         .select(
             "hour",
             "trip_type",
             "trips",
-            _dollars("_dh").alias("miles"),
+            "miles",
             (F.col("_seconds") / F.lit(3600.0)).alias("hours"),
-            (F.col("_dh") / F.lit(100.0) / (F.col("_seconds") / F.lit(3600.0))).cast("double").alias("mph"),
+            (F.col("miles") / (F.col("_seconds") / F.lit(3600.0))).alias("mph"),
         )
     )

@@ -1,7 +1,8 @@
 """Trip duration prediction and zone demand forecasting, as grouped aggregations.
 
 Both models are tables of group statistics learned with one aggregation each and applied
-with equi-joins, so training and scoring scale like any grouped query.
+with equi-joins, so training and scoring scale like any grouped query. The duration model
+stores its trips once, as several passes read them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import duration_minutes
+from farebox.session import new_run_dir
 
 # Backoff levels of the duration model, most specific first.
 DURATION_LEVELS = (
@@ -33,6 +35,13 @@ def _duration_features(trips: DataFrame) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder under the shared folder and read back."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def trip_duration_model(unified: DataFrame, holdout_share: float = 0.2, min_support: int = 5) -> DataFrame:
     """Learn trip duration from pickup zone, dropoff zone, hour and weekday; score the
     held-out trips.
@@ -40,28 +49,32 @@ def trip_duration_model(unified: DataFrame, holdout_share: float = 0.2, min_supp
     The trips picked up last (the latest ``holdout_share`` of pickup times) are held
     out; the rest train. The model predicts the median duration of the most specific
     group (zone pair, hour, weekday; then coarser) with at least ``min_support``
-    training trips, or that of all training trips. Medians resist the multi-day and zero-length trips in the feeds.
+    training trips, or that of all training trips. Medians resist the multi-day and
+    zero-length trips in the feeds.
     Returns one row per held-out trip: its features, ``actual_minutes``,
     ``predicted_minutes`` and the backoff ``level`` used (0 = most specific).
     """
-    trips = _duration_features(unified)
+    trips = _stored(_duration_features(unified), "trip-durations")
     # One scalar, collected as microseconds so no time zone applies on the way.
     micros = F.unix_micros("pickup_datetime")
     cutoff = trips.agg(F.percentile_approx(micros, 1.0 - holdout_share, 10000).alias("c")).first()["c"]
     train = trips.where(micros < F.lit(cutoff))
-    test = trips.where(micros >= F.lit(cutoff))
-    scored = test
+    features = list(DURATION_LEVELS[0])
+    medians = train.groupingSets([list(keys) for keys in DURATION_LEVELS], *features).agg(
+        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_n"), F.percentile_approx("minutes", 0.5, 1000).alias("_median")
+    )
+    medians = _stored(medians, "duration-medians")
+    scored = trips.where(micros >= F.lit(cutoff))
     for level, keys in enumerate(DURATION_LEVELS):
-        stats = train.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"), F.percentile_approx("minutes", 0.5, 1000).alias(f"_p{level}")
-        )
+        # A set's id has a bit for each feature left out, the last feature's being the lowest.
+        stats = medians.where(F.col("_set") == 2 ** (len(features) - len(keys)) - 1)
         if keys:
-            scored = scored.join(stats.where(F.col("_n") >= min_support).drop("_n"), list(keys), "left")
+            enough = stats.where(F.col("_n") >= min_support).select(*keys, F.col("_median").alias(f"_p{level}"))
+            scored = scored.join(enough, list(keys), "left")
         else:
             # The global level is one value: collected and attached as a literal.
             overall = stats.first()
-            value = overall[f"_p{level}"] if overall is not None else None
-            scored = scored.withColumn(f"_p{level}", F.lit(value).cast("double"))
+            scored = scored.withColumn(f"_p{level}", F.lit(overall and overall["_median"]).cast("double"))
     predictions = [F.col(f"_p{i}") for i in range(len(DURATION_LEVELS))]
     level = F.coalesce(*[F.when(p.isNotNull(), F.lit(i)) for i, p in enumerate(predictions)])
     return scored.select(

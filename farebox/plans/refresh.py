@@ -7,8 +7,8 @@ One call runs every stage in order, each resuming from its own checkpoint:
 2. silver: each feed conformed and validated, rejects quarantined (streams from bronze);
 3. merge: the clean feeds' new rows, micro-batch by micro-batch, deduplicated on the
    trip key against everything merged before and appended to the unified trips and the
-   fact, the discarded copies to a side table, and the codes and dates that occur to a
-   small log;
+   fact, the discarded copies to a side table, their trips and revenue to the dashboard
+   summary, and the codes and dates that occur to a small log;
 4. gold: the vendor, rate and date dimensions, rebuilt from that log; both zone
    dimensions, and the quarantine of zone lines without a valid id or in conflict,
    rebuilt from the zone change log (batch).
@@ -30,15 +30,17 @@ columns of the months it touches.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from farebox.plans import gold, silver
+from farebox.plans.analytics import FACT_KEYS, summarize_fact
 from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
 from farebox.session import use_wall_clock
 from farebox.sources.landing import ZONE_LOG_SCHEMA, append_new_snapshots, read_zone_files, stamped_trip_files
@@ -64,6 +66,12 @@ TRIP_CODES = StructType(
     ]
 )
 
+# The dashboard summary: per merged batch and combination of fact keys, trips and revenue.
+TRIP_SUMMARY = StructType(
+    [StructField(key, IntegerType(), True) for key in FACT_KEYS]
+    + [StructField("trips", LongType(), True), StructField("fare_amount", DoubleType(), True), StructField("batch_id", LongType(), True)]
+)
+
 # Full refreshes that completed: their number and their folder under the root.
 REBUILDS = StructType([StructField("number", LongType(), True), StructField("folder", StringType(), True)])
 
@@ -134,6 +142,10 @@ class Warehouse:
     def fact(self) -> str:
         return self.path("gold", "fact_trips")
 
+    @property
+    def trip_summary(self) -> str:
+        return self.path("gold", "trip_summary")
+
     def gold(self, name: str) -> str:
         return self.path("gold", name)
 
@@ -203,8 +215,9 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     NULL-safe anti-join that reads only the key columns of the pickup months this batch
     touches: the pickup time is part of the key, so no other month can hold a match.
     The survivors are appended to the unified trips and to the fact, the discarded
-    copies to the duplicates side table, and the vendor codes, rate codes and days that
-    occur to the log that the dimensions are built from.
+    copies to the duplicates side table, the batch's trips and revenue per combination of
+    fact keys to the dashboard summary, and the vendor codes, rate codes and days that occur
+    to the log that the dimensions are built from.
     """
     # Kept for the passes below (the month list, the unified write, the duplicates); a
     # lost block is recomputed from the batch's source files.
@@ -217,6 +230,7 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
     fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_batch(fact.withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"])
+    _write_batch(summarize_fact(fact).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.trip_summary, ["batch_id"])
     day = F.date_trunc("day", "pickup_datetime").alias("pickup_datetime")
     codes = merged.select("vendor_id", "ratecode_id", day).distinct()
     _write_batch(codes.withColumn("batch_id", F.lit(batch_id).cast("long")), wh.trip_codes, ["batch_id"])
@@ -247,7 +261,7 @@ def _merge_survivors(spark: SparkSession, wh: Warehouse, batch: DataFrame, new:
     _write_batch(kept, wh.unified, ["batch_id", "pickup_month"])
     # Discarded copies: those that lost within the batch, and survivors of the batch
     # whose key an earlier batch already holds.
-    within = silver.duplicate_trips([batch], new.select(*TRIP_COLUMNS))
+    within = silver.duplicate_trips([batch])
     across = new.join(seen, match, "left_semi").select(*TRIP_COLUMNS)
     _write_batch(within.unionByName(across).withColumn("batch_id", batch_tag), wh.duplicates, ["batch_id"])
     return True
@@ -304,6 +318,12 @@ def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(wh.fact).select(*FACT_COLUMNS)
 
 
+def read_trip_summary(spark: SparkSession, wh: Warehouse, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+    """Trips and fare revenue (``fare_amount``) per combination of fact keys: the summaries of
+    all merged batches added up. The dashboard tables take it in place of the fact."""
+    return summarize_fact(read_table(spark, wh.trip_summary, TRIP_SUMMARY), keys)
+
+
 def refresh(
     spark: SparkSession,
     landing: Landing,

@@ -77,7 +77,7 @@ class Replay:
 
     @property
     def duplicates(self) -> DataFrame:
-        return silver.duplicate_trips(self.cleans, self.unified)
+        return silver.duplicate_trips(self.cleans)
 
     @property
     def fact(self) -> DataFrame:

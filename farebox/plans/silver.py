@@ -72,9 +72,9 @@ def unify_trips(cleans: Sequence[DataFrame]) -> DataFrame:
     return keep_first_by_key(union_feeds(cleans), TRIP_KEY, SURVIVOR_ORDER)
 
 
-def duplicate_trips(cleans: Sequence[DataFrame], unified: DataFrame) -> DataFrame:
+def duplicate_trips(cleans: Sequence[DataFrame]) -> DataFrame:
     """Clean rows discarded by deduplication: per key, all rows but the survivor."""
-    return discarded_by_key(union_feeds(cleans), unified, TRIP_KEY)
+    return discarded_by_key(union_feeds(cleans), TRIP_KEY, SURVIVOR_ORDER)
 
 
 def feed_quality(bronzes: dict[str, DataFrame], unified: DataFrame) -> DataFrame:

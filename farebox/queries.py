@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import analytics, estimates, gold, models, review, users
-from farebox.plans.refresh import Landing, Warehouse, clean, current_warehouse, land, read_fact, rebuild_warehouse, refresh
+from farebox.plans.audit import audit_warehouse
+from farebox.plans.refresh import (
+    Landing,
+    Warehouse,
+    clean,
+    current_warehouse,
+    land,
+    read_fact,
+    read_trip_summary,
+    rebuild_warehouse,
+    refresh,
+)
 from farebox.plans.replay import FHV, GREEN, YELLOW, Replay, landing_glob, table_path
 from farebox.plans.silver import feed_quality, union_feeds
 from farebox.plans.taxi import Feed
@@ -406,6 +417,18 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return read_fact(spark, current_warehouse(spark, root))
 
 
+def refresh_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse and read the stored dashboard summary per day, vendor and pickup zone."""
+    wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))
+    summary = read_trip_summary(spark, wh, ["date_key", "vendor_id", "pickup_location_id"])
+    return summary.withColumnRenamed("fare_amount", "revenue")
+
+
+def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new warehouse and check that its stored tables agree with each other."""
+    return audit_warehouse(spark, refresh(spark, _landing(folder), new_run_dir(spark, "warehouse")))
+
+
 def streaming_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse, run the hourly pickups stream and read its counts."""
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))

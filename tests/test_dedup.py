@@ -21,7 +21,7 @@ def test_hot_key_keeps_one_survivor_and_lists_the_rest(spark):
     kept = keep_first_by_key(df, ["k"], ["tag", "v"])
     assert sorted((r.k, r.tag, r.v) for r in kept.collect() if r.k is not None) == [(1, "x", 5), (2, "w", 1)]
     assert kept.where(F.col("k").isNull()).first().v == 1
-    lost = discarded_by_key(df, kept, ["k"])
+    lost = discarded_by_key(df, ["k"], ["tag", "v"])
     assert lost.count() == df.count() - kept.count()
     per_row = {(r.k, r.tag): r["count"] for r in lost.groupBy("k", "tag").count().collect()}
     assert per_row == {(1, "x"): 2999, (1, "y"): 200, (None, "z"): 1}

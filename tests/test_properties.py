@@ -30,7 +30,7 @@ def test_dedup_laws(spark, data):
     assert all(n == 1 for n in keys.values())
     assert set(keys) == {(r[0], r[1]) for r in data}
     assert _bag(keep_first_by_key(kept, ["k1", "k2"], ["a", "b"])) == _bag(kept)
-    lost = discarded_by_key(df, kept, ["k1", "k2"])
+    lost = discarded_by_key(df, ["k1", "k2"], ["a", "b"])
     assert _bag(kept) + _bag(lost) == Counter(data)
 
 

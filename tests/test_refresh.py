@@ -285,3 +285,47 @@ def test_rebuilt_table_starts_empty(spark, scratch_dir):
         rebuild_table(rows.limit(expected), path)
         assert read_rebuilt(spark, path).columns == ["id", "name"]
         assert read_rebuilt(spark, path).count() == expected
+
+
+def test_dashboards_from_the_stored_summary_equal_those_from_the_fact(spark, scratch_dir, landed):
+    from farebox.plans import analytics
+    from farebox.plans.refresh import merge_batch, read_fact, read_trip_summary
+
+    root, landing = landed
+    _write_zone_file(root, "zones.csv", ["1,North,Harbor,A", "2,Central,Midtown,A"], datetime(2025, 1, 1))
+    for load in (1, 2):
+        _land_trips(spark, root, load)
+        wh = refresh(spark, landing, f"{scratch_dir}/warehouse")
+    # The last merged batch run again after a stop.
+    merge_batch(spark, wh, spark.read.parquet(wh.unified).where("batch_id = 1").drop("batch_id", "pickup_month"), 1)
+    fact, summary = read_fact(spark, wh), read_trip_summary(spark, wh)
+    zones = read_rebuilt(spark, wh.gold("dim_location_scd1"))
+    for dashboard in (analytics.total_trips_revenue, analytics.revenue_by_vendor, analytics.trips_by_month, analytics.busiest_weekday, analytics.ratecode_distribution):
+        assert sorted(dashboard(summary).collect(), key=repr) == sorted(dashboard(fact).collect(), key=repr)
+    for dashboard in (analytics.top_pickup_boroughs, analytics.top_routes):
+        assert dashboard(summary, zones).collect() == dashboard(fact, zones).collect()
+
+
+def test_audit_counts_a_lost_fact_row_and_an_unknown_key(spark, scratch_dir, landed):
+    from farebox.plans.audit import audit_warehouse
+    from farebox.plans.refresh import read_fact
+
+    root, landing = landed
+    _land_trips(spark, root, 1)
+    _write_zone_file(root, "zones.csv", ["1,North,Harbor,A", "2,Central,Midtown,A"], datetime(2025, 1, 1))
+    _write_zone_file(root, "zones_later.csv", ["1,North,Old Harbor,A"], datetime(2025, 2, 1))
+    wh = refresh(spark, landing, f"{scratch_dir}/warehouse")
+
+    def audit():
+        return {r.check_name: (r.checked, r.violations) for r in audit_warehouse(spark, wh).collect()}
+
+    expected = {"landed": (11, 0), "trip_key": (5, 0), "fact": (5, 0), "vendor": (5, 0), "ratecode": (5, 0), "date": (5, 0), "zone_history": (2, 0), "zone_current": (2, 0)}
+    assert audit() == expected
+    # One fact row less, and its vendor renumbered in another.
+    rows = read_fact(spark, wh).orderBy("fare_amount").collect()
+    changed = spark.createDataFrame([(77, *rows[-1][1:]), *rows[1:-1]], read_fact(spark, wh).schema)
+    wh_fact = f"{scratch_dir}/changed"
+    changed.write.parquet(wh_fact)
+    broken = type("Broken", (Warehouse,), {"fact": wh_fact})(wh.root)
+    found = {r.check_name: r.violations for r in audit_warehouse(spark, broken).collect()}
+    assert found == {name: 0 for name in expected} | {"fact": 1, "vendor": 1}
