@@ -71,10 +71,10 @@ def _known_shingles(items: DataFrame):
     hash slots. It lets few others through, and what it lets through is checked later."""
     count = items.select(F.sum(F.size("shingles"))).first()[0] or 0
     size = min(MAX_SLOTS, 1 << max(16, (32 * count).bit_length()))
-    slots = items.select(F.explode("shingles").alias("s")).select(F.pmod("s", F.lit(size)).alias("slot")).distinct().toArrow()["slot"]
+    slots = items.select(F.explode("shingles").alias("s")).select(F.pmod("s", F.lit(size)).alias("slot")).distinct()
     table = bytearray(size)
-    for slot in slots.to_pylist():
-        table[slot] = 1
+    for row in slots.collect():
+        table[row["slot"]] = 1
     marks = F.lit(bytes(table))
     return lambda shingle: F.substring(marks, F.pmod(shingle, F.lit(size)).cast("int") + 1, 1) == F.lit(b"\x01")
 
