@@ -13,6 +13,7 @@ USER_ATTRIBUTES = ["status", "tier"]
 def user_change_feed(events: DataFrame) -> DataFrame:
     """Events as changes keyed by ``user_id`` in (``ts``, ``event_id``) order:
     ``status`` is the event type (NULL for 'error'), ``tier`` is ``floor(value / 100)``.
+    Events with one user, time and id are ordered by type, then value.
 
     An event without a user or a time names no change that could be placed; those are in
     ``unplaced_events``.
@@ -20,7 +21,7 @@ def user_change_feed(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id",
         F.col("ts").cast("timestamp").alias("ts"),
-        "event_id",
+        F.struct("event_id", "event_type", "value").alias("event"),
         F.when(F.col("event_type") != "error", F.col("event_type")).alias("status"),
         F.floor(F.col("value") / 100).cast("int").alias("tier"),
     )
@@ -34,7 +35,7 @@ def unplaced_events(events: DataFrame) -> DataFrame:
 
 def user_status_scd1(feed: DataFrame) -> DataFrame:
     """Latest known status and tier per user, ignoring NULL updates, with the last ts."""
-    out = scd_type1(feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event_id"], last_sequence_as="last_ts")
+    out = scd_type1(feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event"], last_sequence_as="last_ts")
     return out.select("user_id", "status", "tier", "last_ts")
 
 
@@ -46,5 +47,5 @@ def user_status_scd2(feed: DataFrame) -> DataFrame:
     (hourly chunks cost about the same as daily ones on the test tables).
     """
     return scd_type2(
-        feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event_id"], chunk_by=lambda ts: F.date_trunc("hour", ts)
+        feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event"], chunk_by=lambda ts: F.date_trunc("hour", ts)
     )

@@ -30,6 +30,7 @@ from farebox.session import new_run_dir, use_wall_clock
 from farebox.sources.landing import land_trip_files
 from farebox.sources.tables import read_rebuilt
 from farebox.streaming.jobs import read_hourly_pickups, run_hourly_pickups, run_running_totals, run_trip_zone_labels
+from farebox.streaming.users import read_user_history, run_user_changes
 
 
 def _replay(spark: SparkSession, folder: str) -> Replay:
@@ -424,6 +425,14 @@ def refresh_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.withColumnRenamed("fare_amount", "revenue")
 
 
+def apply_user_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the folder's event files one by one to a new user history and read it."""
+    root = new_run_dir(spark, "user-history")
+    schema = spark.read.parquet(table_path(folder, "events")).schema
+    run_user_changes(spark, landing_glob(folder, "events"), schema, root, max_files_per_batch=1)
+    return read_user_history(spark, root)
+
+
 def warehouse_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse and check that its stored tables agree with each other."""
     return audit_warehouse(spark, refresh(spark, _landing(folder), new_run_dir(spark, "warehouse")))

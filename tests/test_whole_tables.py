@@ -59,7 +59,7 @@ def test_events_without_user_or_time_are_listed(spark):
     rows = [(1, 5, START, "click", 10.0), (2, None, START, "click", 10.0), (3, 5, None, "error", None), (4, None, None, None, None)]
     events = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp, event_type string, value double")
     assert {r.event_id: r.missing for r in users.unplaced_events(events).collect()} == {2: "user_id", 3: "ts", 4: "user_id, ts"}
-    assert [r.event_id for r in users.user_change_feed(events).collect()] == [1]
+    assert [r.event.event_id for r in users.user_change_feed(events).collect()] == [1]
 
 
 def test_only_a_missing_table_counts_as_empty(spark, scratch_dir):
