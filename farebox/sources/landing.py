@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from farebox.plans.silver import stamp_ingestion
 from farebox.plans.taxi import INGESTION, ZONE_CSV
-from farebox.sources.tables import append_stream, append_table, read_table
+from farebox.sources.tables import append_stream, read_table
 
 # Files older than this are still considered new (the file source's default is 7 days).
 MAX_FILE_AGE = "36500d"
@@ -79,10 +79,20 @@ def read_zone_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_new_snapshots(spark: SparkSession, lines: DataFrame, log: str) -> None:
-    """Append to the zone change log the lines of snapshots it does not hold yet.
+    """Append to the zone change log the lines of snapshots it does not hold whole.
 
-    A snapshot is a (file name, landing time) pair; the check makes reruns add nothing.
+    A snapshot is a (file name, landing time) pair with a partition of its own. One with
+    fewer lines in the log than landed, as a stopped run may leave it, is written again.
     """
-    held = read_table(spark, log, ZONE_LOG_SCHEMA).select("file_name", INGESTION).distinct()
-    new = lines.join(held, ["file_name", INGESTION], "left_anti").select(*ZONE_LOG_SCHEMA.fieldNames())
-    append_table(new.hint("rebalance"), log)
+    snapshot = ["file_name", INGESTION]
+    held = read_table(spark, log, ZONE_LOG_SCHEMA).groupBy(*snapshot).agg(F.count("*").alias("n"))
+    landed = lines.groupBy(*snapshot).agg(F.count("*").alias("n"))
+    missing = landed.join(held, [*snapshot, "n"], "left_anti")
+    new = lines.join(missing, snapshot, "left_semi").select(*ZONE_LOG_SCHEMA.fieldNames(), F.xxhash64(*snapshot).alias("snapshot"))
+    (
+        new.hint("rebalance", "snapshot")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot")
+        .parquet(log)
+    )

@@ -329,3 +329,17 @@ def test_audit_counts_a_lost_fact_row_and_an_unknown_key(spark, scratch_dir, lan
     broken = type("Broken", (Warehouse,), {"fact": wh_fact})(wh.root)
     found = {r.check_name: r.violations for r in audit_warehouse(spark, broken).collect()}
     assert found == {name: 0 for name in expected} | {"fact": 1, "vendor": 1}
+
+
+def test_partly_written_zone_snapshot_is_completed(spark, scratch_dir):
+    from farebox.plans import gold
+    from farebox.sources.landing import append_new_snapshots
+    from tests.golden import zone_snapshots
+
+    lines = gold.zone_lines_from_snapshots(zone_snapshots(spark))
+    log = f"{scratch_dir}/log"
+    # A run that stopped after the first of each snapshot's lines.
+    append_new_snapshots(spark, lines.where("LocationID = '1'"), log)
+    for _ in range(2):
+        append_new_snapshots(spark, lines, log)
+        assert sorted(spark.read.parquet(log).drop("snapshot").collect(), key=repr) == sorted(lines.collect(), key=repr)
