@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from farebox.operators import scd_type1, scd_type2
 
 USER_ATTRIBUTES = ["status", "tier"]
+# What orders the events of one user at one time.
+EVENT_ORDER = ["event_id", "event_type", "value"]
 
 
 def user_change_feed(events: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def user_change_feed(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
         "user_id",
         F.col("ts").cast("timestamp").alias("ts"),
-        F.struct("event_id", "event_type", "value").alias("event"),
+        *EVENT_ORDER,
         F.when(F.col("event_type") != "error", F.col("event_type")).alias("status"),
         F.floor(F.col("value") / 100).cast("int").alias("tier"),
     )
@@ -35,7 +37,7 @@ def unplaced_events(events: DataFrame) -> DataFrame:
 
 def user_status_scd1(feed: DataFrame) -> DataFrame:
     """Latest known status and tier per user, ignoring NULL updates, with the last ts."""
-    out = scd_type1(feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event"], last_sequence_as="last_ts")
+    out = scd_type1(feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=EVENT_ORDER, last_sequence_as="last_ts")
     return out.select("user_id", "status", "tier", "last_ts")
 
 
@@ -47,5 +49,5 @@ def user_status_scd2(feed: DataFrame) -> DataFrame:
     (hourly chunks cost about the same as daily ones on the test tables).
     """
     return scd_type2(
-        feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=["event"], chunk_by=lambda ts: F.date_trunc("hour", ts)
+        feed, ["user_id"], "ts", USER_ATTRIBUTES, tie_breakers=EVENT_ORDER, chunk_by=lambda ts: F.date_trunc("hour", ts)
     )
