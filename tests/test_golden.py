@@ -72,7 +72,7 @@ def test_unified_keeps_one_row_per_trip_key(star):
 
 
 def test_duplicates_are_the_rest(star):
-    dups = silver.duplicate_trips(list(star["cleans"].values()), star["unified"]).collect()
+    dups = silver.duplicate_trips(list(star["cleans"].values())).collect()
     assert sorted((d.trip_type, d.dropoff_location_id) for d in dups) == [("fhv", 2), ("green", 3)]
 
 
