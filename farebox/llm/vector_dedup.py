@@ -4,10 +4,9 @@ Vectors of length one are dealt into inverted lists around coarse centres, and t
 (vector minus centre) is coded as one of 256 values in each of eight subspaces. There are as
 many lists as keep about ``LIST`` vectors in each, so the work grows with the vectors.
 
-A neighbour is a step of known length away. A vector searches the lists whose border such a
-step can cross: in a random direction it moves towards a given centre by its length over the
-square root of the dimensions, and ``STEPS`` times that is allowed for. Neighbours right at
-the limit are so missed with a probability below 0.01 per list, nearer ones hardly ever.
+A neighbour is a step of known length away. A vector searches every list whose border such a
+step can cross in any direction and whose farthest vector it can reach, so no neighbour is
+missed, however the vectors are spread.
 
 In a list, a table of distances to the subspace values gives the distance to every coded
 vector; as the coding error of each is stored, no neighbour is lost there, and exact cosines
@@ -36,7 +35,6 @@ FIT_ROWS = 20_000
 BLOCK = 1024
 PARTS = 8
 LIST = 200
-STEPS = 2.4
 
 
 @dataclass(frozen=True)
@@ -142,7 +140,6 @@ def _search(classes: DataFrame, quantizer: Quantizer, cosine: float) -> DataFram
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = shared.value.centres
-        border = STEPS * reach / np.sqrt(centres.shape[1])
         between = np.sqrt(_squares(centres, centres)) + 1e-12
         for batch in batches:
             for start in range(0, len(batch), 1024):
@@ -150,7 +147,7 @@ def _search(classes: DataFrame, quantizer: Quantizer, cosine: float) -> DataFram
                 squares = _squares(_matrix(part["vector"]), centres)
                 own = squares.argmin(1)
                 beyond = (squares - squares.min(1)[:, None]) / (2 * between[own])
-                row, probed = np.nonzero((beyond <= min(border, reach) + 1e-9) & (np.sqrt(squares) - radius <= reach + 1e-9))
+                row, probed = np.nonzero((beyond <= reach + 1e-9) & (np.sqrt(squares) - radius <= reach + 1e-9))
                 yield pa.RecordBatch.from_pydict({"leader": part["leader"].take(pa.array(row)), "vector": part["vector"].take(pa.array(row)), "list": probed})
 
     probes = indexed.select("leader", "vector").mapInArrow(probe, f"leader {kind}, vector array<double>, list long")

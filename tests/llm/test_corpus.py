@@ -96,6 +96,15 @@ def test_vector_links_equal_brute_force(spark):
     assert {i: (r.n_links, r.component_id, r.kept) for i, r in found.items()} == {i: (counts[i], label[i], label[i] == i) for i in found}
 
 
+def test_vector_links_across_lists_of_vectors_that_vary_in_few_directions(spark):
+    dice = np.random.default_rng(5)
+    rows = dice.normal(size=(3000, 6)) @ dice.normal(size=(6, 128))
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    counts = (unit @ unit.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in vector_links(table).collect()} == dict(enumerate(counts.tolist()))
+
+
 def test_boilerplate_stays_once_and_unique_text_untouched(spark):
     shared = "Read more on our other pages"
     texts = [f"own {i}  \n{shared}\nend {i}" for i in range(12)] + [shared, None, "", f" {shared} \nrest", "few sites\nx", "few sites\ny"]
