@@ -1,13 +1,12 @@
-"""Benchmark passages inside documents, by SimHash over item-sized windows.
+"""Benchmark passages inside documents, by exact matches of five-word shingles.
 
-1. A text's windows are as long as the benchmark items and begin where at least three
-   neighbouring shingles also occur in some item. A window that holds four fifths of an
-   item has such a place at or near its start; one without any could not pass step 4.
-2. Each window gets a 64-bit SimHash of its words.
-3. Fingerprints are cut into ``RADIUS + 1`` blocks. Two that differ in at most ``RADIUS``
-   bits agree on a block, so a join on (length, block, value) finds all of them.
-4. A candidate counts if the window holds at least ``least`` of the item's weight in
-   five-word shingles; shingles that several items share weigh less.
+1. A shingle that several items share weighs less. The heaviest shingles of an item are its
+   telling ones: so many that all others together weigh less than ``least`` of the item. A
+   text that holds that share of the item holds a telling shingle.
+2. Telling shingles in texts are looked up in a table of hash slots and confirmed by a join,
+   which names the items each document may hold.
+3. In those documents, a window as long as the item is weighed from every shingle of the item
+   on. The item counts if a window holds at least ``least`` of its weight.
 
 Items of fewer than ``WIDTH`` words are too short to tell a leak and are left out, as are
 null items and texts. Results name ids, so rows without an id give none.
@@ -15,71 +14,76 @@ null items and texts. Results name ids, so rows without an id give none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.storage import store
-from farebox.llm.words import known_shingles_at, run_starts, shingle_hashes, simhash, word_hashes
+from farebox.llm.words import shingle_hashes, word_hashes
 from farebox.operators.star import checked_broadcast
 
 WIDTH = 5
-RUN = 3
-RADIUS = 15
 MAX_SLOTS = 1 << 20
+# Items have long arrays; more of them are joined by a shuffle.
+MAX_BROADCAST_ITEMS = 20_000
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """(doc_id, item_id, similarity, word): each document that holds a benchmark item, the
     share of the item found, and the word (from 0) where the passage begins."""
-    items = benchmark.select(F.col(item_col).alias("item_id"), word_hashes(F.col(text_col)).alias("words")).where((F.size("words") >= WIDTH) & F.col("item_id").isNotNull())
-    items = store(items.select("item_id", "words", F.size("words").alias("length"), F.array_distinct(shingle_hashes(F.col("words"), WIDTH)).alias("shingles")), "items")
-    lengths = sorted(r["length"] for r in items.select("length").distinct().collect())
-    known = _known_shingles(items)
-
-    texts = docs.where(F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
-    marked = texts.select("doc_id", "words", known_shingles_at(F.col("words"), WIDTH, known).alias("at"))
-    begun = marked.select("doc_id", "words", F.explode_outer(run_starts(F.col("at"), RUN)).alias("word")).where("word IS NOT NULL")
-    longest = lengths[-1] if lengths else 1
-    begun = store(begun.select("doc_id", "word", F.slice("words", F.col("word") + 1, longest).alias("words")), "passages")
-
-    windows = begun.select("doc_id", "word", "words", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("length")).where(F.size("words") >= least * F.col("length"))
-    windows = windows.select("doc_id", "word", "length", F.slice("words", F.lit(1), F.col("length")).alias("window"))
-    prints = store(windows.select("doc_id", "word", "length", simhash(F.col("window")).alias("print")), "fingerprints")
-    own = items.select("item_id", F.col("length").alias("item_length"), simhash(F.col("words")).alias("item_print"))
-    blocks = checked_broadcast(store(own.select("*", _blocks(F.col("item_print"))).toDF("item_id", "item_length", "item_print", "item_block", "item_value"), "item-blocks"))
-    near = prints.select("*", _blocks(F.col("print"))).join(
-        blocks, (F.col("length") == F.col("item_length")) & (F.col("block") == F.col("item_block")) & (F.col("value") == F.col("item_value")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    )
-    candidates = near.select("doc_id", "word", "length", "item_id").distinct().join(begun, ["doc_id", "word"])
-    candidates = candidates.select("doc_id", "word", "item_id", shingle_hashes(F.slice("words", F.lit(1), F.col("length")), WIDTH).alias("found"))
-
-    shared = items.select("item_id", F.explode("shingles").alias("shingle"))
-    shared = shared.join(shared.groupBy(F.col("shingle").alias("s")).agg((1 / F.count("*")).alias("weight")), F.col("shingle") == F.col("s"))
-    weights = shared.groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("weights"))
-    checked = candidates.join(checked_broadcast(store(weights, "item-weights")), "item_id")
-    zero = F.lit(0.0)
-    held = F.aggregate(F.filter("weights", lambda w: F.array_contains("found", w["shingle"])), zero, lambda total, w: total + w["weight"])
-    whole = F.aggregate("weights", zero, lambda total, w: total + w["weight"])
-    found = checked.select("doc_id", "item_id", "word", (held / whole).alias("similarity"))
-    best = F.max(F.struct("similarity", (-F.col("word")).alias("word")))
-    found = found.groupBy("doc_id", "item_id").agg(best.alias("best")).where(F.col("best.similarity") >= least)
-    return found.select("doc_id", "item_id", "best.similarity", (-F.col("best.word")).alias("word"))
-
-
-def _known_shingles(items: DataFrame):
-    """A test whether a shingle may occur in an item, by a table of at most ``MAX_SLOTS``
-    hash slots. It lets few others through, and what it lets through is checked later."""
-    count = items.select(F.sum(F.size("shingles"))).first()[0] or 0
-    size = min(MAX_SLOTS, 1 << max(16, (32 * count).bit_length()))
-    slots = items.select(F.explode("shingles").alias("s")).select(F.pmod("s", F.lit(size)).alias("slot")).distinct()
+    shingles = _weighted_shingles(benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text")), least)
+    telling = store(shingles.where("telling").select("item", "shingle"), "telling-shingles")
+    pairs = F.sort_array(F.collect_list(F.struct("weight", "shingle")), asc=False)
+    items = shingles.groupBy("item", "item_id", "length").agg(pairs.alias("pairs"))
+    items = store(items.select("item", "item_id", "length", F.col("pairs.shingle").alias("shingles"), F.col("pairs.weight").alias("weights")), "items")
+
+    texts = docs.where(F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    hashed = lambda rows: rows.select("doc_id", word_hashes(F.col("text")).alias("words")).select("doc_id", shingle_hashes(F.col("words"), WIDTH).alias("found"))
+    hits = hashed(texts).select("doc_id", F.explode_outer(F.filter("found", _may_be_in(telling))).alias("shingle")).where("shingle IS NOT NULL")
+    candidates = store(hits.join(checked_broadcast(telling), "shingle").select("doc_id", "item").distinct(), "leak-candidates")
+
+    named = store(candidates.select("doc_id").distinct(), "leak-documents")
+    searched = store(hashed(texts.join(checked_broadcast(named), "doc_id", "left_semi")), "leak-texts")
+    searched = searched.join(checked_broadcast(candidates), "doc_id").join(checked_broadcast(items, MAX_BROADCAST_ITEMS), "item")
+    places = F.transform("found", lambda s, i: F.struct(i.alias("word"), F.array_position("shingles", s).cast("int").alias("k")))
+    searched = searched.select("doc_id", "item_id", "length", "weights", F.filter(places, lambda p: p["k"] > 0).alias("places"))
+    best = searched.select("doc_id", "item_id", _best_window().alias("best")).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+    return best.where(F.col("best.similarity") >= least).select("doc_id", "item_id", "best.similarity", (-F.col("best.word")).alias("word"))
+
+
+def _weighted_shingles(benchmark: DataFrame, least: float) -> DataFrame:
+    """A row per item and distinct shingle: ``item`` (a key of id and text), ``item_id``,
+    ``length`` in words, ``shingle``, ``weight`` and whether it is ``telling``."""
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where((F.size("words") >= WIDTH) & F.col("item_id").isNotNull())
+    items = items.select(F.xxhash64("item_id", "words").alias("item"), "item_id", F.size("words").alias("length"), shingle_hashes(F.col("words"), WIDTH).alias("shingles"))
+    each = store(items.select("item", "item_id", "length", F.explode("shingles").alias("shingle")).distinct(), "item-shingles")
+    each = each.join(each.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
+    item = Window.partitionBy("item")
+    heavier = F.sum("weight").over(item.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1))
+    spare = (1 - least) * F.sum("weight").over(item) + 1e-9
+    return store(each.withColumn("telling", F.coalesce(heavier, F.lit(0.0)) <= spare), "weighted-shingles")
+
+
+def _may_be_in(telling: DataFrame):
+    """A test whether a shingle may be in ``telling``, by a table of at most ``MAX_SLOTS``
+    hash slots. The fuller the table, the more other shingles pass."""
+    size = min(MAX_SLOTS, 1 << max(16, (256 * telling.count()).bit_length()))
     table = bytearray(size)
-    for row in slots.collect():
+    for row in telling.select(F.pmod("shingle", F.lit(size)).alias("slot")).distinct().collect():
         table[row["slot"]] = 1
     marks = F.lit(bytes(table))
     return lambda shingle: F.substring(marks, F.pmod(shingle, F.lit(size)).cast("int") + 1, 1) == F.lit(b"\x01")
 
 
-def _blocks(fingerprint: Column) -> Column:
-    """A row per block of a fingerprint: ``block`` and ``value``."""
-    bits = 64 // (RADIUS + 1)
-    return F.posexplode(F.array(*[F.shiftrightunsigned(fingerprint, bits * k).bitwiseAND(F.lit((1 << bits) - 1)) for k in range(RADIUS + 1)])).alias("block", "value")
+def _best_window() -> Column:
+    """The largest share of an item in a window, and minus the word where it begins."""
+    zero = F.lit(0.0)
+    # Weights are added in one order, so a whole item has a share of exactly 1.
+    whole = F.aggregate("weights", zero, lambda total, w: total + w)
+
+    def window(first: Column, j: Column) -> Column:
+        near = F.filter(F.slice("places", j + 1, F.col("length") - (WIDTH - 1)), lambda p: p["word"] <= first["word"] + F.col("length") - WIDTH)
+        kinds = F.array_sort(F.array_distinct(F.transform(near, lambda p: p["k"])))
+        held = F.aggregate(kinds, zero, lambda total, k: total + F.get("weights", k - 1))
+        return F.struct((held / whole).alias("similarity"), (-first["word"]).alias("word"))
+
+    return F.array_max(F.transform("places", window))

@@ -41,22 +41,3 @@ def run_starts(at: Column, least: int) -> Column:
         return F.when(~follows & long_enough, p)
 
     return F.array_compact(F.transform(at, start))
-
-
-def simhash(hashes: Column) -> Column:
-    """64-bit fingerprint: each bit is set if most of the hashes have it.
-
-    Every sixteenth bit is counted at once, in the quarters of a long, so up to 65,535
-    hashes count.
-    """
-    zero, half = F.lit(0).cast("long"), F.size(hashes)
-
-    def counts(bit: int) -> Column:
-        return F.aggregate(hashes, zero, lambda total, x: total + F.shiftrightunsigned(x, bit).bitwiseAND(F.lit(0x0001000100010001)))
-
-    def majorities(count: Column, bit: Column) -> Column:
-        one = F.lit(1).cast("long")
-        set_ = [F.when(F.shiftrightunsigned(count, 16 * q).bitwiseAND(F.lit(0xFFFF)) * 2 > half, F.call_function("shiftleft", one, bit + 16 * q)).otherwise(zero) for q in range(4)]
-        return set_[0].bitwiseOR(set_[1]).bitwiseOR(set_[2]).bitwiseOR(set_[3])
-
-    return F.aggregate(F.transform(F.array(*[counts(bit) for bit in range(16)]), majorities), zero, lambda total, x: total.bitwiseOR(x))

@@ -128,6 +128,17 @@ def test_leaks_are_found_whole_and_slightly_changed(spark):
     assert all(r.word == 200 for r in found if r.doc_id < 24)
 
 
+def leaks(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in find_leaks(docs_of(spark, texts), benchmark).collect()}
+
+
+def test_leaks_of_overlapping_items(spark):
+    article = prose(60, 60, 5000)
+    items = [" ".join(article[:40]), " ".join(article[20:]), " ".join(article[25:50])]
+    assert leaks(spark, items, [" ".join(article[10:])]) == {(0, 1), (0, 2)}
+
+
 def test_license_notices(spark):
     texts = [" ".join(prose(1, 50)) + "\nlicensed under the apache license, version 2.0!\nmore", "All rights reserved.", "rights", None, "", "Released under the MIT License. All Rights Reserved"]
     found = {(r.doc_id, r.license) for r in find_licenses(docs_of(spark, texts)).collect()}
