@@ -139,6 +139,12 @@ def test_leaks_of_overlapping_items(spark):
     assert leaks(spark, items, [" ".join(article[10:])]) == {(0, 1), (0, 2)}
 
 
+def test_leaks_with_a_full_table_of_slots(spark, monkeypatch):
+    monkeypatch.setattr("farebox.llm.decontaminate.MAX_SLOTS", 1)
+    item = " ".join(prose(61, 30, 5000))
+    assert leaks(spark, [item], [" ".join(prose(62, 50, 5000)) + f" {item} end"]) == {(0, 0)}
+
+
 def test_license_notices(spark):
     texts = [" ".join(prose(1, 50)) + "\nlicensed under the apache license, version 2.0!\nmore", "All rights reserved.", "rights", None, "", "Released under the MIT License. All Rights Reserved"]
     found = {(r.doc_id, r.license) for r in find_licenses(docs_of(spark, texts)).collect()}
