@@ -145,6 +145,11 @@ def test_leaks_with_a_full_table_of_slots(spark, monkeypatch):
     assert leaks(spark, [item], [" ".join(prose(62, 50, 5000)) + f" {item} end"]) == {(0, 0)}
 
 
+def test_leaks_of_items_of_five_and_six_words(spark):
+    items = ["Who wrote War and Peace?", "What is the capital of France?"]
+    assert leaks(spark, items, [f"Quiz: {items[0]} And: {items[1]} Paris", "what is the capital of Peru"]) == {(0, 0), (0, 1)}
+
+
 def test_license_notices(spark):
     texts = [" ".join(prose(1, 50)) + "\nlicensed under the apache license, version 2.0!\nmore", "All rights reserved.", "rights", None, "", "Released under the MIT License. All Rights Reserved"]
     found = {(r.doc_id, r.license) for r in find_licenses(docs_of(spark, texts)).collect()}
