@@ -150,6 +150,13 @@ def test_leaks_of_items_of_five_and_six_words(spark):
     assert leaks(spark, items, [f"Quiz: {items[0]} And: {items[1]} Paris", "what is the capital of Peru"]) == {(0, 0), (0, 1)}
 
 
+def test_leaks_that_hold_four_fifths_of_an_item(spark):
+    items = [prose(200 + k, 40, 5000) for k in range(80)]
+    around = [prose(300 + k, 40, 5000) for k in range(80)]
+    texts = [a + i[:33] + a for a, i in zip(around, items)] + [a + i[7:] + a for a, i in zip(around, items)]
+    assert leaks(spark, [" ".join(i) for i in items], [" ".join(t) for t in texts]) == {(k, k % 80) for k in range(160)}
+
+
 def test_license_notices(spark):
     texts = [" ".join(prose(1, 50)) + "\nlicensed under the apache license, version 2.0!\nmore", "All rights reserved.", "rights", None, "", "Released under the MIT License. All Rights Reserved"]
     found = {(r.doc_id, r.license) for r in find_licenses(docs_of(spark, texts)).collect()}
