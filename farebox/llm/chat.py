@@ -1,9 +1,7 @@
 """Chat conversations as training text, one example per assistant turn.
 
-An example's context is everything before the reply, and only the reply is trained on. A
-long conversation would repeat its beginning in every example, so rows hold what is new:
-``context`` is the text since the reply before, and an example's whole prompt is all earlier
-rows' text and its own context (``whole_prompts`` spells it out).
+An example's context is the whole conversation before the reply, and only the reply is
+trained on. So the text of all examples grows with the square of a conversation's turns.
 """
 
 from __future__ import annotations
@@ -30,8 +28,8 @@ def unescape(text: Column) -> Column:
 def training_examples(conversations: DataFrame, reply_role: str = "assistant") -> DataFrame:
     """(conv_id, example, context, reply, ending), from ``conv_id``, ``turn``, ``role``, ``text``.
 
-    A conversation's text is ``context``, ``reply`` and ``ending`` of its examples in order.
-    ``reply`` is the part to train on; turns after the last reply make a row without one.
+    ``context`` is all text before the reply, and ``reply`` is the part to train on. Turns
+    after the last reply make a row without one, whose context is the whole conversation.
     Null texts and roles count as empty. Turns with equal numbers are ordered by role and
     text, null numbers come first, and repeated rows are turns of their own.
     """
@@ -44,23 +42,19 @@ def training_examples(conversations: DataFrame, reply_role: str = "assistant") -
     new = F.when(is_reply, head).otherwise(F.concat(head, escape(F.col("text")), F.lit(END)))
     pieces = F.sort_array(F.collect_list(F.struct("at", new.alias("new"))))
     grouped = turns.groupBy("conv_id", "example").agg(pieces.alias("pieces"), F.max(F.when(is_reply, escape(F.col("text")))).alias("reply"))
-    return grouped.select("conv_id", "example", F.array_join("pieces.new", "").alias("context"), "reply", F.when(F.col("reply").isNotNull(), END).otherwise("").alias("ending"))
-
-
-def whole_prompts(examples: DataFrame) -> DataFrame:
-    """``examples`` with a reply, each with its whole ``prompt``. The text grows with the
-    square of a conversation's turns; for exports of ordinary conversations."""
+    grouped = grouped.select("conv_id", "example", F.array_join("pieces.new", "").alias("new"), "reply", F.when(F.col("reply").isNotNull(), END).otherwise("").alias("ending"))
     earlier = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
-    past = F.array_join(F.collect_list(F.concat("context", F.coalesce("reply", F.lit("")), "ending")).over(earlier), "")
-    return examples.select("conv_id", "example", F.concat(past, "context").alias("prompt"), "reply").where("reply IS NOT NULL")
+    past = F.array_join(F.collect_list(F.concat("new", F.coalesce("reply", F.lit("")), "ending")).over(earlier), "")
+    return grouped.select("conv_id", "example", F.concat(past, "new").alias("context"), "reply", "ending")
 
 
 def read_back(examples: DataFrame) -> DataFrame:
     """(conv_id, turns, trained, formatted): each conversation's turns (``role``, ``text``),
     its trained text and its formatted text, parsed from the examples."""
-    text = F.concat("context", F.coalesce("reply", F.lit("")), "ending")
-    rows = F.sort_array(F.collect_list(F.struct("example", text.alias("text"), F.coalesce("reply", F.lit("")).alias("reply"))))
-    whole = examples.groupBy("conv_id").agg(rows.alias("rows")).select("conv_id", F.array_join("rows.text", "").alias("formatted"), unescape_each("rows.reply").alias("trained"))
+    # The last example's text is the whole conversation.
+    text = F.max_by(F.concat("context", F.coalesce("reply", F.lit("")), "ending"), "example")
+    replies = F.sort_array(F.collect_list(F.struct("example", F.coalesce("reply", F.lit("")).alias("reply"))))
+    whole = examples.groupBy("conv_id").agg(text.alias("formatted"), replies.alias("rows")).select("conv_id", "formatted", unescape_each("rows.reply").alias("trained"))
 
     def turn(piece: Column) -> Column:
         parts = F.split(piece, r"<\|text\|>")

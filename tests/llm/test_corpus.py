@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farebox.llm.chat import conversation_digests, training_examples, whole_prompts
+from farebox.llm.chat import conversation_digests, training_examples
 from farebox.llm.components import connected_components
 from farebox.llm.decontaminate import find_leaks
 from farebox.llm.language import identify_language, train_language
@@ -173,8 +173,8 @@ def test_chat_round_trip(spark):
         assert r.n_turns == len(own) and r.loss_chars == len(trained)
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
-    prompts = {r.example: r.prompt for r in whole_prompts(examples).where("conv_id = 1").collect()}
-    assert len(prompts) == 2 and prompts[1].startswith(prompts[0])
+    first, second = examples.where("conv_id = 1 AND reply IS NOT NULL").orderBy("example").collect()
+    assert second.context.startswith(first.context + first.reply + first.ending + "<|role|>user<|text|>é")
 
 
 def test_packing_holds_every_token_once(spark):
