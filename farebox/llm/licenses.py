@@ -1,7 +1,7 @@
 """Licence notices inside documents, by MinHash over overlapping text windows.
 
-Windows are as long as the templates and begin wherever a run of template shingles begins;
-other windows share no shingle with any template, so none of their bands could agree. Each
+A template's windows are as long as it is and begin wherever a run of its own shingles or a
+copy of its first shingle begins, whatever words of other templates stand before. Each
 window has one minimum per band under ``BANDS`` hash functions. A window that holds four
 fifths of a template of its length has a Jaccard similarity of two thirds or more, so all
 bands miss it with a probability of (1/3) ** 16. A retrieved template counts if the text
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.storage import store
-from farebox.llm.words import known_shingles_at, run_starts, shingle_hashes, word_hashes
+from farebox.llm.words import known_shingles_at, shingle_hashes, shingles_at, word_hashes
 
 WIDTH = 3
 BANDS = 16
@@ -53,22 +53,34 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least:
 
     texts = docs.where(F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
     marked = texts.select("doc_id", "words", known_shingles_at(F.col("words"), WIDTH, lambda s: s.isin(known)).alias("at"))
-    begun = marked.select("doc_id", "words", F.explode_outer(run_starts(F.col("at"), 1)).alias("word")).where("word IS NOT NULL")
-    begun = store(begun.select("doc_id", "word", F.slice("words", F.col("word") + 1, lengths[-1] * 5 // 4 + 1).alias("words")), "license-places")
-
-    windows = begun.select("doc_id", "word", "words", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("length"))
-    windows = windows.select("doc_id", "word", "length", shingle_hashes(F.slice("words", F.lit(1), F.col("length")), WIDTH).alias("window"))
-    windows = windows.select("doc_id", "word", "length", _bands(F.col("window")))
-    bands = templates.select("license", F.col("length").alias("l"), _bands(F.col("shingles"))).toDF("license", "l", "b", "v")
+    marked = marked.select("doc_id", "words", shingles_at(F.col("words"), F.col("at"), WIDTH).alias("at"))
+    starts = F.flatten(F.array(*[_starts(r["license"], r["length"], r["shingles"]) for r in rows]))
+    begun = marked.select("doc_id", "words", F.explode_outer(starts).alias("start")).where("start IS NOT NULL")
+    begun = store(begun.select("doc_id", "start.*", F.slice("words", F.col("start.word") + 1, lengths[-1] * 5 // 4 + 1).alias("words")), "license-places")
+
+    windows = begun.select("doc_id", "word", "license", shingle_hashes(F.slice("words", F.lit(1), F.col("length")), WIDTH).alias("window"))
+    windows = windows.select("doc_id", "word", "license", _bands(F.col("window")))
+    bands = templates.select("license", _bands(F.col("shingles"))).toDF("l", "b", "v")
     # As many rows as notices have bands.
-    near = windows.join(F.broadcast(bands), F.expr("length = l AND band = b AND value = v")).select("doc_id", "word", "length", "license").distinct()
-    places = near.join(begun, ["doc_id", "word"]).select("doc_id", "word", "license", shingle_hashes(F.slice("words", F.lit(1), F.ceil(F.col("length") * 1.25).cast("int")), WIDTH).alias("found"))
+    near = windows.join(F.broadcast(bands), F.expr("license = l AND band = b AND value = v")).select("doc_id", "word", "license").distinct()
+    places = near.join(begun, ["doc_id", "word", "license"]).select("doc_id", "word", "license", shingle_hashes(F.slice("words", F.lit(1), F.ceil(F.col("length") * 1.25).cast("int")), WIDTH).alias("found"))
     held = F.size(F.array_intersect("shingles", "found")) / F.size(F.array_distinct("shingles"))
     checked = places.join(F.broadcast(templates.select("license", "shingles")), "license").select("doc_id", "license", held.alias("similarity"), "word")
     best = checked.groupBy("doc_id", "license").agg(F.max(F.struct("similarity", (-F.col("word")).alias("word"))).alias("best")).where(F.col("best.similarity") >= least)
     return best.select("doc_id", "license", "best.similarity", (-F.col("best.word")).alias("word"))
 
 
+def _starts(license: str, length: int, shingles: list[int]) -> Column:
+    """Where windows of one template begin, from ``at`` (known shingles and their places)."""
+
+    def begins(p: Column, j: Column) -> Column:
+        before = F.get("at", j - 1)
+        follows = F.coalesce((before["word"] == p["word"] - 1) & before["shingle"].isin(shingles), F.lit(False))
+        return p["shingle"].isin(shingles) & (~follows | (p["shingle"] == shingles[0]))
+
+    return F.transform(F.filter("at", begins), lambda p: F.struct(p["word"].alias("word"), F.lit(license).alias("license"), F.lit(length).alias("length")))
+
+
 def _bands(shingles: Column) -> Column:
     """A row per band of a window: ``band`` and ``value``, its smallest hash there."""
     return F.posexplode(F.array(*[_least_hash(shingles, band) for band in range(BANDS)])).alias("band", "value")

@@ -32,12 +32,6 @@ def known_shingles_at(hashes: Column, width: int, known: Callable[[Column], Colu
     return F.array_compact(F.transform(hashes, lambda _, i: F.when((i + width <= F.size(hashes)) & known(_shingle(hashes, i, width)), i)))
 
 
-def run_starts(at: Column, least: int) -> Column:
-    """The first position of each run of ``least`` or more neighbours in rising ``at``."""
-
-    def start(p: Column, j: Column) -> Column:
-        follows = F.coalesce(F.get(at, j - 1) == p - 1, F.lit(False))
-        long_enough = F.coalesce(F.get(at, j + (least - 1)) == p + (least - 1), F.lit(False))
-        return F.when(~follows & long_enough, p)
-
-    return F.array_compact(F.transform(at, start))
+def shingles_at(hashes: Column, at: Column, width: int) -> Column:
+    """The shingles that begin at the positions ``at``, each with its position (``word``)."""
+    return F.transform(at, lambda i: F.struct(i.alias("word"), _shingle(hashes, i, width).alias("shingle")))

@@ -158,9 +158,9 @@ def test_leaks_that_hold_four_fifths_of_an_item(spark):
 
 
 def test_license_notices(spark):
-    texts = [" ".join(prose(1, 50)) + "\nlicensed under the apache license, version 2.0!\nmore", "All rights reserved.", "rights", None, "", "Released under the MIT License. All Rights Reserved"]
+    texts = [" ".join(prose(1, 50)) + "\nlicensed under the apache license, version 2.0!\nmore", "All rights reserved.", "rights", None, "", "Released under the MIT License. All Rights Reserved", "This work is licensed under CC BY 4.0."]
     found = {(r.doc_id, r.license) for r in find_licenses(docs_of(spark, texts)).collect()}
-    assert found == {(0, "Apache-2.0"), (1, "All rights reserved"), (5, "MIT"), (5, "All rights reserved")}
+    assert found == {(0, "Apache-2.0"), (1, "All rights reserved"), (5, "MIT"), (5, "All rights reserved"), (6, "CC-BY-4.0")}
 
 
 def test_chat_round_trip(spark):
