@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.alignment import align_tokens, score_links
 from farebox.llm.decontaminate import find_leaks
 from farebox.llm.language import identify_language, train_language
 from farebox.llm.licenses import find_licenses
 from farebox.llm.line_dedup import remove_boilerplate
 from farebox.llm.packing import pack
 from farebox.llm.quality import score_quality, train_quality
+from farebox.llm.scoring import score_texts
 from farebox.llm.sketch_dedup import near_duplicates
 from farebox.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from farebox.llm.vector_dedup import vector_links
@@ -93,3 +95,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in windows of 1024 tokens, with a checksum of each piece's ids."""
     pieces = pack(read(spark, folder, "documents"), vocabulary_file(), window=1024, special=SPECIAL_TOKENS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer agree on every document, with a checksum of its groups."""
+    aligned = align_tokens(read(spark, folder, "documents"), vocabulary_file(), vocabulary_file("piece_bpe_32k.model"))
+    checksum = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", checksum, "links"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of the documents is held out of training."""
+    docs = read(spark, folder, "documents")
+    held_out = in_fold(5, 1)
+    scores = score_texts(docs, vocabulary_file(), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -81,7 +81,8 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     sides = words.select(F.lit(0).alias("side"), "word").union(words.select(F.lit(1), F.reverse("word")))
     length = F.length("word")
     half = F.floor(length / 2).cast("int")
-    edges = store(_edges(sides.select("side", "word", _cut_before(half).alias("first"), length.alias("length"))), "trie-edges")
+    first = F.greatest(F.lit(0), F.least(half, length - 2))
+    edges = store(_edges(sides.select("side", "word", _cut_before(first).alias("first"), length.alias("length"))), "trie-edges")
     states = sides.select("side", "word", _cut_before(F.when(F.col("side") == 0, half).otherwise(F.greatest(F.lit(0), F.least(length - half, length - 2)))).alias("at"), F.lit(0).alias("edits"))
     states = states.withColumn("node", _node("side", "word", F.col("at")))
     found = []
