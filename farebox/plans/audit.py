@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.scd import END, START
-from farebox.plans.refresh import Warehouse, read_fact, read_unified
+from farebox.plans.refresh import Warehouse, read_bronze, read_clean, read_fact, read_rejected, read_unified
 from farebox.plans.taxi import FEEDS, TRIP_KEY, ZONE_ATTRIBUTES
 from farebox.sources.tables import read_rebuilt
 
@@ -47,8 +47,8 @@ def _signed_counts(tables: list[tuple[DataFrame, int, int]]) -> DataFrame:
 def _landed(spark: SparkSession, wh: Warehouse) -> DataFrame:
     tables = []
     for feed in FEEDS:
-        tables.append((spark.read.parquet(wh.bronze(feed)), 1, 1))
-        tables += [(spark.read.parquet(path), 0, -1) for path in (wh.clean(feed), wh.rejected(feed))]
+        tables.append((read_bronze(spark, wh, feed), 1, 1))
+        tables += [(rows, 0, -1) for rows in (read_clean(spark, wh, feed), read_rejected(spark, wh, feed))]
     return _check("landed", _signed_counts(tables), F.sum("n"), F.abs(F.sum("balance")))
 
 

@@ -41,8 +41,9 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from farebox.plans import gold, silver
 from farebox.plans.analytics import FACT_KEYS, summarize_fact
-from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
+from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, SOURCE, SOURCE_FIELD, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
 from farebox.session import use_wall_clock
+from farebox.sources.batches import BatchTable, Layout, read_batches, read_layout, switch_layout
 from farebox.sources.landing import ZONE_LOG_SCHEMA, append_new_snapshots, read_zone_files, stamped_trip_files
 from farebox.sources.tables import (
     append_streams,
@@ -81,6 +82,13 @@ UNIFIED_SCHEMA = StructType(
 )
 
 
+# The fact, the discarded duplicates, and the clean trips of a feed as stored.
+_CENTRAL = {f.name: f for f in [*TRIP.fields, StructField("date_key", IntegerType(), True)]}
+FACT_SCHEMA = StructType([_CENTRAL[c] for c in FACT_COLUMNS] + UNIFIED_SCHEMA.fields[-2:])
+DUPLICATES_SCHEMA = StructType(TRIP.fields + [StructField("batch_id", LongType(), True)])
+STORED_TRIP = StructType(TRIP.fields + [SOURCE_FIELD])
+
+
 @dataclass(frozen=True)
 class Landing:
     """Where raw files land: one Parquet folder (or glob) per trip feed, and the zone
@@ -146,6 +154,23 @@ class Warehouse:
     def trip_summary(self) -> str:
         return self.path("gold", "trip_summary")
 
+    @property
+    def layout(self) -> str:
+        """The log of what counts in the tables that grow by merged batches."""
+        return self.path("layout", "log")
+
+    @property
+    def merged_tables(self) -> dict[str, BatchTable]:
+        """The tables that each merged batch adds to."""
+        day_month = (F.col("date_key") / 100).cast("int")
+        return {
+            "unified_trips": BatchTable(self.unified, UNIFIED_SCHEMA, F.col("pickup_month")),
+            "fact_trips": BatchTable(self.fact, FACT_SCHEMA, F.col("pickup_month")),
+            "duplicate_trips": BatchTable(self.duplicates, DUPLICATES_SCHEMA, pickup_month()),
+            "trip_summary": BatchTable(self.trip_summary, TRIP_SUMMARY, day_month),
+            "trip_codes": BatchTable(self.trip_codes, TRIP_CODES, pickup_month()),
+        }
+
     def gold(self, name: str) -> str:
         return self.path("gold", name)
 
@@ -166,8 +191,29 @@ def land(spark: SparkSession, landing: Landing, wh: Warehouse) -> None:
 
 
 def _bronze_schema(feed: Feed) -> StructType:
-    """A bronze table's schema: the raw columns and the load stamp."""
-    return StructType(feed.raw.fields + [StructField(INGESTION, TimestampType(), True)])
+    """A bronze table's schema: the raw columns, the row's file and the load stamp."""
+    return StructType(feed.raw.fields + [SOURCE_FIELD, StructField(INGESTION, TimestampType(), True)])
+
+
+def _of_live_files(rows: DataFrame, layout: Layout) -> DataFrame:
+    """``rows`` without those of landed files taken back (rows that name no file stay)."""
+    return rows.where(F.coalesce(~F.col(SOURCE).isin(layout.withdrawn), F.lit(True))) if layout.withdrawn else rows
+
+
+def read_bronze(spark: SparkSession, wh: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's landed rows that count, with the file of each."""
+    return _of_live_files(spark.read.schema(_bronze_schema(feed)).parquet(wh.bronze(feed)), read_layout(spark, wh.layout))
+
+
+def read_clean(spark: SparkSession, wh: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's clean trips that count, with the file of each."""
+    return _of_live_files(spark.read.schema(STORED_TRIP).parquet(wh.clean(feed)), read_layout(spark, wh.layout))
+
+
+def read_rejected(spark: SparkSession, wh: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's rejected trips that count, with the file and the reason of each."""
+    schema = StructType(STORED_TRIP.fields + [StructField("reason", StringType(), True)])
+    return _of_live_files(spark.read.schema(schema).parquet(wh.rejected(feed)), read_layout(spark, wh.layout))
 
 
 def clean(spark: SparkSession, wh: Warehouse, lenient: bool = False) -> None:
@@ -177,10 +223,10 @@ def clean(spark: SparkSession, wh: Warehouse, lenient: bool = False) -> None:
     streams = []
     for feed in FEEDS:
         rows = read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
-        streams.append((silver.clean_trips(rows, feed, lenient), wh.clean(feed), wh.checkpoint(f"clean_{feed.tag}")))
+        streams.append((silver.clean_trips(rows, feed, lenient, STORED_TRIP), wh.clean(feed), wh.checkpoint(f"clean_{feed.tag}")))
         rows = read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
         streams.append(
-            (silver.rejected_trips(rows, feed, lenient), wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}"))
+            (silver.rejected_trips(rows, feed, lenient, STORED_TRIP), wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}"))
         )
     append_streams(streams)
 
@@ -231,16 +277,20 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
     _write_batch(fact.withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"])
     _write_batch(summarize_fact(fact).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.trip_summary, ["batch_id"])
+    _write_batch(trip_codes(merged).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.trip_codes, ["batch_id"])
+
+
+def trip_codes(trips: DataFrame) -> DataFrame:
+    """The vendor codes, rate codes and days that occur together in the trips."""
     day = F.date_trunc("day", "pickup_datetime").alias("pickup_datetime")
-    codes = merged.select("vendor_id", "ratecode_id", day).distinct()
-    _write_batch(codes.withColumn("batch_id", F.lit(batch_id).cast("long")), wh.trip_codes, ["batch_id"])
+    return trips.select("vendor_id", "ratecode_id", day).distinct()
 
 
 def merged_keys(spark: SparkSession, wh: Warehouse, months: list[int], before_batch: int) -> DataFrame:
     """Trip keys merged by batches before ``before_batch`` in the given pickup months,
     as ``_seen_<key>`` columns. Both conditions are on partition columns, so only those
     months' folders are listed and only the key columns are read."""
-    history = read_table(spark, wh.unified, UNIFIED_SCHEMA).where(
+    history = _merged(spark, wh, "unified_trips").where(
         F.col("pickup_month").isin(months) & (F.col("batch_id") < before_batch)
     )
     return history.select(*[F.col(k).alias(f"_seen_{k}") for k in TRIP_KEY])
@@ -279,7 +329,9 @@ def merge(spark: SparkSession, wh: Warehouse, max_files_per_batch: int = MERGE_M
     No watermark: a trip of any age is checked against the history of its own pickup
     month and is never dropped as late. No per-key state is kept between batches.
     """
-    feeds = [read_table_stream(spark, wh.clean(feed), TRIP, max_files_per_batch) for feed in FEEDS]
+    layout = read_layout(spark, wh.layout)
+    feeds = [_of_live_files(read_table_stream(spark, wh.clean(feed), STORED_TRIP, max_files_per_batch), layout) for feed in FEEDS]
+    feeds = [rows.select(*TRIP_COLUMNS) for rows in feeds]
     query = (
         reduce(DataFrame.unionByName, feeds)
         .writeStream.foreachBatch(lambda batch, batch_id: merge_batch(spark, wh, batch, batch_id))
@@ -293,7 +345,7 @@ def merge(spark: SparkSession, wh: Warehouse, max_files_per_batch: int = MERGE_M
 def build_trip_dimensions(spark: SparkSession, wh: Warehouse) -> None:
     """Gold: rebuild the vendor, rate and date dimensions from the codes and days of every
     merged batch (a few rows per day), so a corrected label reaches codes seen long ago."""
-    codes = read_table(spark, wh.trip_codes, TRIP_CODES)
+    codes = _merged(spark, wh, "trip_codes")
     for name, build in TRIP_DIMENSIONS.items():
         rebuild_table(build(codes), wh.gold(name))
 
@@ -308,20 +360,29 @@ def build_zone_dimensions(spark: SparkSession, wh: Warehouse) -> None:
     rebuild_table(gold.dim_location_scd2(feed), wh.gold("dim_location_scd2"))
 
 
+def _merged(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    return read_batches(spark, name, wh.merged_tables[name], read_layout(spark, wh.layout))
+
+
 def read_unified(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The unified trips in the common trip schema."""
-    return read_table(spark, wh.unified, UNIFIED_SCHEMA).select(*TRIP_COLUMNS)
+    return _merged(spark, wh, "unified_trips").select(*TRIP_COLUMNS)
+
+
+def read_duplicates(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The clean trips that deduplication discarded."""
+    return _merged(spark, wh, "duplicate_trips").select(*TRIP_COLUMNS)
 
 
 def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The trip fact (keys and measures)."""
-    return spark.read.parquet(wh.fact).select(*FACT_COLUMNS)
+    return _merged(spark, wh, "fact_trips").select(*FACT_COLUMNS)
 
 
 def read_trip_summary(spark: SparkSession, wh: Warehouse, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
     """Trips and fare revenue (``fare_amount``) per combination of fact keys: the summaries of
     all merged batches added up. The dashboard tables take it in place of the fact."""
-    return summarize_fact(read_table(spark, wh.trip_summary, TRIP_SUMMARY), keys)
+    return summarize_fact(_merged(spark, wh, "trip_summary"), keys)
 
 
 def refresh(
@@ -370,9 +431,15 @@ def rebuild_warehouse(
 
     One small file, written last, switches all tables at once. Replaced tables stay on
     disk, so running readers finish; delete their folders when none is left.
+
+    The zone change log is carried over, as a zone file may have been rewritten since it was
+    read. Landed trip files that were taken back stay so.
     """
     folder = uuid.uuid4().hex[:12]
+    current = current_warehouse(spark, warehouse_root)
     wh = Warehouse(Warehouse(warehouse_root).path("rebuilds", folder))
+    append_new_snapshots(spark, read_table(spark, current.zone_log, ZONE_LOG_SCHEMA).select(*ZONE_LOG_SCHEMA.fieldNames()), wh.zone_log)
+    switch_layout(spark, wh.layout, Layout(withdrawn=read_layout(spark, current.layout).withdrawn))
     _refresh_tables(spark, landing, wh, max_files_per_batch, lenient)
     completed = _completed_rebuilds(warehouse_root)
     last = read_table(spark, completed, REBUILDS).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]

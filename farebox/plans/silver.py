@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.operators import (
     all_rules_pass,
@@ -21,7 +22,7 @@ from farebox.operators import (
     keep_first_by_key,
     some_rule_fails,
 )
-from farebox.plans.taxi import FEEDS, INGESTION, SURVIVOR_ORDER, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
+from farebox.plans.taxi import FEEDS, INGESTION, SURVIVOR_ORDER, TRIP, TRIP_KEY, Feed
 
 
 def load_time_literal(load_time: datetime | str | None) -> Column:
@@ -36,28 +37,29 @@ def stamp_ingestion(raw: DataFrame, load_time: datetime | str | None = None) ->
     return raw.select("*", load_time_literal(load_time).alias(INGESTION))
 
 
-def conform_feed(bronze: DataFrame, feed: Feed, lenient: bool = False) -> DataFrame:
-    """Landed rows of ``feed`` in the common trip schema, before validation.
+def conform_feed(bronze: DataFrame, feed: Feed, lenient: bool = False, schema: StructType = TRIP) -> DataFrame:
+    """Landed rows of ``feed`` in the common trip schema, before validation. ``schema`` may add
+    columns that the landed rows have.
 
     Casts are strict: a value that does not fit its type (a NaN passenger count, a zone
     id beyond the int range) fails the job. ``lenient=True`` turns such values into
     NULLs instead.
     """
-    return conform(bronze, TRIP, feed.renames, {"trip_type": feed.tag}, lenient=lenient)
+    return conform(bronze, schema, feed.renames, {"trip_type": feed.tag}, lenient=lenient)
 
 
-def clean_trips(bronze: DataFrame, feed: Feed, lenient: bool = False) -> DataFrame:
+def clean_trips(bronze: DataFrame, feed: Feed, lenient: bool = False, schema: StructType = TRIP) -> DataFrame:
     """Conformed rows of ``feed`` that pass all its rules (repeats kept)."""
-    return conform_feed(bronze, feed, lenient).where(all_rules_pass(feed.rules()))
+    return conform_feed(bronze, feed, lenient, schema).where(all_rules_pass(feed.rules()))
 
 
-def rejected_trips(bronze: DataFrame, feed: Feed, lenient: bool = False) -> DataFrame:
+def rejected_trips(bronze: DataFrame, feed: Feed, lenient: bool = False, schema: StructType = TRIP) -> DataFrame:
     """Conformed rows of ``feed`` that fail a rule, with ``reason``: the first rule failed."""
     rules = feed.rules()
     return (
-        conform_feed(bronze, feed, lenient)
+        conform_feed(bronze, feed, lenient, schema)
         .where(some_rule_fails(rules))
-        .select(*TRIP_COLUMNS, first_failed_rule(rules).alias("reason"))
+        .select(*schema.fieldNames(), first_failed_rule(rules).alias("reason"))
     )
 
 

@@ -108,6 +108,10 @@ TRIP = _schema(
 )
 TRIP_COLUMNS = TRIP.fieldNames()
 
+# The landed file that a stored row came from, kept beside the columns of bronze and clean tables.
+SOURCE = "source_file"
+SOURCE_FIELD = StructField(SOURCE, StringType(), True)
+
 # Trip fact: keys and measures only.
 FACT_COLUMNS = [
     "vendor_id",

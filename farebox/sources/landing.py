@@ -13,14 +13,16 @@ new lines under its new time.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
+from farebox.operators import conform
 from farebox.plans.silver import stamp_ingestion
-from farebox.plans.taxi import INGESTION, ZONE_CSV
-from farebox.sources.tables import append_stream, read_table
+from farebox.plans.taxi import INGESTION, SOURCE, ZONE_CSV
+from farebox.sources.tables import append_stream, keep_readable, read_table, run_until_caught_up
 
 # Files older than this are still considered new (the file source's default is 7 days).
 MAX_FILE_AGE = "36500d"
@@ -30,6 +32,11 @@ ZONE_LOG_SCHEMA = StructType(
     ZONE_CSV.fields + [StructField("file_name", StringType(), True), StructField(INGESTION, TimestampType(), True)]
 )
 
+# What Spark lists of a file; only the path is read.
+_FILE_LIST = StructType(
+    [StructField("path", StringType()), StructField("modificationTime", TimestampType()), StructField("length", LongType()), StructField("content", BinaryType())]
+)
+
 
 def trip_file_stream(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     """Parquet files under ``source`` (a folder or a glob; the file stream source does not
@@ -39,9 +46,10 @@ def trip_file_stream(spark: SparkSession, source: str, schema: StructType) -> Da
 
 
 def stamped_trip_files(spark: SparkSession, source: str, schema: StructType, load_time: datetime | str | None = None) -> DataFrame:
-    """New files of a trip feed with every source column and the load stamp (one value
-    per micro-batch)."""
-    return stamp_ingestion(trip_file_stream(spark, source, schema), load_time)
+    """New files of a trip feed with every source column, the path of each row's file and the
+    load stamp (one value per micro-batch)."""
+    rows = trip_file_stream(spark, source, schema).select("*", F.col("_metadata.file_path").alias(SOURCE))
+    return stamp_ingestion(rows, load_time)
 
 
 def land_trip_files(
@@ -54,7 +62,39 @@ def land_trip_files(
 ) -> None:
     """Append the new files of a trip feed to its bronze table, stamped with the load time
     (one value per micro-batch)."""
-    append_stream(stamped_trip_files(spark, source, schema, load_time), bronze, checkpoint)
+    append_stream(stamped_trip_files(spark, source, schema, load_time).drop(SOURCE), bronze, checkpoint)
+
+
+def land_drifted_files(spark: SparkSession, source: str, schema: StructType, bronze: str, checkpoint: str, max_files_per_load: int = 1000) -> None:
+    """Append the new files of a feed to its bronze table in the columns of ``schema``, whatever
+    columns, types and spellings each file has.
+
+    A file stream tells which files are new. Their footers tell how they are laid out; files laid
+    out alike are read and cast together. Columns are matched whatever their case, those that a
+    file lacks are NULL, and a value that doesn't fit its column fails the load. Each load is a
+    partition of its own, which a stopped load writes again. Read the table with
+    ``read_drifted``.
+    """
+
+    def append(files: DataFrame, load: int) -> None:
+        layouts: dict[str, list[str]] = {}
+        for row in files.orderBy("path").collect():
+            layouts.setdefault(spark.read.parquet(row.path).schema.json(), []).append(row.path)
+        groups = [conform(spark.read.parquet(*paths), schema) for paths in layouts.values()]
+        if groups:
+            rows = stamp_ingestion(reduce(DataFrame.unionByName, groups)).withColumn("load", F.lit(load).cast("long"))
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(bronze)
+
+    files = spark.readStream.format("binaryFile").schema(_FILE_LIST).option("maxFileAge", MAX_FILE_AGE)
+    files = files.option("maxFilesPerTrigger", str(max_files_per_load)).load(source).select("path")
+    query = files.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_until_caught_up(query)
+
+
+def read_drifted(spark: SparkSession, bronze: str, schema: StructType) -> DataFrame:
+    """The rows that ``land_drifted_files`` landed, with their load time."""
+    columns = StructType(schema.fields + [StructField(INGESTION, TimestampType(), True)])
+    return read_table(spark, bronze, columns).select(*columns.fieldNames())
 
 
 def read_zone_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +136,4 @@ def append_new_snapshots(spark: SparkSession, lines: DataFrame, log: str) -> Non
         .partitionBy("snapshot")
         .parquet(log)
     )
+    keep_readable(spark, log, new.schema)

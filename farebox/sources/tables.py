@@ -116,9 +116,14 @@ def rebuild_table(df: DataFrame, path: str) -> None:
         .partitionBy(SNAPSHOT_COLUMN)
         .parquet(path)
     )
-    if not table_exists(df.sparkSession, path):
-        # No rows make no partition; a file without rows holds the schema until there is one.
-        append_table(df.sparkSession.createDataFrame([], rows.schema).coalesce(1), path)
+    keep_readable(df.sparkSession, path, rows.schema)
+
+
+def keep_readable(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Give a partitioned table without any partition yet a file without rows, which holds its
+    schema until there is one."""
+    if not table_exists(spark, path):
+        append_table(spark.createDataFrame([], schema).coalesce(1), path)
 
 
 def read_rebuilt(spark: SparkSession, path: str) -> DataFrame:

@@ -16,15 +16,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from farebox.functions import cents
 from farebox.operators import lookup_join
 from farebox.plans.refresh import UNIFIED_SCHEMA
 from farebox.plans.taxi import FACT_COLUMNS, TRIP
 from farebox.session import ROCKSDB_PROVIDER
+from farebox.sources.batches import BatchTable, pack_batches, read_batches, read_layout
 from farebox.sources.tables import read_rebuilt, read_table_stream, rebuild_table, run_until_caught_up
 
 
+HOURLY_PICKUPS = StructType(
+    [StructField("window_start", TimestampType()), StructField("window_end", TimestampType()), StructField("pickup_location_id", IntegerType())]
+    + [StructField("trips", LongType()), StructField("batch_id", LongType())]
+)
+
+
 def _state_in_rocksdb(spark: SparkSession) -> None:
     """Keep aggregation state in RocksDB (on local disk, checkpointed incrementally)
     rather than on the JVM heap. A query restarted from an existing checkpoint keeps the
@@ -94,9 +102,20 @@ def run_hourly_pickups(spark: SparkSession, unified: str, output: str, checkpoin
     _follow_merged_batches(spark, unified, output, checkpoint, lambda trips: hourly_pickups(trips, "batch_id"))
 
 
+def _pickup_table(output: str) -> BatchTable:
+    return BatchTable(output, HOURLY_PICKUPS, F.year("window_start") * 100 + F.month("window_start"))
+
+
+def compact_hourly_pickups(spark: SparkSession, output: str) -> None:
+    """Pack the counts of all batches but the newest, which may still be counted again."""
+    table = _pickup_table(output)
+    newest = table.batches(spark).agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
+    pack_batches(spark, "hourly_pickups", table, f"{output}_layout", newest - 1, ["window_start", "pickup_location_id"])
+
+
 def read_hourly_pickups(spark: SparkSession, output: str) -> DataFrame:
     """Current hourly pickup counts: per window and zone, the sum over all merged batches."""
-    counts = spark.read.parquet(output)
+    counts = read_batches(spark, "hourly_pickups", _pickup_table(output), read_layout(spark, f"{output}_layout"))
     return counts.groupBy("window_start", "window_end", "pickup_location_id").agg(F.sum("trips").alias("trips"))
 
 
