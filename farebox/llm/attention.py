@@ -56,7 +56,7 @@ class AttentionModel:
         # Beyond this bound, sums of exponentials could overflow.
         np.minimum(score, 60, out=score)
         np.exp(score, out=score)
-        score /= score.sum(-1, keepdims=True)
+        score /= score.sum(-1, keepdims=True) + np.float32(1e-30)
         return score
 
     def _by_class(self, entries: np.ndarray):

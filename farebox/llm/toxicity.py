@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from farebox.llm.hashing import NOT_WORD, Words, text_chunks
 from farebox.llm.storage import store
@@ -146,8 +147,9 @@ def _features(texts: DataFrame, lexicon: Lexicon, labelled: bool) -> DataFrame:
                 out = {"doc_id": batch["doc_id"][start:end], "features": pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.float64()))}
                 yield pa.RecordBatch.from_pydict(out | ({"label": pa.array(labels)} if labelled else {}))
 
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, features array<double>" + ", label double" * labelled
-    return texts.mapInArrow(run, schema).withColumn("features", array_to_vector("features"))
+    # Types as objects: a row used as doc_id may have columns of any name.
+    schema = StructType([texts.schema["doc_id"], StructField("features", ArrayType(DoubleType()))])
+    return texts.mapInArrow(run, schema.add("label", DoubleType()) if labelled else schema).withColumn("features", array_to_vector("features"))
 
 
 def train_toxicity(labelled: DataFrame, rows: int = 8000, trees: int = 15) -> ToxicityModel:
