@@ -38,11 +38,11 @@ class TokenizerPair:
     def __init__(self, ranks: bytes, model: bytes):
         self.a = encoding_of(ranks)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
+        a_bytes = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.a_sizes, self.b_sizes = (np.array(list(map(len, table))) for table in (self.a_bytes, self.b_bytes))
-        self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, table))) for table in (a_bytes, self.b_bytes))
+        self.names = list(map(str, range(max(len(a_bytes), len(self.b_bytes)))))
         # A piece with a blank behind a letter could reach over a seam.
         self.seams = not any("▁" in p.lstrip("▁") for p in pieces)
         self.known: dict[str, tuple | None] = {}
@@ -60,8 +60,8 @@ class TokenizerPair:
         for part, b in zip(new, ids):
             b = b if part[0] == " " else b[2:]
             a = text_ids(self.a, part)
-            spelt = part.encode()
-            same = b"".join(map(self.a_bytes.__getitem__, a)) == spelt == b"".join(map(self.b_bytes.__getitem__, b))
+            # Byte-level tokens always spell their text.
+            same = part.encode() == b"".join(map(self.b_bytes.__getitem__, b))
             self.known[part] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
 
 
@@ -124,8 +124,8 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, id_col: str
     to a blank and the text; ``model_file`` is a sentencepiece model that adds that blank itself.
     ``groups`` lists the ids of each group as ``a1,a2|b1``, parted by semicolons. ``links`` holds
     each distinct ``pair`` of ids that share a group (first id times 2 ** 32 plus the second) and
-    the ``times`` it does. Null and empty texts, and those that the tokens of either side
-    don't spell byte by byte, have no tokens.
+    the ``times`` it does. Null and empty texts, and those that the pieces don't spell byte
+    by byte, have no tokens.
     """
     files = []
     for path in (ranks_file, model_file):
