@@ -343,3 +343,15 @@ def test_partly_written_zone_snapshot_is_completed(spark, scratch_dir):
     for _ in range(2):
         append_new_snapshots(spark, lines, log)
         assert sorted(spark.read.parquet(log).drop("snapshot").collect(), key=repr) == sorted(lines.collect(), key=repr)
+
+
+def test_full_refresh_keeps_versions_of_a_rewritten_zone_file(spark, scratch_dir, landed):
+    from farebox.plans.refresh import rebuild_warehouse
+
+    root, landing = landed
+    for month, name in ((1, "Harbor"), (2, "Harbor Point")):
+        _write_zone_file(root, "zones.csv", [f"1,North,{name},A"], datetime(2025, month, 1))
+        refresh(spark, landing, f"{scratch_dir}/warehouse")
+    built = rebuild_warehouse(spark, landing, f"{scratch_dir}/warehouse")
+    history = read_rebuilt(spark, built.gold("dim_location_scd2")).orderBy("__START_AT").collect()
+    assert [r.zone for r in history] == ["Harbor", "Harbor Point"]
