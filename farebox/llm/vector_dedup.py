@@ -2,11 +2,13 @@
 
 Vectors of length one are dealt into inverted lists around coarse centres, and the rest
 (vector minus centre) is coded as one of 256 values in each of eight subspaces. There are as
-many lists as keep about ``LIST`` vectors in each, so the work grows with the vectors.
+many lists as keep about ``LIST`` vectors in each, up to a fifth of ``FIT_ROWS``; beyond that
+the lists grow.
 
-A neighbour is a step of known length away. A vector searches every list whose border such a
-step can cross in any direction and whose farthest vector it can reach, so no neighbour is
-missed, however the vectors are spread.
+A vector also searches the lists around its own whose border is near. How near is measured:
+``ASKED`` vectors are compared with all others, and the border that their farthest neighbour
+lies across, with a margin, holds for every vector. Vectors that vary in few directions thus
+search more lists than vectors whose neighbours lie anywhere around them.
 
 In a list, a table of distances to the subspace values gives the distance to every coded
 vector; as the coding error of each is stored, no neighbour is lost there, and exact cosines
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ FIT_ROWS = 20_000
 BLOCK = 1024
 PARTS = 8
 LIST = 200
+ASKED = 2048
+MARGIN = 1.25
 
 
 @dataclass(frozen=True)
@@ -91,35 +96,62 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     that cosine), ``component_id`` (smallest id reachable by links) and ``kept``.
 
     Vectors that are null, zero or hold null or non-finite values link with nothing, as do
-    rows without an id and vectors of another length than most.
+    rows without an id. Vectors of different lengths don't link; each length is searched on its
+    own, so there should be few.
     """
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = store(rows.select("vec_id", F.when(usable, F.col("vector")).alias("vector")), "vectors")
-    length = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    classes = rows.where(F.size("vector") == (length["n"] if length else 0)).groupBy("vector").agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
+    classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
     classes = store(classes, "vector-classes")
-    total = classes.count()
-    links = None
-    if total:
-        sample = _matrix(labelled_sample(classes, FIT_ROWS, "leader").select("vector").toArrow()["vector"])
-        quantizer = fit_quantizer(sample, int(np.clip(total // LIST, 1, FIT_ROWS // 5)))
-        found = store(_search(classes, quantizer, cosine), "vector-links")
+    lengths = classes.groupBy(F.size("vector").alias("length")).count().where("count > 1").orderBy("length").collect()
+    found = [_search(classes.where(F.size("vector") == r["length"]), r["count"], cosine) for r in lengths]
+    if found:
+        found = store(reduce(DataFrame.union, found), "vector-links")
         links = found.groupBy("a").agg(F.sum("n").alias("n")).where("n > 0")
         groups = connected_components(found.select("a", "b"))
         named = classes.join(links, F.col("leader") == F.col("a"), "left").join(groups, F.col("leader") == F.col("id"), "left")
-        named = named.select(F.col("vector").alias("v"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "leader").alias("component"))
-        rows = rows.join(named, F.col("vector") == F.col("v"), "left")
     else:
-        rows = rows.withColumns({"n": F.lit(0), "component": F.col("vec_id")})
+        named = classes.withColumns({"n": F.lit(0), "component": F.col("leader")})
+    named = named.select(F.col("vector").alias("v"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "leader").alias("component"))
+    rows = rows.join(named, F.col("vector") == F.col("v"), "left")
     component = F.coalesce("component", "vec_id")
     return rows.select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
-def _search(classes: DataFrame, quantizer: Quantizer, cosine: float) -> DataFrame:
+def _border(indexed: DataFrame, asked: np.ndarray, q: Quantizer, cosine: float) -> float:
+    """How far beyond the border of its own list a vector has to search for its neighbours."""
+    shared = indexed.sparkSession.sparkContext.broadcast((asked, _beyond(asked, q.centres)[0]))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, beyond = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK):
+                part = batch.slice(start, BLOCK)
+                row, column = np.nonzero(asked @ _matrix(part["vector"]).T >= cosine)
+                if len(row):
+                    yield pa.RecordBatch.from_pydict({"beyond": [beyond[row, part["list"].to_numpy()[column]].max()]})
+
+    farthest = indexed.select("vector", "list").mapInArrow(measure, "beyond double").agg(F.max("beyond")).first()[0] or 0.0
+    # Where hardly any vector has a neighbour: two deviations of a step in a random direction.
+    reach = np.sqrt(2 - 2 * cosine)
+    return min(reach, max(MARGIN * farthest, 2 * reach / np.sqrt(asked.shape[1]))) + 1e-9
+
+
+def _beyond(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distance of each row to the border between its own list and every other, and to the
+    centres."""
+    squares = _squares(rows, centres)
+    between = np.sqrt(_squares(centres[squares.argmin(1)], centres)) + 1e-12
+    return (squares - squares.min(1)[:, None]) / (2 * between), np.sqrt(squares)
+
+
+def _search(classes: DataFrame, total: int, cosine: float) -> DataFrame:
     """(a, b, n): per block, how many vectors ``a`` links to, and links that join the same
-    groups as all links of the block."""
+    groups as all links of the block. ``classes`` holds ``total`` vectors of one length."""
+    sample = _matrix(labelled_sample(classes, FIT_ROWS, "leader").select("vector").toArrow()["vector"])
+    quantizer = fit_quantizer(sample, max(1, total // LIST))
     shared = classes.sparkSession.sparkContext.broadcast(quantizer)
     reach = np.sqrt(2 - 2 * cosine)
     kind = classes.schema["leader"].dataType.simpleString()
@@ -137,17 +169,16 @@ def _search(classes: DataFrame, quantizer: Quantizer, cosine: float) -> DataFram
     indexed = store(classes.mapInArrow(index, f"leader {kind}, copies long, vector array<double>, list long, radius double, code binary, off double"), "vector-index")
     radii = dict(indexed.groupBy("list").agg(F.max("radius")).toArrow().to_pandas().itertuples(index=False, name=None))
     radius = np.array([radii.get(k, -np.inf) for k in range(len(quantizer.centres))])
+    chosen = np.random.default_rng(7).permutation(len(sample))[:ASKED]
+    border = _border(indexed, sample[chosen], quantizer, cosine)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = shared.value.centres
-        between = np.sqrt(_squares(centres, centres)) + 1e-12
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
-                squares = _squares(_matrix(part["vector"]), centres)
-                own = squares.argmin(1)
-                beyond = (squares - squares.min(1)[:, None]) / (2 * between[own])
-                row, probed = np.nonzero((beyond <= reach + 1e-9) & (np.sqrt(squares) - radius <= reach + 1e-9))
+            for start in range(0, len(batch), BLOCK):
+                part = batch.slice(start, BLOCK)
+                beyond, away = _beyond(_matrix(part["vector"]), centres)
+                row, probed = np.nonzero((beyond <= border) & (away - radius <= reach + 1e-9))
                 yield pa.RecordBatch.from_pydict({"leader": part["leader"].take(pa.array(row)), "vector": part["vector"].take(pa.array(row)), "list": probed})
 
     probes = indexed.select("leader", "vector").mapInArrow(probe, f"leader {kind}, vector array<double>, list long")

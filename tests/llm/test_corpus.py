@@ -19,7 +19,7 @@ from farebox.llm.chat import conversation_digests, training_examples
 from farebox.llm.components import connected_components
 from farebox.llm.decontaminate import find_leaks
 from farebox.llm.language import identify_language, train_language
-from farebox.llm.licenses import find_licenses
+from farebox.llm.licenses import NOTICES, find_licenses
 from farebox.llm.line_dedup import boilerplate_lines, remove_boilerplate
 from farebox.llm.packing import encoding_of, pack, text_ids
 from farebox.llm.quality import score_quality, train_quality
@@ -105,6 +105,12 @@ def test_vector_links_across_lists_of_vectors_that_vary_in_few_directions(spark)
     assert {r.vec_id: r.n_links for r in vector_links(table).collect()} == dict(enumerate(counts.tolist()))
 
 
+def test_vectors_link_within_their_own_length(spark):
+    rows = [[1.0, 0.0], [0.0, 1.0, 0.0], [2.0, 0.1], [0.0, 1.0, 0.1], [0.0, 1.0, 0.0], [1.0, 0.0], [5.0], [5.0], [1.0, 0.0, 0.0]]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()}
+    assert found == {0: (2, 0), 2: (2, 0), 5: (2, 0), 1: (2, 1), 3: (2, 1), 4: (2, 1), 6: (1, 6), 7: (1, 6), 8: (0, 8)}
+
+
 def test_boilerplate_stays_once_and_unique_text_untouched(spark):
     shared = "Read more on our other pages"
     texts = [f"own {i}  \n{shared}\nend {i}" for i in range(12)] + [shared, None, "", f" {shared} \nrest", "few sites\nx", "few sites\ny"]
@@ -163,6 +169,32 @@ def test_license_notices(spark):
     assert found == {(0, "Apache-2.0"), (1, "All rights reserved"), (5, "MIT"), (5, "All rights reserved"), (6, "CC-BY-4.0")}
 
 
+def test_license_versions_and_families_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    named = {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+        "GPL-2.0 (header)": gnu.format("program", "General Public", "2"),
+        "GPL-3.0 (header)": gnu.format("program", "General Public", "3"),
+        "LGPL-2.1 (header)": gnu.format("library", "Lesser General Public", "2.1"),
+        "LGPL-3.0 (header)": gnu.format("library", "Lesser General Public", "3"),
+        "AGPL-3.0 (header)": gnu.format("program", "Affero General Public", "3"),
+        "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "MIT (text)": NOTICES["MIT (text)"][0].replace("authors", "writers"),
+        "BSD-3-Clause (text)": NOTICES["BSD-3-Clause (text)"][0],
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+    }
+    texts = [f"{' '.join(prose(k, 30))} {notice} {' '.join(prose(k + 50, 300))}" for k, notice in enumerate(named.values())]
+    found = {(r.doc_id, r.license) for r in find_licenses(docs_of(spark, [*texts, " ".join(texts)])).collect()}
+    assert found == set(enumerate(named)) | {(len(named), name) for name in named}
+
+
+def test_notices_too_short_to_be_found_are_refused(spark):
+    with pytest.raises(ValueError, match="Public domain"):
+        find_licenses(docs_of(spark, ["x"]), {"Public domain": ["Public domain"]})
+
+
 def test_chat_round_trip(spark):
     marks = "<|end|> </s>[INST] ok [/INST] <\\|end|> [\\INST] $1 \\ <"
     turns = [(1, 0, "system", marks), (1, 1, "user", None), (1, 2, "assistant", marks), (1, 3, "user", "é\n"), (1, 4, "assistant", ""), (1, 5, "user", "end"), (2, 0, "user", "no reply"), (3, 0, None, "x"), (3, 0, None, "x")]
