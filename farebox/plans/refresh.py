@@ -23,8 +23,9 @@ the same root, with no checkpoints and no history. Readers and later refreshes m
 them only once they are complete; until then, and after a stop, the old tables serve.
 
 Deduplication keeps no per-key state between runs: the unified table, partitioned by
-pickup month, is the memory of what has been seen, and a micro-batch reads only the key
-columns of the months it touches.
+pickup month and sorted by pickup time, is the memory of what has been seen. A micro-batch
+reads only the key columns of the months it touches, and there only the parts of files between
+its own first and last pickup.
 """
 
 from __future__ import annotations
@@ -42,16 +43,17 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from farebox.plans import gold, silver
 from farebox.plans.analytics import FACT_KEYS, summarize_fact
 from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, SOURCE, SOURCE_FIELD, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
-from farebox.session import use_wall_clock
+from farebox.session import use_wall_clock, write_prunable_times
 from farebox.sources.batches import BatchTable, Layout, read_batches, read_layout, switch_layout
 from farebox.sources.landing import ZONE_LOG_SCHEMA, append_new_snapshots, read_zone_files, stamped_trip_files
 from farebox.sources.tables import (
     append_streams,
-    append_table,
     read_table,
     read_table_stream,
     rebuild_table,
     run_until_caught_up,
+    serving_folder,
+    switch_folder,
 )
 
 # Dimensions of the codes and dates that occur in the unified trips.
@@ -73,9 +75,6 @@ TRIP_SUMMARY = StructType(
     + [StructField("trips", LongType(), True), StructField("fare_amount", DoubleType(), True), StructField("batch_id", LongType(), True)]
 )
 
-# Full refreshes that completed: their number and their folder under the root.
-REBUILDS = StructType([StructField("number", LongType(), True), StructField("folder", StringType(), True)])
-
 # The unified table as stored: the trip columns and its two partition columns.
 UNIFIED_SCHEMA = StructType(
     TRIP.fields + [StructField("batch_id", LongType(), True), StructField("pickup_month", IntegerType(), True)]
@@ -236,16 +235,18 @@ def pickup_month(ts: str = "pickup_datetime"):
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
-def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+def _write_batch(df: DataFrame, path: str, partitions: list[str], order: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows, replacing only the partitions this batch produces
     (all carry its batch id), so a replayed batch rewrites instead of doubling.
 
     Rows are rebalanced by partition before the write: each pickup month's rows meet in
     few tasks (adaptive execution splits a large month into evenly sized pieces and
-    packs small ones), instead of every task writing a small file into every month.
+    packs small ones), instead of every task writing a small file into every month. Each
+    file is sorted by ``order``.
     """
+    rows = df.hint("rebalance", *partitions)
     (
-        df.hint("rebalance", *partitions)
+        (rows.sortWithinPartitions(*partitions, *order) if order else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
@@ -266,8 +267,10 @@ def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     to the log that the dimensions are built from.
     """
     # Kept for the passes below (the month list, the unified write, the duplicates); a
-    # lost block is recomputed from the batch's source files.
-    new = silver.unify_trips([batch]).withColumn("pickup_month", pickup_month()).persist(StorageLevel.MEMORY_AND_DISK)
+    # lost block is recomputed from the batch's source files. The batch id is kept along: as a
+    # literal in the write it would undo the sort by pickup time.
+    new = silver.unify_trips([batch]).withColumns({"pickup_month": pickup_month(), "batch_id": F.lit(batch_id).cast("long")})
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not _merge_survivors(spark, wh, batch, new, batch_id):
             return
@@ -286,34 +289,44 @@ def trip_codes(trips: DataFrame) -> DataFrame:
     return trips.select("vendor_id", "ratecode_id", day).distinct()
 
 
-def merged_keys(spark: SparkSession, wh: Warehouse, months: list[int], before_batch: int) -> DataFrame:
+def merged_keys(
+    spark: SparkSession, wh: Warehouse, months: list[int], before_batch: int, spans: Sequence[tuple[int, int]] = ()
+) -> DataFrame:
     """Trip keys merged by batches before ``before_batch`` in the given pickup months,
     as ``_seen_<key>`` columns. Both conditions are on partition columns, so only those
-    months' folders are listed and only the key columns are read."""
+    months' folders are listed and only the key columns are read.
+
+    ``spans`` names the first and last pickup times of interest (microseconds since 1970).
+    Files are sorted by pickup time, so what lies outside all spans is skipped."""
     history = _merged(spark, wh, "unified_trips").where(
         F.col("pickup_month").isin(months) & (F.col("batch_id") < before_batch)
     )
+    if spans:
+        moment = lambda micros: F.timestamp_micros(F.lit(micros))
+        within = [F.col("pickup_datetime").between(moment(first), moment(last)) for first, last in spans]
+        history = history.where(reduce(lambda a, b: a | b, within))
     return history.select(*[F.col(k).alias(f"_seen_{k}") for k in TRIP_KEY])
 
 
 def _merge_survivors(spark: SparkSession, wh: Warehouse, batch: DataFrame, new: DataFrame, batch_id: int) -> bool:
-    """Write the batch's new trips (``new``: one per key, with ``pickup_month``) that no
+    """Write the batch's new trips (``new``: one per key, with its partition columns) that no
     earlier batch holds to the unified table, and the discarded copies to the
     duplicates side table. False when the batch holds no trip."""
-    # Bounded: at most one value per calendar month present in the batch.
-    months = [r.pickup_month for r in new.select("pickup_month").distinct().collect()]
+    # Bounded: at most one row per calendar month present in the batch.
+    pickup = F.unix_micros("pickup_datetime")
+    months = new.groupBy("pickup_month").agg(F.min(pickup).alias("first"), F.max(pickup).alias("last")).collect()
     if not months:
         return False
-    seen = merged_keys(spark, wh, months, batch_id)
+    spans = [(r["first"], r["last"]) for r in months if r["first"] is not None]
+    seen = merged_keys(spark, wh, [r["pickup_month"] for r in months], batch_id, spans)
     match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in TRIP_KEY])
-    batch_tag = F.lit(batch_id).cast("long")
-    kept = new.join(seen, match, "left_anti").withColumn("batch_id", batch_tag)
-    _write_batch(kept, wh.unified, ["batch_id", "pickup_month"])
+    kept = new.join(seen, match, "left_anti")
+    _write_batch(kept, wh.unified, ["batch_id", "pickup_month"], ["pickup_datetime"])
     # Discarded copies: those that lost within the batch, and survivors of the batch
     # whose key an earlier batch already holds.
     within = silver.duplicate_trips([batch])
     across = new.join(seen, match, "left_semi").select(*TRIP_COLUMNS)
-    _write_batch(within.unionByName(across).withColumn("batch_id", batch_tag), wh.duplicates, ["batch_id"])
+    _write_batch(within.unionByName(across).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.duplicates, ["batch_id"])
     return True
 
 
@@ -400,6 +413,7 @@ def refresh(
 
 def _refresh_tables(spark: SparkSession, landing: Landing, wh: Warehouse, max_files_per_batch: int, lenient: bool) -> None:
     use_wall_clock(spark)
+    write_prunable_times(spark)
     land(spark, landing, wh)
     clean(spark, wh, lenient)
     merge(spark, wh, max_files_per_batch)
@@ -414,8 +428,7 @@ def _completed_rebuilds(root: str) -> str:
 def current_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The tables that serve under ``root``: those of the last completed full refresh, or
     the ones directly in ``root`` if there was none."""
-    rebuilds = read_table(spark, _completed_rebuilds(root), REBUILDS)
-    folder = rebuilds.agg(F.max_by("folder", "number")).first()[0]
+    folder = serving_folder(spark, _completed_rebuilds(root))
     return Warehouse(Warehouse(root).path("rebuilds", folder) if folder else root)
 
 
@@ -441,7 +454,5 @@ def rebuild_warehouse(
     append_new_snapshots(spark, read_table(spark, current.zone_log, ZONE_LOG_SCHEMA).select(*ZONE_LOG_SCHEMA.fieldNames()), wh.zone_log)
     switch_layout(spark, wh.layout, Layout(withdrawn=read_layout(spark, current.layout).withdrawn))
     _refresh_tables(spark, landing, wh, max_files_per_batch, lenient)
-    completed = _completed_rebuilds(warehouse_root)
-    last = read_table(spark, completed, REBUILDS).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
-    append_table(spark.createDataFrame([(last + 1, folder)], REBUILDS).coalesce(1), completed)
+    switch_folder(spark, _completed_rebuilds(warehouse_root), folder)
     return wh

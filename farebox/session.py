@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Spark's default type for times in Parquet files has no statistics to skip data by.
+TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+
 
 def build_session(master: str = "local[*]", app_name: str = "farebox", **conf: str) -> SparkSession:
     """A session with the settings the pipeline expects; extra settings pass through."""
@@ -21,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "farebox", **conf: s
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config(TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -39,6 +43,12 @@ def use_wall_clock(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def write_prunable_times(spark: SparkSession) -> None:
+    """Write times so that readers of a time range skip the parts of files outside it."""
+    if spark.conf.get(TIMESTAMP_TYPE) == "INT96":
+        spark.conf.set(TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

@@ -3,15 +3,18 @@
 Streamed tables use Spark's Parquet file sink: each micro-batch commits its files to the
 table's ``_spark_metadata`` log together with the query checkpoint, so a stop at any
 point followed by a rerun neither loses nor doubles rows, and readers (batch or stream)
-see only committed files. Rebuilt tables are rewritten whole by a batch job.
+see only committed files. Rebuilt tables are written whole by a batch job, each time to a new
+folder, and a small log says which one serves.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
@@ -94,29 +97,41 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-# Rebuilt tables keep their rows in one partition of this name and value.
-SNAPSHOT_COLUMN = "snapshot"
-SNAPSHOT_VALUE = "current"
+# Which of several folders serves: the one with the highest number.
+VERSIONS = StructType([StructField("number", LongType(), True), StructField("folder", StringType(), True)])
+
+
+def serving_folder(spark: SparkSession, log: str) -> str | None:
+    """The folder that ``log`` named last, if any."""
+    return read_table(spark, log, VERSIONS).agg(F.max_by("folder", "number")).first()[0]
+
+
+def switch_folder(spark: SparkSession, log: str, folder: str) -> None:
+    """Let ``folder`` serve from now on, by appending one small file to ``log``."""
+    last = read_table(spark, log, VERSIONS).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+    append_table(spark.createDataFrame([(last + 1, folder)], VERSIONS).coalesce(1), log)
 
 
 def rebuild_table(df: DataFrame, path: str) -> None:
     """Replace a table with ``df``, rebalanced into evenly sized files.
 
-    The rows go to a single partition written with dynamic partition overwrite: the old
-    files stay readable while the job runs and are swapped for the new ones only when it
-    commits, so a failed rebuild leaves the previous table in place (a plain overwrite
-    would delete it first). Read the table with ``read_rebuilt``. ``df`` must not read
-    ``path`` itself. A table without rows so far exists and is empty.
+    The rows go to a folder of their own, and one small file, written last, makes them the
+    table. Readers see the old rows or the new ones, on every kind of store, and a failed
+    rebuild changes nothing, so ``df`` may read the table itself. Read it with
+    ``read_rebuilt``. Replaced versions stay on disk for running readers; delete their folders
+    when none is left.
     """
-    rows = df.withColumn(SNAPSHOT_COLUMN, F.lit(SNAPSHOT_VALUE))
-    (
-        rows.hint("rebalance")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_COLUMN)
-        .parquet(path)
-    )
-    keep_readable(df.sparkSession, path, rows.schema)
+    folder = uuid.uuid4().hex[:12]
+    df.hint("rebalance").write.parquet(f"{path}/versions/{folder}")
+    switch_folder(df.sparkSession, f"{path}/log", folder)
+
+
+def read_rebuilt(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of a table written by ``rebuild_table``."""
+    folder = serving_folder(spark, f"{path}/log")
+    if folder is None:
+        raise FileNotFoundError(f"no rebuilt table at {path}")
+    return spark.read.parquet(f"{path}/versions/{folder}")
 
 
 def keep_readable(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -126,11 +141,6 @@ def keep_readable(spark: SparkSession, path: str, schema: StructType) -> None:
         append_table(spark.createDataFrame([], schema).coalesce(1), path)
 
 
-def read_rebuilt(spark: SparkSession, path: str) -> DataFrame:
-    """The current contents of a table written by ``rebuild_table``."""
-    return spark.read.parquet(path).where(F.col(SNAPSHOT_COLUMN) == SNAPSHOT_VALUE).drop(SNAPSHOT_COLUMN)
-
-
 def append_table(df: DataFrame, path: str) -> None:
     """Append a batch result to a table."""
     df.write.mode("append").parquet(path)

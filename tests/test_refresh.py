@@ -7,10 +7,13 @@ import os
 import time
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.plans.refresh import Landing, Warehouse, clean, land, refresh
 from farebox.plans.taxi import FEEDS, YELLOW_RAW
+from farebox.session import write_prunable_times
 from farebox.sources.tables import read_rebuilt, rebuild_table
 from tests.golden import raw_trips
 
@@ -215,6 +218,30 @@ def test_merge_reads_only_the_touched_months(spark, scratch_dir, capsys):
     assert "fare_amount" not in scan and "pickup_datetime" in scan
 
 
+def test_a_stray_trip_reads_only_keys_around_its_pickup_time(spark, scratch_dir, capsys):
+    from farebox.plans.refresh import merge_batch, merged_keys, read_duplicates, read_unified
+    from farebox.plans.taxi import TRIP
+
+    wh = Warehouse(f"{scratch_dir}/warehouse")
+    write_prunable_times(spark)
+    columns = {"vendor_id": F.col("id") % 3, "pickup_datetime": F.timestamp_seconds(1735689600 + F.pmod(F.col("id") * 7919, F.lit(40000)) * 60)}
+    trips = spark.range(40000).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRIP.fields])
+    merge_batch(spark, wh, trips, 0)
+    for file in glob.glob(f"{wh.unified}/*/*/*.parquet"):
+        times = pq.read_table(file, columns=["pickup_datetime"], partitioning=None)["pickup_datetime"].to_pylist()
+        assert times == sorted(times)
+        assert pq.read_metadata(file).row_group(0).column(TRIP.names.index("pickup_datetime")).statistics.has_min_max
+    merge_batch(spark, wh, trips.where("id IN (5, 6)"), 1)
+    assert (read_unified(spark, wh).count(), read_duplicates(spark, wh).count()) == (40000, 2)
+
+    moment = 1735689600 * 1_000_000
+    seen = merged_keys(spark, wh, [202501], 1, [(moment, moment + 60_000_000)])
+    assert seen.count() == 2
+    seen.explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(pickup_datetime,2025-01-01" in pushed and "LessThanOrEqual(pickup_datetime,2025-01-01" in pushed
+
+
 def test_changed_label_reaches_codes_merged_before(spark, scratch_dir, landed, monkeypatch):
     from farebox.plans import gold
 
@@ -287,6 +314,20 @@ def test_rebuilt_table_starts_empty(spark, scratch_dir):
         assert read_rebuilt(spark, path).count() == expected
 
 
+def test_readers_of_a_rebuilt_table_keep_its_old_rows_until_the_new_ones_are_complete(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    with pytest.raises(FileNotFoundError):
+        read_rebuilt(spark, path)
+    rebuild_table(spark.range(5), path)
+    reader = read_rebuilt(spark, path)
+    fails = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error(F.lit("made-up failure")).cast("long"))
+    with pytest.raises(Exception, match="made-up failure"):
+        rebuild_table(reader.select(fails.alias("id")), path)
+    assert read_rebuilt(spark, path).count() == 5
+    rebuild_table(reader.where("id < 2"), path)
+    assert (reader.count(), read_rebuilt(spark, path).count()) == (5, 2)
+
+
 def test_dashboards_from_the_stored_summary_equal_those_from_the_fact(spark, scratch_dir, landed):
     from farebox.plans import analytics
     from farebox.plans.refresh import merge_batch, read_fact, read_trip_summary
