@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import analytics, estimates, gold, models, review, users
+from farebox.plans import analytics, estimates, gold, models, monitor, review, users
 from farebox.plans.audit import audit_warehouse
 from farebox.plans.refresh import (
     Landing,
@@ -497,3 +497,23 @@ def zone_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Zone ids that full snapshots leave out though earlier ones list them."""
     r = _replay(spark, folder)
     return review.zone_history_gaps(r.zone_feed, r.zones)
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def charge_breakdown_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """What makes up the totals of metered trips per feed and month, and what is left over."""
+    r = _replay(spark, folder)
+    return monitor.charge_breakdown_by_month({f: r.raw(f.tag) for f in (YELLOW, GREEN)})
+
+
+def landed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled share, range and distinct values of every landed trip column per month."""
+    r = _replay(spark, folder)
+    return monitor.landed_column_profile({f: r.raw(f.tag) for f in (YELLOW, GREEN, FHV)})
+
+
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips under way at one moment of each day."""
+    return monitor.peak_trips_under_way(_replay(spark, folder).unified)
