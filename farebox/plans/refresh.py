@@ -21,6 +21,8 @@ dimensions are recomputed whole.
 A full refresh (``rebuild_warehouse``) reads every landed file again into new tables under
 the same root, with no checkpoints and no history. Readers and later refreshes move over to
 them only once they are complete; until then, and after a stop, the old tables serve.
+Changed cleaning rules (``reclean_warehouse``) take the same way, but start from the bronze tables,
+which the new tables share with the old ones.
 
 Deduplication keeps no per-key state between runs: the unified table, partitioned by
 pickup month and sorted by pickup time, is the memory of what has been seen. A micro-batch
@@ -31,7 +33,7 @@ its own first and last pickup.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -105,10 +107,15 @@ class Landing:
 
 
 class Warehouse:
-    """Table and checkpoint paths under one root folder."""
+    """Table and checkpoint paths under one root folder.
 
-    def __init__(self, root: str):
+    ``bronze_root`` names the root that holds the bronze tables, if it is another one, and
+    ``changed_rules`` the cleaning rules that differ from the feeds' own (see ``Feed.rules``)."""
+
+    def __init__(self, root: str, bronze_root: str | None = None, changed_rules: Mapping[str, str] | None = None):
         self.root = root.rstrip("/")
+        self.bronze_root = (bronze_root or root).rstrip("/")
+        self.changed_rules = dict(changed_rules or {})
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -117,7 +124,10 @@ class Warehouse:
         return f"{self.root}/_checkpoints/{name}"
 
     def bronze(self, feed: Feed) -> str:
-        return self.path("bronze", f"{feed.tag}_trips")
+        return f"{self.bronze_root}/bronze/{feed.tag}_trips"
+
+    def bronze_checkpoint(self, feed: Feed) -> str:
+        return f"{self.bronze_root}/_checkpoints/bronze_{feed.tag}"
 
     def clean(self, feed: Feed) -> str:
         return self.path("silver", f"{feed.tag}_trips_clean")
@@ -127,7 +137,7 @@ class Warehouse:
 
     @property
     def zone_log(self) -> str:
-        return self.path("bronze", "zone_lookup")
+        return f"{self.bronze_root}/bronze/zone_lookup"
 
     @property
     def unified(self) -> str:
@@ -178,7 +188,7 @@ def land(spark: SparkSession, landing: Landing, wh: Warehouse) -> None:
     """Bronze: new trip files of the three feeds (side by side) and new zone snapshots."""
     append_streams(
         [
-            (stamped_trip_files(spark, landing.feed(feed), feed.raw), wh.bronze(feed), wh.checkpoint(f"bronze_{feed.tag}"))
+            (stamped_trip_files(spark, landing.feed(feed), feed.raw), wh.bronze(feed), wh.bronze_checkpoint(feed))
             for feed in FEEDS
         ]
     )
@@ -221,12 +231,11 @@ def clean(spark: SparkSession, wh: Warehouse, lenient: bool = False) -> None:
     failing (see ``silver.conform_feed``)."""
     streams = []
     for feed in FEEDS:
-        rows = read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
-        streams.append((silver.clean_trips(rows, feed, lenient, STORED_TRIP), wh.clean(feed), wh.checkpoint(f"clean_{feed.tag}")))
-        rows = read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
-        streams.append(
-            (silver.rejected_trips(rows, feed, lenient, STORED_TRIP), wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}"))
-        )
+        landed = lambda: read_table_stream(spark, wh.bronze(feed), _bronze_schema(feed))
+        passed = silver.clean_trips(landed(), feed, lenient, STORED_TRIP, wh.changed_rules)
+        failed = silver.rejected_trips(landed(), feed, lenient, STORED_TRIP, wh.changed_rules)
+        streams.append((passed, wh.clean(feed), wh.checkpoint(f"clean_{feed.tag}")))
+        streams.append((failed, wh.rejected(feed), wh.checkpoint(f"rejected_{feed.tag}")))
     append_streams(streams)
 
 
@@ -415,21 +424,48 @@ def _refresh_tables(spark: SparkSession, landing: Landing, wh: Warehouse, max_fi
     use_wall_clock(spark)
     write_prunable_times(spark)
     land(spark, landing, wh)
+    _refresh_from_bronze(spark, wh, max_files_per_batch, lenient)
+
+
+def _refresh_from_bronze(spark: SparkSession, wh: Warehouse, max_files_per_batch: int, lenient: bool) -> None:
     clean(spark, wh, lenient)
     merge(spark, wh, max_files_per_batch)
     build_trip_dimensions(spark, wh)
     build_zone_dimensions(spark, wh)
 
 
+# Kept with each set of rebuilt tables: the rebuild that holds their bronze tables (NULL: the
+# root itself) and the changed cleaning rules.
+SETTINGS = "bronze_rebuild string, changed_rules map<string, string>"
+
+
 def _completed_rebuilds(root: str) -> str:
     return Warehouse(root).path("rebuilds", "completed")
 
 
+def _rebuild_root(root: str, folder: str | None) -> str:
+    return Warehouse(root).path("rebuilds", folder) if folder else Warehouse(root).root
+
+
 def current_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The tables that serve under ``root``: those of the last completed full refresh, or
-    the ones directly in ``root`` if there was none."""
+    """The tables that serve under ``root``: those of the last completed full refresh or change of
+    rules, or the ones directly in ``root`` if there was none."""
     folder = serving_folder(spark, _completed_rebuilds(root))
-    return Warehouse(Warehouse(root).path("rebuilds", folder) if folder else root)
+    if not folder:
+        return Warehouse(root)
+    own = _rebuild_root(root, folder)
+    settings = read_table(spark, f"{own}/settings", StructType.fromDDL(SETTINGS)).first()
+    return Warehouse(own, _rebuild_root(root, settings.bronze_rebuild), settings.changed_rules) if settings else Warehouse(own)
+
+
+def _new_rebuild(spark: SparkSession, root: str, folder: str, bronze_root: str, changed_rules: Mapping[str, str], withdrawn: list[str]) -> Warehouse:
+    """Empty tables for a rebuild, with all that later refreshes must know of it."""
+    wh = Warehouse(_rebuild_root(root, folder), bronze_root, changed_rules)
+    bronze_rebuild = None if wh.bronze_root == Warehouse(root).root else wh.bronze_root.rsplit("/", 1)[1]
+    settings = spark.createDataFrame([(bronze_rebuild, wh.changed_rules)], SETTINGS)
+    settings.coalesce(1).write.parquet(f"{wh.root}/settings")
+    switch_layout(spark, wh.layout, Layout(withdrawn=withdrawn))
+    return wh
 
 
 def rebuild_warehouse(
@@ -446,13 +482,46 @@ def rebuild_warehouse(
     disk, so running readers finish; delete their folders when none is left.
 
     The zone change log is carried over, as a zone file may have been rewritten since it was
-    read. Landed trip files that were taken back stay so.
+    read. Landed trip files that were taken back stay so, and changed cleaning rules stay changed.
     """
     folder = uuid.uuid4().hex[:12]
     current = current_warehouse(spark, warehouse_root)
-    wh = Warehouse(Warehouse(warehouse_root).path("rebuilds", folder))
+    withdrawn = read_layout(spark, current.layout).withdrawn
+    wh = _new_rebuild(spark, warehouse_root, folder, _rebuild_root(warehouse_root, folder), current.changed_rules, withdrawn)
     append_new_snapshots(spark, read_table(spark, current.zone_log, ZONE_LOG_SCHEMA).select(*ZONE_LOG_SCHEMA.fieldNames()), wh.zone_log)
-    switch_layout(spark, wh.layout, Layout(withdrawn=read_layout(spark, current.layout).withdrawn))
     _refresh_tables(spark, landing, wh, max_files_per_batch, lenient)
     switch_folder(spark, _completed_rebuilds(warehouse_root), folder)
     return wh
+
+
+def reclean_warehouse(
+    spark: SparkSession,
+    warehouse_root: str,
+    changed_rules: Mapping[str, str],
+    max_files_per_batch: int = MERGE_MAX_FILES,
+    lenient: bool = False,
+) -> Warehouse:
+    """Apply changed cleaning rules to every stored trip, and to those that land later.
+
+    ``changed_rules`` maps names of rules to SQL conditions over the common trip columns, for
+    example ``{"distance": "trip_distance > 0"}``; rules that it doesn't name are the feeds' own, so
+    ``{}`` takes all changes back. Landed files aren't read, as they may be gone: all other tables
+    are built anew from the bronze tables, which stay in use, and rows keep their load time. A trip
+    whose kept row now fails is kept with the values of another row that passes, if there is one.
+
+    The new tables serve once all are complete. After a stop, run it again. Nothing happens if the
+    rules are in force already.
+    """
+    known = {name for feed in FEEDS for name, _ in feed.rules()}
+    if unknown := set(changed_rules) - known:
+        raise ValueError(f"no such cleaning rules: {sorted(unknown)}; there are {sorted(known)}")
+    current = current_warehouse(spark, warehouse_root)
+    if current.changed_rules == dict(changed_rules):
+        return current
+    use_wall_clock(spark)
+    write_prunable_times(spark)
+    folder = uuid.uuid4().hex[:12]
+    wh = _new_rebuild(spark, warehouse_root, folder, current.bronze_root, changed_rules, read_layout(spark, current.layout).withdrawn)
+    _refresh_from_bronze(spark, wh, max_files_per_batch, lenient)
+    switch_folder(spark, _completed_rebuilds(warehouse_root), folder)
+    return wh

@@ -6,7 +6,7 @@ and micro-batches of the incremental refresh.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -48,14 +48,18 @@ def conform_feed(bronze: DataFrame, feed: Feed, lenient: bool = False, schema: S
     return conform(bronze, schema, feed.renames, {"trip_type": feed.tag}, lenient=lenient)
 
 
-def clean_trips(bronze: DataFrame, feed: Feed, lenient: bool = False, schema: StructType = TRIP) -> DataFrame:
+def clean_trips(
+    bronze: DataFrame, feed: Feed, lenient: bool = False, schema: StructType = TRIP, changed_rules: Mapping[str, str] | None = None
+) -> DataFrame:
     """Conformed rows of ``feed`` that pass all its rules (repeats kept)."""
-    return conform_feed(bronze, feed, lenient, schema).where(all_rules_pass(feed.rules()))
+    return conform_feed(bronze, feed, lenient, schema).where(all_rules_pass(feed.rules(changed_rules)))
 
 
-def rejected_trips(bronze: DataFrame, feed: Feed, lenient: bool = False, schema: StructType = TRIP) -> DataFrame:
+def rejected_trips(
+    bronze: DataFrame, feed: Feed, lenient: bool = False, schema: StructType = TRIP, changed_rules: Mapping[str, str] | None = None
+) -> DataFrame:
     """Conformed rows of ``feed`` that fail a rule, with ``reason``: the first rule failed."""
-    rules = feed.rules()
+    rules = feed.rules(changed_rules)
     return (
         conform_feed(bronze, feed, lenient, schema)
         .where(some_rule_fails(rules))

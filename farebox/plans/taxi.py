@@ -5,6 +5,8 @@ Everything taxi-specific that the generic operators need is declared here as dat
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -140,20 +142,24 @@ class Feed:
         self.renames = renames
         self.metered = metered
 
-    def rules(self) -> list[tuple[str, object]]:
+    def rules(self, changed: Mapping[str, str] | None = None) -> list[tuple[str, object]]:
         """Named checks on the conformed columns, in the order they are reported.
 
         Metered feeds keep zero fares, distances and durations; for-hire trips need a
         dropoff strictly after pickup. A NULL in a compared column fails the check.
+
+        ``changed`` gives SQL conditions that replace the checks of those names, in every feed
+        that has them.
         """
         pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+        rules = [("time", dropoff > pickup)]
         if self.metered:
-            return [
+            rules = [
                 ("fare", F.col("fare_amount") >= 0),
                 ("distance", F.col("trip_distance") >= 0),
                 ("time", dropoff >= pickup),
             ]
-        return [("time", dropoff > pickup)]
+        return [(name, F.expr(changed[name]) if changed and name in changed else check) for name, check in rules]
 
 
 YELLOW = Feed(

@@ -20,7 +20,9 @@ from farebox.plans.refresh import (
     land,
     read_fact,
     read_trip_summary,
+    read_unified,
     rebuild_warehouse,
+    reclean_warehouse,
     refresh,
 )
 from farebox.plans.replay import FHV, GREEN, YELLOW, Replay, landing_glob, table_path
@@ -382,7 +384,7 @@ def _landing(folder: str) -> Landing:
 def _land_one(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     use_wall_clock(spark)
     wh = Warehouse(new_run_dir(spark, f"land-{feed.tag}"))
-    land_trip_files(spark, landing_glob(folder, feed.tag), feed.raw, wh.bronze(feed), wh.checkpoint(f"bronze_{feed.tag}"))
+    land_trip_files(spark, landing_glob(folder, feed.tag), feed.raw, wh.bronze(feed), wh.bronze_checkpoint(feed))
     return spark.read.parquet(wh.bronze(feed))
 
 
@@ -418,6 +420,14 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return read_fact(spark, current_warehouse(spark, root))
 
 
+def reclean_stored_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a warehouse, then ask for a distance above zero of all metered trips stored in it; the
+    unified trips that remain."""
+    root = new_run_dir(spark, "warehouse")
+    refresh(spark, _landing(folder), root)
+    return read_unified(spark, reclean_warehouse(spark, root, {"distance": "trip_distance > 0"}))
+
+
 def refresh_dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a new warehouse and read the stored dashboard summary per day, vendor and pickup zone."""
     wh = refresh(spark, _landing(folder), new_run_dir(spark, "warehouse"))

@@ -133,3 +133,62 @@ def test_packing_keeps_rows_streams_and_later_loads(spark, loaded, monkeypatch):
     assert read_unified(spark, wh).count() == read_fact(spark, wh).count() == total + 1
     assert read_hourly_pickups(spark, pickups).agg({"trips": "sum"}).first()[0] == total + 1
     assert compact_trip_tables(spark, wh).where("files_after = 1").count() == 2
+
+
+def test_changed_rule_reaches_stored_and_later_trips(spark, scratch_dir, monkeypatch):
+    from farebox.plans import refresh as plan
+
+    landing = Landing(*(f"{scratch_dir}/landing/{tag}/*" for tag in ("yellow", "green", "fhv")))
+    root = f"{scratch_dir}/warehouse"
+
+    def land(name, *trips, schema=YELLOW_RAW):
+        """One file of (vendor, distance, fare) trips, all at one time from zone 1."""
+        feed, prefix = ("yellow", "tpep") if schema is YELLOW_RAW else ("green", "lpep")
+        time = {f"{prefix}_pickup_datetime": datetime(2024, 6, 3, 10), f"{prefix}_dropoff_datetime": datetime(2024, 6, 3, 11)}
+        rows = [{**time, "VendorID": v, "PULocationID": 1, "trip_distance": d, "fare_amount": f, "total_amount": f} for v, d, f in trips]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema).coalesce(1).write.parquet(
+            f"{scratch_dir}/landing/{feed}/{name}"
+        )
+
+    land("june", (1, 0.0, 10.0), (2, 0.0, 11.0), (6, 3.0, 12.0))
+    land("june", (1, 2.0, 20.0), schema=GREEN_RAW)
+    os.makedirs(f"{scratch_dir}/landing/fhv/none")
+    old = refresh(spark, landing, root)
+    usual = Counter({(1, 20.0): 1, (2, 11.0): 1, (6, 12.0): 1}), Counter({(1, 10.0): 1, (2, 11.0): 1, (6, 12.0): 1})
+    assert _fares(read_unified(spark, old)) in usual
+    loaded_at = {r.vendor_id: r.ingestion_timestamp for r in read_unified(spark, old).collect()}
+
+    stricter = {"distance": "trip_distance > 0"}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("merge", "switch_folder"):
+        with monkeypatch.context() as patched:
+            patched.setattr(plan, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                plan.reclean_warehouse(spark, root, stricter)
+        assert _fares(read_unified(spark, plan.current_warehouse(spark, root))) in usual
+    # The landed files are gone by then: only the bronze tables can be read.
+    os.rename(f"{scratch_dir}/landing", f"{scratch_dir}/archive")
+    wh = plan.reclean_warehouse(spark, root, stricter)
+    os.rename(f"{scratch_dir}/archive", f"{scratch_dir}/landing")
+    # Vendor 1's yellow row fails now, but its green one passes.
+    expected = Counter({(1, 20.0): 1, (6, 12.0): 1})
+    assert _fares(read_unified(spark, wh)) == _fares(read_fact(spark, wh)) == expected
+    assert {r.vendor_id for r in read_rebuilt(spark, wh.gold("dim_vendor")).collect()} == {1, 6}
+    assert {r.reason for r in plan.read_rejected(spark, wh, YELLOW).collect()} == {"distance"}
+    assert {r.ingestion_timestamp for r in read_unified(spark, wh).where("vendor_id = 6").collect()} == {loaded_at[6]}
+    assert plan.reclean_warehouse(spark, root, stricter).root == wh.root
+
+    land("july", (7, 0.0, 30.0), (8, 1.0, 31.0))
+    later = refresh(spark, landing, root)
+    assert _fares(read_unified(spark, later)) == expected + Counter({(8, 31.0): 1})
+    assert read_bronze(spark, later, YELLOW).count() == 5
+    _agree(spark, later)
+    rebuilt = plan.rebuild_warehouse(spark, landing, root)
+    assert _fares(read_unified(spark, rebuilt)) == expected + Counter({(8, 31.0): 1})
+    back = plan.reclean_warehouse(spark, root, {})
+    assert {r.vendor_id for r in read_unified(spark, back).collect()} == {1, 2, 6, 7, 8}
+    with pytest.raises(ValueError, match="no such cleaning rules"):
+        plan.reclean_warehouse(spark, root, {"distnace": "true"})
