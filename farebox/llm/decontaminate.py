@@ -8,12 +8,15 @@
 3. In those documents, a window as long as the item is weighed from every shingle of the item
    on. The item counts if a window holds at least ``least`` of its weight.
 
-Items of fewer than ``WIDTH`` words are too short to tell a leak and are left out, as are
-null items and texts. Results name ids, so rows without an id give none.
+Items of fewer than ``WIDTH`` words are one shingle of their own length and count where all
+their words follow each other. Null items and texts, and items without a word, are left out.
+Results name ids, so rows without an id give none.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,8 @@ MAX_BROADCAST_ITEMS = 20_000
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """(doc_id, item_id, similarity, word): each document that holds a benchmark item, the
     share of the item found, and the word (from 0) where the passage begins."""
-    shingles = _weighted_shingles(benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text")), least)
+    benchmark = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text"))
+    shingles = _weighted_shingles(benchmark, least)
     telling = store(shingles.where("telling").select("item", "shingle"), "telling-shingles")
     pairs = F.sort_array(F.collect_list(F.struct("weight", "shingle")), asc=False)
     items = shingles.groupBy("item", "item_id", "length").agg(pairs.alias("pairs"))
@@ -47,7 +51,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col
     places = F.transform("found", lambda s, i: F.struct(i.alias("word"), F.array_position("shingles", s).cast("int").alias("k")))
     searched = searched.select("doc_id", "item_id", "length", "weights", F.filter(places, lambda p: p["k"] > 0).alias("places"))
     best = searched.select("doc_id", "item_id", _best_window().alias("best")).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
-    return best.where(F.col("best.similarity") >= least).select("doc_id", "item_id", "best.similarity", (-F.col("best.word")).alias("word"))
+    long_items = best.where(F.col("best.similarity") >= least).select("doc_id", "item_id", "best.similarity", (-F.col("best.word")).alias("word"))
+    return reduce(DataFrame.unionByName, _short_leaks(texts, benchmark), long_items)
+
+
+def _short_leaks(texts: DataFrame, benchmark: DataFrame) -> list[DataFrame]:
+    """Documents that hold an item of fewer than ``WIDTH`` words: a result per length that occurs."""
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words").between(1, WIDTH - 1) & F.col("item_id").isNotNull())
+    results = []
+    for (width,) in items.select(F.size("words")).distinct().collect():
+        whole = items.where(F.size("words") == width).select("item_id", F.element_at(shingle_hashes(F.col("words"), width), 1).alias("shingle"))
+        whole = store(whole.distinct(), "short-items")
+        known = _may_be_in(whole)
+        found = texts.select("doc_id", word_hashes(F.col("text")).alias("words")).select("doc_id", shingle_hashes(F.col("words"), width).alias("found"))
+        places = F.filter(F.transform("found", lambda s, i: F.struct(i.alias("word"), s.alias("shingle"))), lambda p: known(p["shingle"]))
+        hits = found.select("doc_id", F.explode_outer(places).alias("place")).where("place IS NOT NULL").select("doc_id", "place.*")
+        hits = hits.groupBy("doc_id", "shingle").agg(F.min("word").alias("word"))
+        results.append(hits.join(checked_broadcast(whole), "shingle").select("doc_id", "item_id", F.lit(1.0).alias("similarity"), "word"))
+    return results
 
 
 def _weighted_shingles(benchmark: DataFrame, least: float) -> DataFrame:

@@ -52,8 +52,15 @@ def subword_slots(words: Words) -> np.ndarray:
     return out
 
 
+def _between_blanks(texts: pa.Array) -> pa.Array:
+    """The texts with blanks around them, so that runs begin at every letter of the shortest word
+    and its ends look as they do inside a text."""
+    blanks = lambda n: pa.scalar(" " * n, pa.large_string())
+    return pc.binary_join_element_wise(blanks(1), texts.cast(pa.large_string()).fill_null(""), blanks(4), pa.scalar("", pa.large_string()))
+
+
 def _inside(words: Words) -> np.ndarray:
-    """Bytes whose runs end within their text (short texts have none)."""
+    """Bytes whose runs end within their text."""
     inside = np.ones(len(words.data), bool)
     for k in range(1, 5):
         near = words.offsets[1:] - k
@@ -100,7 +107,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def _slot_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, words in text_chunks(batch["text"]):
+            for start, end, words in text_chunks(_between_blanks(batch["text"])):
                 slots, inside = subword_slots(words), _inside(words)
                 found = []
                 for a, b in zip(words.offsets[:-1], words.offsets[1:]):
@@ -125,7 +132,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         logits, limit = shared.value.logits, shared.value.reject_below
         for batch in batches:
             lettered = pc.match_substring_regex(batch["text"].fill_null(""), r"\pL").to_numpy(zero_copy_only=False)
-            for start, end, words in text_chunks(batch["text"]):
+            for start, end, words in text_chunks(_between_blanks(batch["text"])):
                 slots, inside = subword_slots(words), _inside(words)
                 counts = np.maximum(1, 2 * words.byte_totals(inside))
                 mean = np.empty((end - start, len(names)))

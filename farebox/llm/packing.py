@@ -1,10 +1,12 @@
 """Packing documents into training windows next to documents on the same subject.
 
-Documents are dealt into shards of about ``SHARD`` documents. Each shard is one task: it
-keeps a BM25 inverted index over its documents' token ids, starts a window with the longest
-unused document, and fills it with the unused documents that rank best for the seed. Whole
-documents come first; when none fits, the best one is cut and its rest stays available. So
-only the last window of a shard has room left.
+Documents are sorted by subject, the token ids that are most frequent in them for how few other
+documents have them, and cut into shards of ``SHARD`` neighbours. A subject of any size thus
+spreads over as many shards and tasks as it needs. Each shard keeps a BM25 inverted index over its
+documents' token ids, weighed by how many documents of the whole corpus have an id. It starts a
+window with the longest unused document and fills it with the unused documents that rank best
+for the seed. Whole documents come first; when none fits, the best one is cut and its rest stays
+available. So only the last window of a shard has room left.
 """
 
 from __future__ import annotations
@@ -12,15 +14,22 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import store
+
 SHARD = 1024
+# Shards that a task packs one after the other, at most.
+SHARDS_PER_TASK = 64
+IDS = 1 << 16
 # How the byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 # Unicode's blanks, in runs so long that looking for the word behind them could fail.
@@ -82,46 +91,116 @@ def pack(
     Every id of every document, ``end_id`` included, is in exactly one piece. Rows without
     an id and repeated rows are packed like all others.
     """
-    shards = max(1, -(-docs.count() // SHARD))
-    dealt = tokenize(docs, ranks_file, end_id, id_col, text_col, special).withColumn("shard", F.pmod(F.xxhash64("doc_id", F.crc32("tokens")), F.lit(shards)))
-
-    def run(table: pa.Table) -> pa.Table:
-        tokens = [np.frombuffer(t, "<u2") for t in table["tokens"].to_pylist()]
-        pieces = np.array(pack_shard(tokens, window), np.int64).reshape(-1, 5)
-        row, start, length, sequence, offset = pieces.T
-        return pa.table(
-            {
-                "doc_id": table["doc_id"].take(pa.array(row)),
+    tokens = store(tokenize(docs, ranks_file, end_id, id_col, text_col, special), "tokens")
+    corpus = count_ids(tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(corpus)
+    shards = max(1, -(-corpus.docs // SHARD))
+    tasks = min(shards, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-shards // SHARDS_PER_TASK)))
+    # The row number tells equal rows apart, so that any number of them can be split.
+    numbered = _with_subject(tokens.withColumn("row", F.monotonically_increasing_id()), shared)
+    ordered = numbered.repartitionByRange(tasks, "subject", "row").sortWithinPartitions("subject", "row").select("doc_id", "tokens")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 32
+        for shard in _shards(batches):
+            tokens = [np.frombuffer(t, "<u2") for t in shard["tokens"].to_pylist()]
+            pieces = np.array(pack_shard(tokens, window, shared.value), np.int64).reshape(-1, 5)
+            row, start, length, own, offset = pieces.T
+            packed = {
+                "doc_id": shard["doc_id"].take(pa.array(row)),
                 "start": start,
                 "length": length,
                 "ids": pa.array([tokens[r][s : s + n].astype("<u4").tobytes() for r, s, n in pieces[:, :3]], pa.binary()),
                 "doc_tokens": np.array([len(t) for t in tokens], np.int64)[row],
-                "sequence_id": (table["shard"][0].as_py() << 32) + sequence,
+                "sequence_id": sequence + own,
                 "offset": offset,
             }
-        )
+            yield from pa.table(packed).combine_chunks().to_batches()
+            sequence += int(own.max()) + 1
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return dealt.groupBy("shard").applyInArrow(run, schema)
+    return ordered.mapInArrow(run, schema)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in pieces of ``SHARD``; the last takes what is left, up to twice as many."""
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        waiting = pa.concat_tables([waiting, table]) if waiting else table
+        while len(waiting) >= 2 * SHARD:
+            yield waiting.slice(0, SHARD)
+            waiting = waiting.slice(SHARD)
+    if waiting:
+        yield waiting
+
+
+@dataclass(frozen=True)
+class IdCounts:
+    """How many documents there are, their mean length in ids, and how many have each id."""
+
+    docs: int
+    mean_length: float
+    with_id: np.ndarray
+
+    @property
+    def rarity(self) -> np.ndarray:
+        """BM25's weight of each id; ids in over half of the documents tell nothing and weigh 0."""
+        return np.maximum(0, np.log((self.docs - self.with_id + 0.5) / (self.with_id + 0.5)))
+
+
+def count_ids(tokens: DataFrame) -> IdCounts:
+    """Counts over all documents. Every task sends one row per id of the vocabulary at most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(IDS + 2, np.int64)
+        for batch in batches:
+            for text in batch["tokens"]:
+                ids = np.frombuffer(text.as_buffer(), "<u2")
+                counts[np.unique(ids)] += 1
+                counts[IDS:] += 1, len(ids)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
+
+    totals = np.zeros(IDS + 2, np.int64)
+    for row in tokens.select("tokens").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        totals[row["id"]] = row["n"]
+    docs, length = totals[IDS:].tolist()
+    return IdCounts(docs, length / max(1, docs), totals[:IDS])
+
+
+def _with_subject(tokens: DataFrame, shared) -> DataFrame:
+    """``tokens`` with ``subject``: the three ids that stand out most in the document, as one number.
+    Ids that no other document has are no subject."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = np.where(shared.value.with_id > 1, shared.value.rarity, 0)
+        for batch in batches:
+            subjects = np.zeros(len(batch), np.int64)
+            for row, text in enumerate(batch["tokens"]):
+                ids, count = np.unique(np.frombuffer(text.as_buffer(), "<u2"), return_counts=True)
+                for i in ids[np.argsort(-count * weight[ids], kind="stable")[:3]].tolist():
+                    subjects[row] = subjects[row] << 16 | i
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(subjects)], [*batch.schema.names, "subject"])
+
+    return tokens.mapInArrow(run, f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, tokens binary, row long, subject long")
 
 
 class Bm25Index:
-    """BM25 over token ids; ids in over half of the documents tell nothing and weigh 0."""
+    """BM25 over the token ids of some documents, with the whole corpus' counts."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, docs: list[np.ndarray], corpus: IdCounts, k1: float = 1.2, b: float = 0.75):
         found = [np.unique(d, return_counts=True) for d in docs]
         size = np.array([len(d) for d in docs], float)
         terms = np.concatenate([t for t, _ in found])
         counts = np.concatenate([c for _, c in found]).astype(float)
         owner = np.repeat(np.arange(len(docs)), [len(t) for t, _ in found])
-        df = np.bincount(terms, minlength=1 << 16)
-        idf = np.maximum(0, np.log((len(docs) - df + 0.5) / (df + 0.5)))
-        weight = idf[terms] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * size[owner] / max(1, size.mean())))
-        useful = (weight > 0) & (df[terms] > 1)
+        weight = corpus.rarity[terms] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * size[owner] / max(1, corpus.mean_length)))
+        useful = (weight > 0) & (np.bincount(terms, minlength=IDS)[terms] > 1)
         order = np.flatnonzero(useful)[np.argsort(terms[useful], kind="stable")]
         self._owner, self._weight, self._docs = owner[order], weight[order], len(docs)
-        self._first = np.searchsorted(terms[order], np.arange((1 << 16) + 1))
+        self._first = np.searchsorted(terms[order], np.arange(IDS + 1))
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Score of every document for a query's distinct ids."""
@@ -131,7 +210,7 @@ class Bm25Index:
         return np.bincount(self._owner[at], self._weight[at], self._docs)
 
 
-def pack_shard(tokens: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
+def pack_shard(tokens: list[np.ndarray], window: int, corpus: IdCounts) -> list[tuple[int, int, int, int, int]]:
     """Pieces (row, start, length, sequence, offset) of one shard's documents."""
     pieces, sequence = [], 0
     start = np.zeros(len(tokens), np.int64)
@@ -142,7 +221,7 @@ def pack_shard(tokens: list[np.ndarray], window: int) -> list[tuple[int, int, in
             start[row] += window
             sequence += 1
     left = size - start
-    index = Bm25Index([t[s:] for t, s in zip(tokens, start)])
+    index = Bm25Index([t[s:] for t, s in zip(tokens, start)], corpus)
     for seed in np.argsort(-left, kind="stable"):
         while left[seed]:
             room, ranked = window, None

@@ -156,6 +156,12 @@ def test_leaks_of_items_of_five_and_six_words(spark):
     assert leaks(spark, items, [f"Quiz: {items[0]} And: {items[1]} Paris", "what is the capital of Peru"]) == {(0, 0), (0, 1)}
 
 
+def test_leaks_of_items_of_one_to_four_words(spark):
+    items = ["Who wrote Emma?", "Where is Mount Ararat?", "Zyzzyva", "?!", "Where is Mount Athos?"]
+    texts = [f"Quiz. {items[1]} {items[1]} Turkey", "who wrote it? Emma", "a zyzzyva, and WHO wrote: Emma", "Zyzzyvas", ""]
+    assert leaks(spark, items, texts) == {(0, 1), (2, 0), (2, 2)}
+
+
 def test_leaks_that_hold_four_fifths_of_an_item(spark):
     items = [prose(200 + k, 40, 5000) for k in range(80)]
     around = [prose(300 + k, 40, 5000) for k in range(80)]
@@ -226,6 +232,23 @@ def test_packing_holds_every_token_once(spark):
     assert max(ends) == 256 and sum(n < 256 for n in ends) <= 1
 
 
+def test_related_documents_share_windows_in_a_large_corpus(spark):
+    # 200 subjects of five words, with 10 documents each, among 8,000 documents without. Dealt at
+    # random, two fifths of the 2,000 would meet another one.
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(vocabulary, "rb") as file:
+        encoding = encoding_of(file.read())
+    words = [w for w in map(encoding.decode, ([i] for i in range(20000, 25000))) if re.fullmatch(" [a-z]{6,}", w)]
+    texts = [" ".join(prose(k, 40, 3000)) + ("".join(words[k % 200 * 5 :][:5]) * 2 if k < 2000 else "") for k in range(10000)]
+    rows = pack(docs_of(spark, texts), vocabulary, window=1024).collect()
+    windows: dict[int, set] = {}
+    for r in rows:
+        windows.setdefault(r.sequence_id, set()).add(r.doc_id)
+    together = [sum(d < 2000 and d % 200 == doc % 200 for d in w) > 1 for w in windows.values() for doc in w if doc < 2000]
+    assert np.mean(together) > 0.7
+    assert sum(r.length for r in rows) > 0.97 * 1024 * len(windows)
+
+
 def test_token_ids_of_long_blanks_and_special_names():
     folder = os.environ["TOKENIZER_DIR"]
     expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -264,12 +287,14 @@ def test_language_of_held_out_rows(spark):
     parts = {"aa": ["tion", "the", "ing", "sh"], "bb": ["ung", "der", "ß", "keit"], "cc": ["ción", "ñ", "os", "que"]}
     names = [sorted(parts)[k % 3] for k in range(240)]
     texts = ["".join(random.Random(k).choices([*parts[n], " "], k=80)) for k, n in enumerate(names)]
-    docs = docs_of(spark, [*texts, None, "", "123 !?"])
+    docs = docs_of(spark, [*texts, None, "", "123 !?", "the", "der", "que", "ß", "ñ"])
     label = F.element_at(F.array(*[F.lit(n) for n in sorted(parts)]), (F.col("doc_id") % 3 + 1).cast("int"))
     model = train_language(docs.where("doc_id < 180").select("doc_id", "text", label.alias("label")))
     found = {r.doc_id: r for r in identify_language(docs, model).collect()}
     assert np.mean([found[i].lang_pred == names[i] for i in range(180, 240)]) > 0.95
     assert all(found[i].lang_pred == "und" and found[i].rejected for i in (240, 241, 242))
+    # A single word, or letter, is enough where it is typical.
+    assert [found[i].lang_pred for i in range(243, 248)] == ["aa", "bb", "cc", "bb", "cc"]
 
 
 def test_empty_tables(spark):
