@@ -150,6 +150,15 @@ class IdCounts:
         return np.maximum(0, np.log((self.docs - self.with_id + 0.5) / (self.with_id + 0.5)))
 
 
+def distinct_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order and how often each occurs; for short texts faster than NumPy's own."""
+    ordered = np.sort(ids)
+    first = np.ones(len(ids) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:-1])
+    at = first.nonzero()[0]
+    return ordered[at[:-1]], at[1:] - at[:-1]
+
+
 def count_ids(tokens: DataFrame) -> IdCounts:
     """Counts over all documents. Every task sends one row per id of the vocabulary at most."""
 
@@ -158,7 +167,7 @@ def count_ids(tokens: DataFrame) -> IdCounts:
         for batch in batches:
             for text in batch["tokens"]:
                 ids = np.frombuffer(text.as_buffer(), "<u2")
-                counts[np.unique(ids)] += 1
+                counts[distinct_ids(ids)[0]] += 1
                 counts[IDS:] += 1, len(ids)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
@@ -179,7 +188,7 @@ def _with_subject(tokens: DataFrame, shared) -> DataFrame:
         for batch in batches:
             subjects = np.zeros(len(batch), np.int64)
             for row, text in enumerate(batch["tokens"]):
-                ids, count = np.unique(np.frombuffer(text.as_buffer(), "<u2"), return_counts=True)
+                ids, count = distinct_ids(np.frombuffer(text.as_buffer(), "<u2"))
                 for i in ids[np.argsort(-count * weight[ids], kind="stable")[:3]].tolist():
                     subjects[row] = subjects[row] << 16 | i
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(subjects)], [*batch.schema.names, "subject"])
@@ -191,7 +200,7 @@ class Bm25Index:
     """BM25 over the token ids of some documents, with the whole corpus' counts."""
 
     def __init__(self, docs: list[np.ndarray], corpus: IdCounts, k1: float = 1.2, b: float = 0.75):
-        found = [np.unique(d, return_counts=True) for d in docs]
+        found = [distinct_ids(d) for d in docs]
         size = np.array([len(d) for d in docs], float)
         terms = np.concatenate([t for t, _ in found])
         counts = np.concatenate([c for _, c in found]).astype(float)
