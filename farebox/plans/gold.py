@@ -30,11 +30,12 @@ def fact_trips(unified: DataFrame) -> DataFrame:
 
     The dimension keys are natural (vendor, rate and zone codes, yyyymmdd dates) and the
     dimensions are built from the same trips or keep every zone ever seen, so looking
-    them up would neither add, remove nor change a row; the fact is a projection.
+    them up would neither add, remove nor change a row; the fact is a projection. Trips that
+    have a ``date_key`` keep it.
     """
     return unified.select(
         "vendor_id",
-        date_key("pickup_datetime").alias("date_key"),
+        "date_key" if "date_key" in unified.columns else date_key("pickup_datetime").alias("date_key"),
         "pickup_location_id",
         "dropoff_location_id",
         "ratecode_id",

@@ -38,17 +38,20 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from farebox.functions import date_key
+from farebox.operators.dedup import expand_counts
 from farebox.plans import gold, silver
 from farebox.plans.analytics import FACT_KEYS, summarize_fact
-from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, SOURCE, SOURCE_FIELD, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
+from farebox.plans.taxi import FACT_COLUMNS, FEEDS, INGESTION, SOURCE, SOURCE_FIELD, SURVIVOR_ORDER, TRIP, TRIP_COLUMNS, TRIP_KEY, Feed
 from farebox.session import use_wall_clock, write_prunable_times
 from farebox.sources.batches import BatchTable, Layout, read_batches, read_layout, switch_layout
 from farebox.sources.landing import ZONE_LOG_SCHEMA, append_new_snapshots, read_zone_files, stamped_trip_files
 from farebox.sources.tables import (
+    COMPRESSION,
     append_streams,
     read_table,
     read_table_stream,
@@ -244,20 +247,21 @@ def pickup_month(ts: str = "pickup_datetime"):
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
-def _write_batch(df: DataFrame, path: str, partitions: list[str], order: Sequence[str] = ()) -> None:
+def _write_batch(df: DataFrame, path: str, partitions: list[str], order: Sequence[str] = (), dealt: bool = False) -> None:
     """Write one micro-batch's rows, replacing only the partitions this batch produces
     (all carry its batch id), so a replayed batch rewrites instead of doubling.
 
     Rows are rebalanced by partition before the write: each pickup month's rows meet in
     few tasks (adaptive execution splits a large month into evenly sized pieces and
-    packs small ones), instead of every task writing a small file into every month. Each
-    file is sorted by ``order``.
+    packs small ones), instead of every task writing a small file into every month. ``dealt``
+    rows lie that way already and are written where they are. Each file is sorted by ``order``.
     """
-    rows = df.hint("rebalance", *partitions)
+    rows = df if dealt else df.hint("rebalance", *partitions)
     (
         (rows.sortWithinPartitions(*partitions, *order) if order else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(*partitions)
         .parquet(path)
     )
@@ -266,30 +270,33 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str], order: Sequenc
 def merge_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Deduplicate one micro-batch of clean trips against everything merged before.
 
-    The batch is first reduced to one row per trip key (the survivor order decides
-    within the batch). Keys already present in earlier batches are then removed with a
-    NULL-safe anti-join that reads only the key columns of the pickup months this batch
-    touches: the pickup time is part of the key, so no other month can hold a match.
-    The survivors are appended to the unified trips and to the fact, the discarded
-    copies to the duplicates side table, the batch's trips and revenue per combination of
-    fact keys to the dashboard summary, and the vendor codes, rate codes and days that occur
-    to the log that the dimensions are built from.
+    Of each trip key, the first row by the survivor order is kept, unless an earlier batch
+    holds the key (NULL equals NULL). The kept trips are appended to the unified trips and to
+    the fact, all other rows to the duplicates side table, the batch's trips and revenue per
+    combination of fact keys to the dashboard summary, and the vendor codes, rate codes and days
+    that occur to the log that the dimensions are built from.
+
+    Trips cross the network once: they are dealt out by day, and all that follows works on them
+    where they lie.
     """
-    # Kept for the passes below (the month list, the unified write, the duplicates); a
-    # lost block is recomputed from the batch's source files. The batch id is kept along: as a
-    # literal in the write it would undo the sort by pickup time.
-    new = silver.unify_trips([batch]).withColumns({"pickup_month": pickup_month(), "batch_id": F.lit(batch_id).cast("long")})
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _rank_batch(spark, wh, batch, batch_id)
+    if rows is None:
+        return
+    # Kept for the passes below; a lost block is recomputed from the batch's source files.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not _merge_survivors(spark, wh, batch, new, batch_id):
-            return
+        kept = rows.where("kept")
+        stored = [*TRIP_COLUMNS, "batch_id", "pickup_month"]
+        _write_batch(kept.select(*stored), wh.unified, ["batch_id", "pickup_month"], ["pickup_datetime"], dealt=True)
+        lost = rows.select(*TRIP_COLUMNS, "batch_id", (F.col("copies") - F.col("kept").cast("int")).alias("lost"))
+        _write_batch(expand_counts(lost, "lost"), wh.duplicates, ["batch_id"])
+        fact = gold.fact_trips(kept)
+        tagged = lambda df: df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _write_batch(tagged(fact).withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"], dealt=True)
+        _write_batch(tagged(summarize_fact(fact)), wh.trip_summary, ["batch_id"], dealt=True)
+        _write_batch(tagged(trip_codes(kept)), wh.trip_codes, ["batch_id"])
     finally:
-        new.unpersist()
-    merged = spark.read.parquet(wh.unified).where(F.col("batch_id") == batch_id).select(*TRIP_COLUMNS)
-    fact = gold.fact_trips(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _write_batch(fact.withColumn("pickup_month", (F.col("date_key") / 100).cast("int")), wh.fact, ["batch_id", "pickup_month"])
-    _write_batch(summarize_fact(fact).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.trip_summary, ["batch_id"])
-    _write_batch(trip_codes(merged).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.trip_codes, ["batch_id"])
+        rows.unpersist()
 
 
 def trip_codes(trips: DataFrame) -> DataFrame:
@@ -317,26 +324,44 @@ def merged_keys(
     return history.select(*[F.col(k).alias(f"_seen_{k}") for k in TRIP_KEY])
 
 
-def _merge_survivors(spark: SparkSession, wh: Warehouse, batch: DataFrame, new: DataFrame, batch_id: int) -> bool:
-    """Write the batch's new trips (``new``: one per key, with its partition columns) that no
-    earlier batch holds to the unified table, and the discarded copies to the
-    duplicates side table. False when the batch holds no trip."""
+# A day with more trips than this in one batch is dealt out by trip, its copies counted before.
+CROWDED_DAY = 5_000_000
+
+
+def _rank_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """The batch's rows with their partition columns, how many ``copies`` each stands for and
+    whether one of these is ``kept``; None if the batch holds no trip.
+
+    Rows are dealt out by day, pickup zone and vendor. These are part of the trip key and of the
+    fact's keys, so neither the choice per key nor the summary deals them out again. The keys of
+    earlier batches come along and are first in their group."""
+    pickup, day = F.unix_micros("pickup_datetime"), date_key("pickup_datetime")
+    days = batch.groupBy(pickup_month().alias("month"), day.alias("day")).agg(
+        F.min(pickup).alias("first"), F.max(pickup).alias("last"), F.count("*").alias("trips")
+    )
     # Bounded: at most one row per calendar month present in the batch.
-    pickup = F.unix_micros("pickup_datetime")
-    months = new.groupBy("pickup_month").agg(F.min(pickup).alias("first"), F.max(pickup).alias("last")).collect()
+    months = days.groupBy("month").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("trips").alias("busiest")).collect()
     if not months:
-        return False
+        return None
     spans = [(r["first"], r["last"]) for r in months if r["first"] is not None]
-    seen = merged_keys(spark, wh, [r["pickup_month"] for r in months], batch_id, spans)
-    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in TRIP_KEY])
-    kept = new.join(seen, match, "left_anti")
-    _write_batch(kept, wh.unified, ["batch_id", "pickup_month"], ["pickup_datetime"])
-    # Discarded copies: those that lost within the batch, and survivors of the batch
-    # whose key an earlier batch already holds.
-    within = silver.duplicate_trips([batch])
-    across = new.join(seen, match, "left_semi").select(*TRIP_COLUMNS)
-    _write_batch(within.unionByName(across).withColumn("batch_id", F.lit(batch_id).cast("long")), wh.duplicates, ["batch_id"])
-    return True
+    seen = merged_keys(spark, wh, [r["month"] for r in months], batch_id, spans)
+    seen = seen.select(*[F.col(f"_seen_{k}").alias(k) for k in TRIP_KEY], F.lit(0).cast("long").alias("copies"))
+
+    dealt_by = ["date_key", "pickup_location_id", "vendor_id"]
+    trips = batch.select(*TRIP_COLUMNS)
+    if max(r["busiest"] for r in months) > CROWDED_DAY:
+        dealt_by += ["pickup_datetime", "dropoff_datetime"]
+        trips = trips.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
+    else:
+        trips = trips.withColumn("copies", F.lit(1).cast("long"))
+    rows = trips.unionByName(seen, allowMissingColumns=True).withColumn("date_key", day).repartitionByRange(*dealt_by)
+    by_key = Window.partitionBy("date_key", *sorted(TRIP_KEY, key="pickup_datetime".__ne__))
+    rank = F.row_number().over(by_key.orderBy(F.col("copies") > 0, *SURVIVOR_ORDER))
+    return (
+        rows.withColumn("kept", rank == 1)
+        .where("copies > 0")
+        .withColumns({"pickup_month": pickup_month(), "batch_id": F.lit(batch_id).cast("long")})
+    )
 
 
 # Files of each clean feed per merge micro-batch: bounds the rows a batch deduplicates

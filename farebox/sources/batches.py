@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.sources.tables import append_table, read_table
+from farebox.sources.tables import COMPRESSION, append_table, read_table
 
 # Rows of a packed file: some hundred megabytes of trips.
 ROWS_PER_FILE = 10_000_000
@@ -122,7 +122,7 @@ def replace_months(
         segments += [replace(s, without=sorted({*s.without, *months})) for s in own]
         folder = f"{table.path}_segments/{uuid.uuid4().hex[:12]}"
         tagged = rows[name].withColumn("batch_id", F.lit(through).cast("long")).select(*table.schema.fieldNames())
-        tagged.hint("rebalance").write.parquet(folder)
+        tagged.hint("rebalance").write.option("compression", COMPRESSION).parquet(folder)
         segments.append(Segment(name, folder, through, through, [], spark.read.schema(table.schema).parquet(folder).count()))
     others = [s for s in layout.segments if s.table not in tables]
     return replace(layout, segments=others + segments)
@@ -152,7 +152,7 @@ def pack_batches(spark: SparkSession, name: str, table: BatchTable, log: str, th
     if not total or count_files(rows) <= files:
         return
     folder = f"{table.path}_segments/{uuid.uuid4().hex[:12]}"
-    rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(folder)
+    rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write.option("compression", COMPRESSION).parquet(folder)
     packed = Segment(name, folder, min(p.after for p in parts), max(p.through for p in parts), [], total)
     others = [s for s in layout.segments if s.table != name]
     switch_layout(spark, log, replace(layout, segments=others + segments + [packed]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -188,6 +188,51 @@ def test_replayed_merge_batch_does_not_double(spark, scratch_dir):
     assert read_rebuilt(spark, wh.gold("dim_vendor")).count() == 5
 
 
+def _trips(spark, rows):
+    """Made-up trips: minute of pickup, zone, fare."""
+    from farebox.plans.taxi import TRIP
+
+    start = datetime(2025, 1, 31, 23, 30)
+    made = [(1, start + timedelta(minutes=m), start + timedelta(minutes=m + 9), z, 4, 1, 2.0, fare, fare, start, 1, "yellow") for m, z, fare in rows]
+    return spark.createDataFrame(made, TRIP)
+
+
+@pytest.mark.parametrize("crowded_from", [5_000_000, 10])
+def test_merge_keeps_the_first_row_of_each_key_and_lists_all_others(spark, scratch_dir, monkeypatch, crowded_from):
+    from farebox.plans import refresh as plans
+    from farebox.plans import silver
+
+    monkeypatch.setattr(plans, "CROWDED_DAY", crowded_from)
+    wh = Warehouse(f"{scratch_dir}/warehouse")
+    first = _trips(spark, [(m, m % 3 or None, 5.0) for m in range(60)] + [(7, 1, 3.0)] * 30 + [(8, 2, 5.0)] * 4)
+    second = _trips(spark, [(7, 1, 1.0)] * 3 + [(0, None, 9.0), (99, 1, 2.0), (99, 1, 2.0)])
+    for number, batch in enumerate([first, second]):
+        plans.merge_batch(spark, wh, batch, number)
+    new = second.where("fare_amount = 2")
+    sorted_rows = lambda df: sorted(df.collect(), key=repr)
+    assert sorted_rows(plans.read_unified(spark, wh)) == sorted_rows(silver.unify_trips([first]).union(new.limit(1)))
+    lost = silver.duplicate_trips([first]).union(second.where("fare_amount <> 2")).union(new.limit(1))
+    assert sorted_rows(plans.read_duplicates(spark, wh)) == sorted_rows(lost)
+    assert plans.read_fact(spark, wh).count() == plans.read_trip_summary(spark, wh).agg({"trips": "sum"}).first()[0] == 61
+
+
+def test_merged_trips_cross_the_network_once(spark, scratch_dir, monkeypatch):
+    from farebox.plans import refresh as plans
+
+    plans_written = []
+    write = plans._write_batch
+
+    def noted(df, path, *args, **options):
+        plan = (df if options.get("dealt") else df.hint("rebalance"))._jdf.queryExecution().executedPlan().toString()
+        plans_written.append((os.path.basename(path), plan.split("InMemoryRelation")[0].count("Exchange")))
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(plans, "_write_batch", noted)
+    plans.merge_batch(spark, Warehouse(f"{scratch_dir}/warehouse"), _trips(spark, [(m, 1, 5.0) for m in range(60)]), 0)
+    exchanges = dict(plans_written)
+    assert [exchanges[name] for name in ("unified_trips", "fact_trips", "trip_summary")] == [0, 0, 0]
+
+
 def test_small_merge_batches_give_the_same_tables(spark, scratch_dir, landed):
     root, landing = landed
     for load in (1, 2):
