@@ -24,7 +24,7 @@ from farebox.plans.refresh import UNIFIED_SCHEMA
 from farebox.plans.taxi import FACT_COLUMNS, TRIP
 from farebox.session import ROCKSDB_PROVIDER
 from farebox.sources.batches import BatchTable, pack_batches, read_batches, read_layout
-from farebox.sources.tables import read_rebuilt, read_table_stream, rebuild_table, run_until_caught_up
+from farebox.sources.tables import COMPRESSION, read_rebuilt, read_table_stream, rebuild_table, run_until_caught_up
 
 
 HOURLY_PICKUPS = StructType(
@@ -69,7 +69,7 @@ def _follow_merged_batches(
     spark: SparkSession, unified: str, output: str, checkpoint: str, build: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Keep in ``output``, partitioned by ``batch_id``, what ``build`` makes of each merged
-    batch of the unified trips (``build`` keeps that column).
+    batch of the unified trips (``build`` keeps that column). Rows are written where ``build`` leaves them.
 
     Files replaced since they were noticed are skipped: their successors arrive as new.
     """
@@ -82,9 +82,9 @@ def _follow_merged_batches(
         trips = spark.read.schema(UNIFIED_SCHEMA).parquet(unified).where(F.col("batch_id").isin(batches))
         (
             build(trips)
-            .hint("rebalance", "batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", COMPRESSION)
             .partitionBy("batch_id")
             .parquet(output)
         )
@@ -99,7 +99,8 @@ def run_hourly_pickups(spark: SparkSession, unified: str, output: str, checkpoin
     ``output`` holds the counts of each merged batch; ``read_hourly_pickups`` adds them up.
     A month of new trips thus writes about a month of windows, not the whole history.
     """
-    _follow_merged_batches(spark, unified, output, checkpoint, lambda trips: hourly_pickups(trips, "batch_id"))
+    count = lambda trips: hourly_pickups(trips, "batch_id").hint("rebalance", "batch_id")
+    _follow_merged_batches(spark, unified, output, checkpoint, count)
 
 
 def _pickup_table(output: str) -> BatchTable:
