@@ -85,6 +85,16 @@ class AttentionModel:
                     square += 0.01 * (slope * slope - square)
                     w[name] -= (pace * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()], dtype=np.float32)
+
+    def put(self, flat: np.ndarray) -> None:
+        """Take over the weights of ``flat``, from a model of the same counts."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        for (name, old), new in zip(self.weights.items(), np.split(flat, ends[:-1])):
+            self.weights[name] = new.reshape(old.shape).copy()
+
     def _slopes(self, given: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         w, n = self.weights, given.size
         x = w["embed"][given]

@@ -1,12 +1,14 @@
 """How likely texts are: by word counts over a corpus, and by an attention model of subwords.
 
 A text counts as its words, A-Z in lower case, and one end mark. Word counts, subword counts
-and sums cover all training texts; the attention model is fitted to windows drawn evenly from
-them, about ``SAMPLE_TOKENS`` ids in all.
+and the attention model cover all training texts. The model is fitted in lessons: in each, every task
+goes on from the same weights with its own texts, and the outcomes are averaged. A corpus of up to
+``START_TOKENS`` ids needs no lessons; of a larger one, that many give the weights to start from.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,7 +23,11 @@ from farebox.llm.hashing import mix
 from farebox.llm.packing import encoding_of, text_ids
 from farebox.llm.storage import store
 
-SAMPLE_TOKENS = 1_000_000
+START_TOKENS = 1_000_000
+LESSONS = 4
+# Windows that a task learns from at a time, and weights that are averaged together.
+LEARNT_TOGETHER = 16_384
+AVERAGED_TOGETHER = 1 << 16
 CACHED_WORDS = 400_000
 # At most this many words are common: a word is if it makes up that share of all tokens.
 COMMON_WORDS = 500_000
@@ -111,9 +117,20 @@ def _word_sums(words: DataFrame, counts: DataFrame, total: int, base: Column) ->
     return both.groupBy("row").agg(F.sum("known").alias("known"), F.sum("base").alias("base"))
 
 
-def _fit(texts: DataFrame, total: int) -> AttentionModel:
-    """A model of the texts: counts of all their ids, weights from the drawn windows."""
+def _windows(batch: pa.RecordBatch, last: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows of each text, a row each, and a number from 0 to 1 per window that deals them out."""
     size = CONTEXT + SCORED
+    for row, ids in zip(batch["row"].to_pylist(), batch["ids"]):
+        text = np.frombuffer(ids.as_buffer(), "<u2")
+        number = -(-len(text) // size)
+        dice = mix(mix(np.full(number, row, np.uint64)) + np.arange(number, dtype=np.uint64)) / 2.0**64
+        padded = np.full(number * size + 1, last, "<u2")
+        padded[1 : len(text) + 1] = text
+        yield np.lib.stride_tricks.sliding_window_view(padded, size + 1)[::size], dice
+
+
+def _fit(texts: DataFrame, total: int) -> AttentionModel:
+    """A model of the texts: counts of all their ids, weights from all their windows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << 16, np.int64)
@@ -129,27 +146,58 @@ def _fit(texts: DataFrame, total: int) -> AttentionModel:
     last = int(ids.max()) if len(ids) else 0
     counts = np.zeros(last + 1, np.int64)
     counts[ids] = n
-    share = min(1.0, SAMPLE_TOKENS / max(1, n.sum()))
+    share = min(1.0, START_TOKENS / max(1, n.sum()))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for row, ids in zip(batch["row"].to_pylist(), batch["ids"]):
-                text = np.concatenate([np.full(1, last, "<u2"), np.frombuffer(ids.as_buffer(), "<u2")])
-                windows = -(-(len(text) - 1) // size)
-                dice = mix(mix(np.full(windows, row, np.uint64)) + np.arange(windows, dtype=np.uint64)) / 2.0**64
-                padded = np.concatenate([text, np.full(windows * size + 1 - len(text), last, "<u2")])
-                out += [padded[i * size : (i + 1) * size + 1].tobytes() for i in np.flatnonzero(dice < share)]
+            out = [window.tobytes() for windows, dice in _windows(batch, last) for window in windows[dice < share]]
             yield pa.RecordBatch.from_pydict({"window": pa.array(out, pa.binary())})
 
     windows = texts.select("row", "ids").mapInArrow(draw, "window binary").toArrow()["window"].to_pylist()
     model = AttentionModel(counts)
     if windows:
         model.train(model.entry[np.frombuffer(b"".join(windows), "<u2").reshape(len(windows), -1)])
+    for lesson in range(LESSONS if share < 1 else 0):
+        _learn(texts, model, last, lesson)
     model.freeze()
     return model
 
 
+def _learn(texts: DataFrame, model: AttentionModel, last: int, lesson: int) -> None:
+    """Train ``model`` on the lesson's part of all windows; each window is in one lesson."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    rate = 0.004 * (1 - lesson / LESSONS)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held, waiting, learnt = copy.deepcopy(shared.value), [], 0, 0
+        for batch in batches:
+            for windows, dice in _windows(batch, last):
+                held.append(windows[(dice * LESSONS).astype(int) == lesson])
+                waiting += len(held[-1])
+                if waiting >= LEARNT_TOGETHER:
+                    own.train(own.entry[np.concatenate(held)], epochs=1, rate=rate, batch=128)
+                    held, waiting, learnt = [], 0, learnt + waiting
+        if waiting:
+            own.train(own.entry[np.concatenate(held)], epochs=1, rate=rate, batch=128)
+            learnt += waiting
+        if learnt:
+            weights = own.flat()
+            for at in range(0, len(weights), AVERAGED_TOGETHER):
+                part = weights[at : at + AVERAGED_TOGETHER].tobytes()
+                yield pa.RecordBatch.from_pydict({"at": [at], "windows": [learnt], "weights": pa.array([part], pa.binary())})
+
+    def average(parts: pa.Table) -> pa.Table:
+        total = sum(n * np.frombuffer(w, np.float32).astype(float) for n, w in zip(parts["windows"].to_pylist(), parts["weights"].to_pylist()))
+        mean = (total / sum(parts["windows"].to_pylist())).astype(np.float32)
+        return pa.table({"at": parts["at"][:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+
+    trained = texts.select("row", "ids").mapInArrow(train, "at long, windows long, weights binary")
+    means = trained.groupBy("at").applyInArrow(average, "at long, weights binary").toArrow().sort_by("at")
+    if len(means):
+        model.put(np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32))
+    shared.destroy()
+
+
 def _attention_scores(texts: DataFrame, model: AttentionModel) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(model)
 

@@ -15,6 +15,7 @@ import sentencepiece
 from farebox.llm.alignment import align_tokens, score_links, stretches
 from farebox.llm.attention import AttentionModel
 from farebox.llm.packing import encoding_of, text_ids
+from farebox.llm import scoring
 from farebox.llm.scoring import score_texts
 from farebox.llm.spelling import letter_runs, one_edit_pairs, spelling_groups
 from pyspark.sql import functions as F
@@ -132,6 +133,22 @@ def test_word_scores_and_learning(spark, vocabularies):
     assert score_texts(docs.limit(0), vocabularies[0], F.lit(True)).count() == 0
 
 
+def test_likelihood_learns_from_texts_beyond_the_first_ids(spark, vocabularies, monkeypatch):
+    # Made-up texts: each word allows two successors, which word counts can't know.
+    dice, words = random.Random(5), "red blue green black white brown grey pink gold tan".split()
+
+    def text():
+        at = [0]
+        for _ in range(150):
+            at.append((at[-1] * 2 + dice.randrange(2)) % 10)
+        return " ".join(words[i] for i in at)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(6000)], DOCS).repartition(4, "doc_id")
+    monkeypatch.setattr(scoring, "START_TOKENS", 1)
+    totals = score_texts(docs, vocabularies[0], F.col("doc_id") % 5 != 1).where("doc_id % 5 = 1").agg(F.sum("score"), F.sum("base_score")).first()
+    assert totals[0] > 0.8 * totals[1]
+
+
 def test_attention_probabilities_add_up_to_one():
     counts = np.array([5, 0, 3, 9, 0, 1, 2, 4])
     model = AttentionModel(counts)
