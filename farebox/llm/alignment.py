@@ -5,11 +5,16 @@ cuts form a group. Most groups are one token on each side, so the arrays of toke
 equal over long stretches once one of them is shifted. A stretch is passed by comparing runs of
 doubling length at the current shift. Where they differ, the next common end is found token by
 token, which gives the new shift.
+
+Texts are taken apart where both tokenizers start afresh, mostly between words. Both have a token
+end there, so no group reaches over such a place: each part is aligned by itself, and a part that
+occurs again is looked up.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 from itertools import chain
@@ -28,12 +33,16 @@ from farebox.operators.star import checked_broadcast
 # single blank between two words, and after a single line break.
 _SEAMS = re.compile(r"(?<=\S)(?= \S)|(?<=\S\n)(?=\S)")
 CACHED_PARTS = 400_000
+# Of both sides together; bounds what long parts hold.
+CACHED_TOKENS = 4_000_000
+# A part with more tokens than this on a side is aligned by runs.
+SHORT_PART = 32
 # Groups with more links than this are counted by distinct ids.
 LARGE_GROUP = 1 << 20
 
 
 class TokenizerPair:
-    """Ids of both tokenizers for parts of texts, as 32-bit values; parts seen lately are kept."""
+    """Aligned ids of both tokenizers for parts of texts; parts seen lately are kept."""
 
     def __init__(self, ranks: bytes, model: bytes):
         self.a = encoding_of(ranks)
@@ -42,18 +51,21 @@ class TokenizerPair:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, table))) for table in (a_bytes, self.b_bytes))
+        self.a_lengths, self.b_lengths = self.a_sizes.tolist(), self.b_sizes.tolist()
         self.names = list(map(str, range(max(len(a_bytes), len(self.b_bytes)))))
         # A piece with a blank behind a letter could reach over a seam.
         self.seams = not any("▁" in p.lstrip("▁") for p in pieces)
         self.known: dict[str, tuple | None] = {}
+        self.held = 0
 
     def parts(self, text: str) -> list[str]:
         return _SEAMS.split(" " + text) if self.seams else [" " + text]
 
     def learn(self, parts: set[str]) -> None:
-        """Look up the ids of parts not known yet; None where tokens don't spell the part."""
-        if len(self.known) > CACHED_PARTS:
+        """Align the parts not known yet; None where tokens don't spell the part."""
+        if len(self.known) > CACHED_PARTS or self.held > CACHED_TOKENS:
             self.known.clear()
+            self.held = 0
         new = [part for part in parts if part not in self.known]
         # The second tokenizer puts a blank before a text; parts that lack one get a line break, too.
         ids = self.b.encode([part[1:] if part[0] == " " else "\n" + part for part in new], num_threads=1)
@@ -62,7 +74,45 @@ class TokenizerPair:
             a = text_ids(self.a, part)
             # Byte-level tokens always spell their text.
             same = part.encode() == b"".join(map(self.b_bytes.__getitem__, b))
-            self.known[part] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
+            self.known[part] = self.align(a, b) if same else None
+            self.held += len(a) + len(b)
+
+    def align(self, a: list[int], b: list[int]) -> tuple:
+        """Of a part's ids: how many there are on each side, the number of groups and their text,
+        the linked pairs as 64-bit values, and those of a long part as distinct pairs with counts."""
+        names = self.names
+        if len(a) == 1 == len(b):
+            return 1, 1, 1, f"{names[a[0]]}|{names[b[0]]}", ((a[0] << 32) + b[0]).to_bytes(8, sys.byteorder), None
+        if max(len(a), len(b)) > SHORT_PART:
+            return self._align_long(np.array(a, np.int32), np.array(b, np.int32))
+        groups, pairs = [], array("q")
+        for x, y in self._groups(a, b):
+            groups.append(",".join([names[i] for i in x]) + "|" + ",".join([names[i] for i in y]))
+            pairs.extend([(i << 32) + j for i in x for j in y])
+        return len(a), len(b), len(groups), ";".join(groups), pairs.tobytes(), None
+
+    def _groups(self, a: list[int], b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
+        """The ids between common ends, found token by token."""
+        p = q = j = end_a = end_b = 0
+        for i, token in enumerate(a, 1):
+            end_a += self.a_lengths[token]
+            while end_b < end_a:
+                end_b += self.b_lengths[b[j]]
+                j += 1
+            if end_a == end_b:
+                yield a[p:i], b[q:j]
+                p, q = i, j
+
+    def _align_long(self, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple:
+        found = stretches(np.cumsum(self.a_sizes[a_ids]).tolist(), np.cumsum(self.b_sizes[b_ids]).tolist())
+        a, b = (list(map(self.names.__getitem__, side.tolist())) for side in (a_ids, b_ids))
+        groups: list[str] = []
+        for p, i, q, j, single in found:
+            if single:
+                groups += map("|".join, zip(a[p:i], b[q:j]))
+            else:
+                groups.append(",".join(a[p:i]) + "|" + ",".join(b[q:j]))
+        return len(a), len(b), len(groups), ";".join(groups), b"", _links(a_ids, b_ids, found)
 
 
 def stretches(a: list[int], b: list[int]) -> list[tuple[int, int, int, int, bool]]:
@@ -156,19 +206,16 @@ _NOTHING = (0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
 def _align(both: TokenizerPair, parts: list[str]) -> tuple:
-    ids = [both.known[part] for part in parts]
-    if not ids or None in ids:
+    aligned = [both.known[part] for part in parts]
+    if not aligned or None in aligned:
         return _NOTHING
-    a_ids, b_ids = (np.frombuffer(b"".join([pair[side] for pair in ids]), np.int32) for side in (0, 1))
-    found = stretches(np.cumsum(both.a_sizes[a_ids]).tolist(), np.cumsum(both.b_sizes[b_ids]).tolist())
-    a, b = (list(map(both.names.__getitem__, side.tolist())) for side in (a_ids, b_ids))
-    groups: list[str] = []
-    for p, i, q, j, single in found:
-        if single:
-            groups += map("|".join, zip(a[p:i], b[q:j]))
-        else:
-            groups.append(",".join(a[p:i]) + "|" + ",".join(b[q:j]))
-    return (len(a), len(b), len(groups), ";".join(groups), *_links(a_ids, b_ids, found))
+    n_a, n_b, n_groups, groups, pairs, long = zip(*aligned)
+    pairs, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
+    counted = [links for links in long if links]
+    if counted:
+        pairs, where = np.unique(np.concatenate([pairs, *(more for more, _ in counted)]), return_inverse=True)
+        times = np.bincount(where, np.concatenate([times, *(n for _, n in counted)])).astype(np.int64)
+    return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), pairs, times
 
 
 def score_links(aligned: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from farebox.llm.alignment import align_tokens, score_links, stretches
+from farebox.llm.alignment import TokenizerPair, align_tokens, score_links, stretches
 from farebox.llm.attention import AttentionModel
 from farebox.llm.packing import encoding_of, text_ids
 from farebox.llm import scoring
@@ -103,6 +103,16 @@ def test_alignment_equals_common_ends(spark, vocabularies):
     assert sorted(tuple(r) for r in score_links(aligned).select("doc_id", "n_links", "n_best", "count_sum").collect()) == sorted(sums)
 
 
+def test_parts_that_occur_again_are_aligned_once(vocabularies, monkeypatch):
+    calls = []
+    align = TokenizerPair.align
+    monkeypatch.setattr(TokenizerPair, "align", lambda self, a, b: calls.append(a) or align(self, a, b))
+    both = TokenizerPair(*(open(path, "rb").read() for path in vocabularies))
+    for _ in range(3):
+        both.learn(set(both.parts("same words and the same words, " * 50)))
+    assert len(calls) == 5 + 1  # the last word has a blank behind it
+
+
 def test_word_scores_and_learning(spark, vocabularies):
     dice = random.Random(1)
     follow = {w: dice.sample(range(40), 2) for w in range(40)}
