@@ -23,7 +23,8 @@ from farebox.plans.refresh import (
 from farebox.plans.taxi import FEEDS, SOURCE, TRIP_COLUMNS, TRIP_KEY, Feed
 from farebox.sources.batches import Layout, count_files, pack_batches, read_batches, read_layout, replace_months, switch_layout
 
-PACKED = {"unified_trips": ["pickup_month", "pickup_datetime"], "fact_trips": ["pickup_month", "date_key"]}
+# Months follow from these; a sort by one column is much faster than by two.
+PACKED = {"unified_trips": ["pickup_datetime"], "fact_trips": ["date_key"]}
 
 
 def last_complete_batch(spark: SparkSession, wh: Warehouse) -> int:

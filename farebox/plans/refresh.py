@@ -355,7 +355,8 @@ def _rank_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id:
     else:
         trips = trips.withColumn("copies", F.lit(1).cast("long"))
     rows = trips.unionByName(seen, allowMissingColumns=True).withColumn("date_key", day).repartitionByRange(*dealt_by)
-    by_key = Window.partitionBy("date_key", *sorted(TRIP_KEY, key="pickup_datetime".__ne__))
+    # The sort compares the first column fastest, and pickup times leave few ties; days leave many.
+    by_key = Window.partitionBy(*sorted(TRIP_KEY, key="pickup_datetime".__ne__), "date_key")
     rank = F.row_number().over(by_key.orderBy(F.col("copies") > 0, *SURVIVOR_ORDER))
     return (
         rows.withColumn("kept", rank == 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 import time
 from datetime import datetime, timedelta
 
@@ -233,6 +234,15 @@ def test_merged_trips_cross_the_network_once(spark, scratch_dir, monkeypatch):
     assert [exchanges[name] for name in ("unified_trips", "fact_trips", "trip_summary")] == [0, 0, 0]
 
 
+def test_merges_sort_trips_by_pickup_time_first(spark, scratch_dir):
+    from farebox.plans import refresh as plans
+
+    ranked = plans._rank_batch(spark, Warehouse(f"{scratch_dir}/warehouse"), _trips(spark, [(m, 1, 5.0) for m in range(60)]), 0)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Sort \[(\w+)", plan) == ["pickup_datetime"]
+    assert plan.count("Exchange") == 1
+
+
 def test_small_merge_batches_give_the_same_tables(spark, scratch_dir, landed):
     root, landing = landed
     for load in (1, 2):
