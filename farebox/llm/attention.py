@@ -13,6 +13,8 @@ import numpy as np
 
 WIDTH = 32
 CONTEXT, SCORED = 16, 32
+# What predictions weigh lies within this bound, so sums of exponentials neither overflow nor vanish.
+BOUND = np.float32(60)
 
 
 class AttentionModel:
@@ -34,7 +36,8 @@ class AttentionModel:
         normal = lambda *shape: dice.normal(0, shape[-2] ** -0.5, shape).astype(np.float32)
         self.weights = {
             "embed": dice.normal(0, 1, (len(order) + 1, WIDTH)).astype(np.float32),
-            **{name: normal(WIDTH, WIDTH) for name in ("query", "key", "value", "own")},
+            # Side by side: what a position asks for, is found by, passes on, and adds itself.
+            "parts": np.concatenate([normal(WIDTH, WIDTH) for _ in range(4)], axis=1),
             "distance": np.zeros(CONTEXT + SCORED, np.float32),
             "class": normal(WIDTH, classes) * 0.1,
             "class_bias": np.log(share.sum(1)).astype(np.float32),
@@ -53,20 +56,25 @@ class AttentionModel:
         score += bias
         if first is not None and first.any():
             score += np.where(np.arange(held) < first[:, None], np.float32(-1e9), np.float32(0))[:, None]
-        # Beyond this bound, sums of exponentials could overflow.
-        np.minimum(score, 60, out=score)
+        np.minimum(score, BOUND, out=score)
         np.exp(score, out=score)
-        score /= score.sum(-1, keepdims=True) + np.float32(1e-30)
+        score /= _row_sums(score) + np.float32(1e-30)
         return score
 
-    def _by_class(self, entries: np.ndarray):
-        """(class, positions, places) of the entries, class by class."""
+    def _by_class(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """The positions of the entries class by class, their places in that order, and each class's part of it."""
         kind, place = np.divmod(entries, self.size)
-        order = np.argsort(kind, kind="stable")
+        order = np.argsort(kind.astype(np.uint16), kind="stable")
         edges = np.searchsorted(kind[order], np.arange(len(self.weights["class_bias"]) + 1))
-        for c in np.flatnonzero(np.diff(edges)):
-            at = order[edges[c] : edges[c + 1]]
-            yield c, at, place[at]
+        return order, place[order], [(c, slice(edges[c], edges[c + 1])) for c in np.flatnonzero(np.diff(edges))]
+
+    def _places(self, flat: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+        """What each place in its class weighs, for rows that lie class by class."""
+        out = np.empty((len(flat), self.size), flat.dtype)
+        for c, part in parts:
+            np.matmul(flat[part], self.weights["place"][c], out=out[part])
+            out[part] += self.weights["place_bias"][c]
+        return out
 
     def train(self, windows: np.ndarray, epochs: int = 3, rate: float = 0.01, batch: int = 64) -> None:
         """Fit to windows of entries (a row each); every entry is predicted from those before it."""
@@ -81,9 +89,17 @@ class AttentionModel:
                 pace = rate * (1 - (step - 1) / total) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                 for name, slope in self._slopes(rows[:, :-1], rows[:, 1:]).items():
                     mean, square = moments[name]
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope * slope - square)
-                    w[name] -= (pace * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+                    mean *= np.float32(0.9)
+                    mean += np.float32(0.1) * slope
+                    square *= np.float32(0.99)
+                    slope *= slope
+                    slope *= np.float32(0.01)
+                    square += slope
+                    np.sqrt(square, out=slope)
+                    slope += np.float32(1e-8)
+                    np.divide(mean, slope, out=slope)
+                    slope *= np.float32(pace)
+                    w[name] -= slope
 
     def flat(self) -> np.ndarray:
         """All weights in one row."""
@@ -95,40 +111,50 @@ class AttentionModel:
         for (name, old), new in zip(self.weights.items(), np.split(flat, ends[:-1])):
             self.weights[name] = new.reshape(old.shape).copy()
 
+    def _split(self, mixed: np.ndarray, shape: tuple[int, ...]) -> list[np.ndarray]:
+        """Query, key, value and own part of each position."""
+        return [mixed[:, i : i + WIDTH].reshape(*shape, WIDTH) for i in range(0, 4 * WIDTH, WIDTH)]
+
     def _slopes(self, given: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        w, n = self.weights, given.size
-        x = w["embed"][given]
-        q, k, v = (x @ w[name] for name in ("query", "key", "value"))
+        w, n, slopes = self.weights, given.size, {}
+        x = w["embed"][given.ravel()]
+        q, k, v, own = self._split(x @ w["parts"], given.shape)
         a = self._attention(q, k)
-        h = np.maximum(x @ w["own"] + a @ v, 0)
-        flat, target = h.reshape(n, -1), wanted.ravel()
-        slopes = {name: np.zeros_like(w[name]) for name in ("place", "place_bias", "embed")}
-        error = _softmax(flat @ w["class"] + w["class_bias"])
-        error[np.arange(n), target // self.size] -= 1
-        error /= n
+        h = a @ v
+        h += own
+        flat, target = np.maximum(h, 0, out=h).reshape(n, -1), wanted.ravel()
+        error = _slope_at(flat @ w["class"] + w["class_bias"], target // self.size)
         slopes["class"], slopes["class_bias"] = flat.T @ error, error.sum(0)
         back = error @ w["class"].T
-        for c, at, place in self._by_class(target):
-            error = _softmax(flat[at] @ w["place"][c] + w["place_bias"][c])
-            error[np.arange(len(at)), place] -= 1
-            error /= n
-            slopes["place"][c], slopes["place_bias"][c] = flat[at].T @ error, error.sum(0)
-            back[at] += error @ w["place"][c].T
-        back = back.reshape(h.shape) * (h > 0)
-        to_a = back @ v.transpose(0, 2, 1)
-        score = a * (to_a - (to_a * a).sum(-1, keepdims=True))
+        order, place, parts = self._by_class(target)
+        sorted_flat, sorted_back = flat[order], np.empty_like(flat)
+        error = _slope_at(self._places(sorted_flat, parts), place)
+        slopes["place"], slopes["place_bias"] = np.zeros_like(w["place"]), np.zeros_like(w["place_bias"])
+        for c, part in parts:
+            np.matmul(sorted_flat[part].T, error[part], out=slopes["place"][c])
+            np.matmul(error[part], w["place"][c].T, out=sorted_back[part])
+            slopes["place_bias"][c] = error[part].sum(0)
+        back[order] += sorted_back
+        back *= flat > 0
+        back = back.reshape(h.shape)
+        score = back @ v.transpose(0, 2, 1)
+        score *= a
+        score -= a * _row_sums(score)
         far = np.subtract.outer(np.arange(given.shape[1]), np.arange(given.shape[1]))
         slopes["distance"] = np.bincount(np.clip(far, 0, None).ravel(), score.sum(0).ravel(), len(w["distance"])).astype(np.float32)
         score *= np.float32(WIDTH**-0.5)
-        parts = {"own": back, "value": a.transpose(0, 2, 1) @ back, "query": score @ k, "key": score.transpose(0, 2, 1) @ q}
-        inner = x.reshape(n, -1).T
-        slopes |= {name: inner @ part.reshape(n, -1) for name, part in parts.items()}
-        np.add.at(slopes["embed"], given.ravel(), sum(part @ w[name].T for name, part in parts.items()).reshape(n, -1))
+        mixed = np.concatenate([score @ k, score.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ back, back], axis=-1).reshape(n, -1)
+        slopes["parts"] = x.T @ mixed
+        cells = (given.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+        slopes["embed"] = np.bincount(cells, (mixed @ w["parts"].T).ravel(), w["embed"].size).astype(np.float32).reshape(w["embed"].shape)
+        for slope in slopes.values():
+            slope /= np.float32(n)
         return slopes
 
     def freeze(self) -> None:
         """Work out each entry's query, key, value and own part once, for scoring."""
-        self.tables = {name: self.weights["embed"] @ self.weights[name] for name in ("query", "key", "value", "own")}
+        mixed = self._split(self.weights["embed"] @ self.weights["parts"], (-1,))
+        self.tables = {name: part.copy() for name, part in zip(("query", "key", "value", "own"), mixed)}
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each whole sequence of ids.
@@ -152,8 +178,8 @@ class AttentionModel:
         given = entries[ends[:, None] - 1 - np.arange(CONTEXT + SCORED, 0, -1)]
         wanted = entries[ends[:, None] - np.arange(SCORED, 0, -1)]
         out = np.zeros(wanted.shape, np.float32)
-        for s in range(0, len(given), 1024):
-            part = slice(s, s + 1024)
+        for s in range(0, len(given), 256):
+            part = slice(s, s + 256)
             out[part] = self._log(given[part], wanted[part], np.where(number[part] == 0, CONTEXT, 0))
         inside = np.arange(SCORED) < (sizes[text] - number * SCORED)[:, None]
         scores = np.bincount(text, np.where(inside, out, 0).sum(1, dtype=np.float64), len(texts))
@@ -170,17 +196,25 @@ class AttentionModel:
             h[s : s + 64] += self._attention(t["query"][part[:, -SCORED:]], t["key"][part], first[s : s + 64]) @ t["value"][part]
         flat = np.maximum(h, 0, out=h).reshape(wanted.size, -1)
         out = _log_softmax_at(flat @ w["class"] + w["class_bias"], target // self.size)
-        for c, at, place in self._by_class(target):
-            out[at] += _log_softmax_at(flat[at] @ w["place"][c] + w["place_bias"][c], place)
+        order, place, parts = self._by_class(target)
+        out[order] += _log_softmax_at(self._places(flat[order], parts), place)
         return out.reshape(wanted.shape)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(-1, keepdims=True))
-    return e / e.sum(-1, keepdims=True)
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays; for short rows a product is faster than ``sum``."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], 1), x.dtype)).reshape(*x.shape[:-1], 1)
+
+
+def _slope_at(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The softmax of each row, less one at its column."""
+    np.exp(np.clip(x, -BOUND, BOUND, out=x), out=x)
+    x /= _row_sums(x)
+    x[np.arange(len(x)), column] -= 1
+    return x
 
 
 def _log_softmax_at(x: np.ndarray, column: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
+    np.clip(x, -BOUND, BOUND, out=x)
     chosen = x[np.arange(len(x)), column]
-    return chosen - np.log(np.exp(x, out=x).sum(-1))
+    return chosen - np.log(_row_sums(np.exp(x, out=x))[:, 0])

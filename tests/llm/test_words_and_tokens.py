@@ -174,6 +174,26 @@ def test_attention_probabilities_add_up_to_one():
     assert (np.diff(parts) < 1e-6).all()
 
 
+def test_attention_learns_along_the_slopes_of_its_loss():
+    model = AttentionModel(np.array([5, 0, 3, 9, 0, 1, 2, 4]))
+    model.weights = {name: w.astype(float) for name, w in model.weights.items()}
+    windows = model.entry[np.random.default_rng(1).integers(0, 8, (6, 33))]
+    given, wanted = windows[:, :-1], windows[:, 1:]
+
+    def loss():
+        model.freeze()
+        return -model._log(given, wanted, np.zeros(len(given), int)).mean()
+
+    for name, slope in model._slopes(given, wanted).items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        before, losses = model.weights[name][at], []
+        for step in (1e-4, -1e-4):
+            model.weights[name][at] = before + step
+            losses.append(loss())
+        model.weights[name][at] = before
+        assert slope[at] == pytest.approx((losses[0] - losses[1]) / 2e-4, rel=0.001), name
+
+
 def test_toxic_rows_are_dropped_whatever_the_columns_are_called(spark):
     from farebox.llm.toxicity import drop_toxic, train_toxicity
 
